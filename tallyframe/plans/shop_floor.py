@@ -8,6 +8,9 @@ under their names) and serve as independent checks in the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -342,6 +345,27 @@ _SITE_METRICS_BODY = """
 
 _DEFAULT_BODY = _SITE_METRICS_BODY.format(last_month="2027-01-01", end="2027-02-01")
 
+_FACT_FROM = re.compile(
+    r"\bFROM (inbound_transfers|outbound_transfers|work_orders|pallets|productions|shipments|receipts)\b")
+
+
+def site_metrics_body(run_month: str, synced_by: str | None = None) -> str:
+    """CTEs ending in ``site_metrics`` for a run in ``run_month`` (first day, ISO text).
+
+    With ``synced_by``, fact tables hold only rows synced on or before that time.
+    """
+    d = dt.date.fromisoformat(run_month)
+    body = _SITE_METRICS_BODY.format(last_month=add_months(d, 1).isoformat(), end=add_months(d, 2).isoformat())
+    if synced_by is None:
+        return body
+    return _FACT_FROM.sub(
+        lambda m: f"FROM (SELECT * FROM {m.group(1)} WHERE synced_at <= TIMESTAMP '{synced_by}') AS {m.group(1)}",
+        body)
+
+
+SITE_MONTHLY_METRICS_AS_SYNCED_SQL = (
+    "WITH" + site_metrics_body("2026-12-01", DEFAULT_RUN_TS) + "\nSELECT * FROM site_metrics")
+
 SITE_MONTHLY_METRICS_SQL = "WITH" + _DEFAULT_BODY + "\nSELECT * FROM site_metrics"
 
 _MONTHLY_NO_UPPER = _MEASURE_CTES.format(upper="", upper_pallets="")
@@ -437,7 +461,9 @@ def _period_select() -> str:
     return ",\n  ".join(cols)
 
 
-_PERIOD_BODY = _DEFAULT_BODY + "," + _PAIRS + f""",
+def period_body(site_body: str) -> str:
+    """CTEs ending in ``period``: account period metrics over a ``site_metrics`` CTE body."""
+    return site_body + "," + _PAIRS + f""",
   lagged AS (
     SELECT site_id, month_start,
       {_LAG_COLS}
@@ -448,10 +474,14 @@ _PERIOD_BODY = _DEFAULT_BODY + "," + _PAIRS + f""",
     FROM lagged l JOIN pairs p ON p.site_id = l.site_id
     GROUP BY 1, 2)"""
 
+
+_PERIOD_BODY = period_body(_DEFAULT_BODY)
+
 ACCOUNT_PERIOD_METRICS_SQL = "WITH" + _PERIOD_BODY + "\nSELECT * FROM period"
 
 
-def _rolling_sql(lag: int) -> str:
+def rolling_sql(lag: int, body: str = _PERIOD_BODY, closed_before: str = "2026-12-01") -> str:
+    """Rolling metrics over the ``period`` CTE of ``body``, months before ``closed_before``."""
     cols = []
     for m in _MEASURES_SQL:
         r = f"rolling_12m_{m}"
@@ -464,18 +494,22 @@ def _rolling_sql(lag: int) -> str:
     rolls = ",\n    ".join(
         f"CAST(SUM(sum_{m}) OVER (PARTITION BY crm_account_id ORDER BY month_start "
         f"ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_12m_{m}" for m in _MEASURES_SQL)
-    body = ",\n  ".join(cols)
-    return "WITH" + _PERIOD_BODY + f""",
-  closed AS (SELECT * FROM period WHERE month_start < DATE '2026-12-01'),
+    cols_sql = ",\n  ".join(cols)
+    return "WITH" + body + f""",
+  closed AS (SELECT * FROM period WHERE month_start < DATE '{closed_before}'),
   rolled AS (SELECT *,
     {rolls}
     FROM closed)
 SELECT crm_account_id, month_start,
-  {body}
+  {cols_sql}
 FROM rolled
 WINDOW w AS (PARTITION BY crm_account_id ORDER BY month_start)"""
 
 
+def _rolling_sql(lag: int) -> str:
+    return rolling_sql(lag)
+
+
 ACCOUNT_ROLLING_METRICS_SQL = _rolling_sql(11)
 ACCOUNT_ROLLING_METRICS_LAG12_SQL = _rolling_sql(12)
 
