@@ -49,7 +49,9 @@ TRACKED_FIELDS = (
     TrackedField("forecast_total_acv_backup", "Forecast_Total_ACV_Backup__c", "forecast_total_acv_backup", "money"),
 )
 
-_ORDER = F.struct("createddate", "id")
+def _order() -> Column:
+    """Change order: createddate, then id."""
+    return F.struct("createddate", "id")
 
 
 def _day(col: str = "createddate") -> Column:
@@ -79,7 +81,7 @@ def first_change(history: DataFrame, keys: list[str] | None = None) -> DataFrame
     """The first change per key: least ``createddate``, then least ``id``."""
     keys = keys or KEYS
     rest = [c for c in history.columns if c not in keys]
-    picked = history.groupBy(*keys).agg(F.min_by(F.struct(*rest), _ORDER).alias("_row"))
+    picked = history.groupBy(*keys).agg(F.min_by(F.struct(*rest), _order()).alias("_row"))
     return picked.select(*keys, "_row.*")
 
 
@@ -87,7 +89,7 @@ def last_change_per_day(history: DataFrame) -> DataFrame:
     """The last change per deal, field and calendar day: greatest ``createddate``, then ``id``."""
     rest = [c for c in history.columns if c not in KEYS]
     picked = history.groupBy(*KEYS, _day().alias("change_date")).agg(
-        F.max_by(F.struct(*rest), _ORDER).alias("_row"))
+        F.max_by(F.struct(*rest), _order()).alias("_row"))
     return picked.select(*KEYS, "change_date", "_row.*")
 
 
@@ -225,12 +227,12 @@ def field_states_asof(history: DataFrame, opportunity: DataFrame, calendar: Data
     daily = (
         logged.where(F.col("new_value").isNotNull())
         .groupBy("opportunity_id", _day().alias("day"), "field")
-        .agg(F.max_by("new_value", _ORDER).alias("value"))
+        .agg(F.max_by("new_value", _order()).alias("value"))
     )
     wide = daily.groupBy("opportunity_id", "day").agg(
         *[F.max(F.when(F.col("field") == f.log_field, F.col("value"))).alias(f"_v_{f.name}") for f in TRACKED_FIELDS])
 
-    first = logged.groupBy("opportunity_id", "field").agg(F.min_by("old_value", _ORDER).alias("first_old"))
+    first = logged.groupBy("opportunity_id", "field").agg(F.min_by("old_value", _order()).alias("first_old"))
     first_wide = first.groupBy("opportunity_id").agg(
         *[F.max(F.when(F.col("field") == f.log_field, F.col("first_old"))).alias(f"_first_{f.name}")
           for f in TRACKED_FIELDS],

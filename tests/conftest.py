@@ -78,3 +78,25 @@ def assert_same_rows(df, expected_rows, columns=None):
             f"rows differ: got {sum(got.values())}, expected {sum(exp.values())}\n"
             f"missing: {missing}\nextra: {extra}"
         )
+
+
+def write_tables(spark, folder: str, tables: dict) -> str:
+    """Write small hand-made tables (lists of dicts) as ``<folder>/<name>.parquet``."""
+    for name, rows in tables.items():
+        schema = SCHEMAS[name]
+        full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.fixture
+def tmp_tables(spark, tmp_path):
+    """A folder of tables built by the test; tables it does not name are empty."""
+
+    def build(tables: dict) -> str:
+        folder = str(tmp_path / "tables")
+        full = {name: [] for name in SCHEMAS}
+        full.update(tables)
+        return write_tables(spark, folder, full)
+
+    return build
