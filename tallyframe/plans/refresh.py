@@ -36,6 +36,7 @@ from tallyframe.sources.sinks import (
     assert_unique_keys,
     current_and_unseen,
     fresh_folder,
+    run_stamp,
     upsert,
 )
 from tallyframe.sources.tables import Sources
@@ -54,6 +55,11 @@ def default_run_times() -> list[dt.datetime]:
     return runs + [dt.datetime(2026, 12, 15, 12)]
 
 
+def run_stamp_for(run_ts: DateLike) -> str:
+    """The folder stamp a run time is stored under."""
+    return run_stamp(run_ts)
+
+
 def _with_updated_at(df: DataFrame, run_ts: DateLike) -> DataFrame:
     return df.withColumn("updated_at", ts_lit(run_ts))
 
