@@ -9,7 +9,7 @@ Plan shape of :func:`site_monthly_metrics` (see ``explain("formatted")``):
   shuffle, so a hot site (one site may hold a third of the rows) reaches the
   shuffle as one row per map task and month;
 * produced pallets are a semi join of pallets to productions keyed by
-  pallet_id, de-duplicated per (site, month, pallet) on the join partitioning;
+  pallet_id (unique in pallets, so each produced pallet counts once);
 * the site x month grid is the site hierarchy crossed with the month calendar,
   which is broadcast because it has at most one row per month of the range;
 * the grid is left-joined to the aggregate on (site_id, month_start).
@@ -87,15 +87,14 @@ def created_between(df: DataFrame, lower: DateLike | None, upper: DateLike | Non
 def produced_pallets(pallets: DataFrame, productions: DataFrame) -> DataFrame:
     """Pallets with at least one production row: ``site_id, month_start, pallet_id``.
 
-    Distinct per (site, month, pallet). The semi join partitions both sides by
-    pallet_id, which already satisfies the de-duplication's clustering, so the
-    ``distinct`` adds no second shuffle.
+    ``pallet_id`` is unique in the pallets table, so the semi join yields each
+    produced pallet once however many production rows it has; no distinct
+    (and no extra shuffle of pallets) is needed.
     """
     produced = productions.select("pallet_id").where(F.col("pallet_id").isNotNull())
     return (
         pallets.select("pallet_id", "site_id", month_start("created_at").alias("month_start"))
         .join(produced, "pallet_id", "left_semi")
-        .distinct()
     )
 
 
@@ -117,7 +116,9 @@ def monthly_pallet_counts(pallets: DataFrame, productions: DataFrame) -> DataFra
     """Distinct produced pallets per (site_id, month_start) of the pallet rows.
 
     One row per group holding at least one pallet; groups whose pallets have
-    no production row give 0.
+    no production row give 0. Productions are reduced to distinct pallet ids
+    (map-side) before the join, and pallet ids are unique in pallets, so each
+    pallet meets at most one row and a plain count is exact.
     """
     produced = productions.select("pallet_id").where(F.col("pallet_id").isNotNull()).distinct()
     flagged = (
@@ -125,7 +126,7 @@ def monthly_pallet_counts(pallets: DataFrame, productions: DataFrame) -> DataFra
         .join(produced.withColumn("_produced", F.lit(True)), "pallet_id", "left")
     )
     return flagged.groupBy("site_id", "month_start").agg(
-        F.count_distinct(F.when(F.col("_produced"), F.col("pallet_id"))).alias("pallets_produced")
+        F.count(F.when(F.col("_produced"), F.col("pallet_id"))).alias("pallets_produced")
     )
 
 

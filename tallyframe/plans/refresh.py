@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,8 +139,10 @@ def refresh_rolling_metrics(spark: SparkSession, data_dir: str, targets: Targets
     source = _with_updated_at(rolling_from_period_log(period_log, run_ts, lag), run_ts)
     assert_unique_keys(source, ACCOUNT_KEYS)
     target = targets.rolling.read(_schema_of(source))
-    targets.rolling.write(upsert(target, source, ACCOUNT_KEYS))
-    return targets.rolling.read(_schema_of(source)).where(F.col("updated_at") == ts_lit(run_ts)).count()
+    seen = Observation()
+    counted = source.observe(seen, F.count(F.lit(1)).alias("rows"))
+    targets.rolling.write(upsert(target, counted, ACCOUNT_KEYS))
+    return int(seen.get["rows"])
 
 
 def refresh_all(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike) -> list[tuple]:
@@ -149,17 +151,12 @@ def refresh_all(spark: SparkSession, data_dir: str, targets: Targets, run_ts: Da
     period = refresh_period_metrics(spark, data_dir, targets, run_ts)
     rolling = refresh_rolling_metrics(spark, data_dir, targets, run_ts)
     return [
-        (SITE_LOG, site, targets.site_log.read(site_log_schema(spark, data_dir)).count()),
-        (PERIOD_LOG, period, targets.period_log.read(period_log_schema(spark, data_dir)).count()),
-        (ROLLING_TABLE, rolling, _rolling_count(spark, data_dir, targets)),
+        (SITE_LOG, site, targets.site_log.count()),
+        (PERIOD_LOG, period, targets.period_log.count()),
+        (ROLLING_TABLE, rolling, targets.rolling.count()),
     ]
 
 
-def _rolling_count(spark: SparkSession, data_dir: str, targets: Targets) -> int:
-    versions = targets.rolling.versions()
-    return spark.read.parquet(f"{targets.rolling.root}/{versions[-1]}").count() if versions else 0
-
-
 # ----------------------------------------------------------------- replays
 
 def replay(spark: SparkSession, data_dir: str, run_times: list[DateLike] | None = None,

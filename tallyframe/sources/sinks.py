@@ -25,7 +25,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,12 +81,26 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def write_counted(df: DataFrame, folder: str) -> int:
+    """Write ``df`` as Parquet and return its row count, observed in the same job."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+    return int(seen.get["rows"])
+
+
+def _folder_rows(spark: SparkSession, folder: str, known: dict[str, int]) -> int:
+    if folder not in known:
+        known[folder] = spark.read.parquet(folder).count()
+    return known[folder]
+
+
 class VersionedLog:
     """Append-only log with one committed folder per run."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: dict[str, int] = {}
 
     def runs(self) -> list[str]:
         """Committed run folders, one per run time (the first committed attempt)."""
@@ -113,8 +127,13 @@ class VersionedLog:
         if self.has_run(run_ts):
             return 0
         folder = f"{self.root}/run-{run_stamp(run_ts)}.{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(folder)
-        return self.spark.read.parquet(folder).count()
+        n = write_counted(rows, folder)
+        self._rows[folder] = n
+        return n
+
+    def count(self) -> int:
+        """Rows stored over all committed runs (counts written here are remembered)."""
+        return sum(_folder_rows(self.spark, f"{self.root}/{r}", self._rows) for r in self.runs())
 
 
 class VersionedTable:
@@ -123,6 +142,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: dict[str, int] = {}
 
     def versions(self) -> list[str]:
         return sorted(_committed_children(self.spark, self.root, "v-"), key=lambda n: int(n[2:].split(".")[0]))
@@ -137,9 +157,14 @@ class VersionedTable:
         versions = self.versions()
         nxt = int(versions[-1][2:].split(".")[0]) + 1 if versions else 1
         folder = f"{self.root}/v-{nxt:08d}.{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
+        self._rows[folder] = write_counted(df, folder)
         return folder
 
+    def count(self) -> int:
+        """Rows of the newest committed version."""
+        versions = self.versions()
+        return _folder_rows(self.spark, f"{self.root}/{versions[-1]}", self._rows) if versions else 0
+
 
 def current_and_unseen(df: DataFrame, existing: DataFrame, keys: list[str], period: str,
                        current: dt.date) -> DataFrame:
