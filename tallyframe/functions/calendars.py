@@ -9,10 +9,13 @@ that lets the jobs broadcast it.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.expressions import DateLike, add_months, date_lit, month_of, month_start
+from tallyframe.functions.expressions import DateLike, add_months, date_lit, month_of, month_start, to_date
 
 # Spark's dayofweek numbering: Sunday is 1 through Saturday 7.
 WEEKDAY_NUMBERS = {"SUN": 1, "MON": 2, "TUE": 3, "WED": 4, "THU": 5, "FRI": 6, "SAT": 7}
@@ -70,3 +73,29 @@ def snapshot_calendar(spark: SparkSession, start: DateLike, as_of: DateLike | Co
     """Snapshot dates from ``start`` through ``as_of + 1``: ``snapshot_date``."""
     days = date_spine(spark, start, as_of)
     return snapshot_days(days, "day", weekday, month_days).select(F.col("day").alias("snapshot_date"))
+
+
+@dataclass(frozen=True)
+class SnapshotDates:
+    """Snapshot dates from ``start`` through ``as_of + 1``: one weekday plus given days of each month.
+
+    The bounds are parameters, so jobs can clip intervals to them with
+    literals; the generated frame has at most one row per day of the range.
+    """
+
+    start: DateLike
+    as_of: DateLike
+    weekday: str = "MON"
+    month_days: tuple[int, ...] = (1, 15)
+
+    @property
+    def first(self) -> dt.date:
+        return to_date(self.start)
+
+    @property
+    def last(self) -> dt.date:
+        return max(self.first, to_date(self.as_of) + dt.timedelta(days=1))
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """``snapshot_date`` rows."""
+        return snapshot_calendar(spark, self.start, self.as_of, self.weekday, self.month_days)

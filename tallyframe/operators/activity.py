@@ -10,8 +10,7 @@ Plan shape of :func:`site_monthly_metrics` (see ``explain("formatted")``):
   shuffle as one row per map task and month;
 * produced pallets are a semi join of pallets to productions keyed by
   pallet_id (unique in pallets, so each produced pallet counts once);
-* the site x month grid is the site hierarchy crossed with the month calendar,
-  which is broadcast because it has at most one row per month of the range;
+* the site x month grid is generated per site row with ``sequence`` (no join);
 * the grid is left-joined to the aggregate on (site_id, month_start).
 """
 
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import month_spine
-from tallyframe.functions.expressions import DateLike, add_months, month_of, month_start, ts_lit
+from tallyframe.functions.expressions import DateLike, add_months, date_lit, month_of, month_start, ts_lit
 from tallyframe.sources.tables import Sources
 
 # Facts are counted from this month on.
@@ -181,9 +180,16 @@ def metrics_months(spark: SparkSession, run_ts: DateLike, start: DateLike = METR
     return month_spine(spark, start, run_ts)
 
 
-def period_grid(entities: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every entity in every month; the calendar is broadcast (one row per month)."""
-    return entities.crossJoin(F.broadcast(calendar))
+def period_grid(entities: DataFrame, run_ts: DateLike, start: DateLike = METRICS_START) -> DataFrame:
+    """Every entity in every month from ``start`` through the month after ``run_ts``.
+
+    Each entity row generates its own months with ``sequence``, so the grid is
+    built in the entities' partitions with no join and no shuffle.
+    """
+    lo = date_lit(month_of(start))
+    hi = date_lit(add_months(month_of(run_ts), 1))
+    months = F.sequence(lo, F.greatest(lo, hi), F.expr("INTERVAL 1 MONTH"))
+    return entities.select("*", F.explode(months).alias("month_start"))
 
 
 def densify(grid: DataFrame, measures: DataFrame, keys: list[str], columns: tuple[str, ...],
@@ -202,10 +208,9 @@ def site_monthly_metrics(src: Sources, run_ts: DateLike, start: DateLike = METRI
     Months run from ``start`` through the month after ``run_ts``'s month; facts
     with a NULL or unknown site or outside those months are not counted.
     """
-    spark = src.spark
     upper = add_months(month_of(run_ts), 2)
     counts = site_month_counts(src, start, upper)
-    grid = period_grid(flatten_site_hierarchy(src.sites, src.accounts), metrics_months(spark, run_ts, start))
+    grid = period_grid(flatten_site_hierarchy(src.sites, src.accounts), run_ts, start)
     dense = densify(grid, counts, ["site_id", "month_start"], MEASURES)
     return dense.select(*SITE_METRICS_COLUMNS)
 
@@ -213,4 +218,4 @@ def site_monthly_metrics(src: Sources, run_ts: DateLike, start: DateLike = METRI
 def site_month_grid(sites: DataFrame, spark: SparkSession, run_ts: DateLike,
                     start: DateLike = METRICS_START) -> DataFrame:
     """Every site in every month from ``start`` through the month after the run."""
-    return period_grid(sites.select("site_id"), metrics_months(spark, run_ts, start))
+    return period_grid(sites.select("site_id"), run_ts, start)

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.expressions import parse_date_text, parse_money_text
+from tallyframe.functions.calendars import SnapshotDates
+from tallyframe.functions.expressions import DateLike, date_lit, parse_date_text, parse_money_text, to_date, ts_lit
 
 KEYS = ["opportunity_id", "field"]
 LOG_COLUMNS = ["id", "opportunity_id", "field", "createddate", "old_value", "new_value"]
@@ -179,21 +180,23 @@ def missing_history_flags(history: DataFrame, opportunity: DataFrame) -> DataFra
 
 # -------------------------------------------------------------- as-of states
 
-def _explode_to_calendar(intervals: DataFrame, calendar: DataFrame, lo: str, hi: str,
+def _explode_to_calendar(intervals: DataFrame, dates: SnapshotDates, lo: str, hi: str,
                          hi_inclusive: bool, date_col: str = "snapshot_date") -> DataFrame:
-    """Range join of intervals to calendar dates, planned as an equi-join.
+    """Range join of intervals to snapshot dates, planned as an equi-join.
 
-    Each interval is exploded to the months it touches and joined to the
-    broadcast calendar on month (the calendar has at most one row per day of
-    its range); the exact bounds are then a filter. NULL ``hi`` means unbounded.
+    Each interval is clipped to the calendar's bounds (literals), exploded to
+    the months it touches and joined to the broadcast calendar on month (the
+    calendar has at most one row per day of its range); the exact bounds are
+    then a filter. NULL ``hi`` means unbounded.
     """
-    cal = calendar.select(F.col(date_col).alias("_d"), F.trunc(F.col(date_col), "MM").alias("_m"))
-    bounds = cal.agg(F.min("_d").alias("_cal_lo"), F.max("_d").alias("_cal_hi"))
+    calendar = dates.frame(intervals.sparkSession)
+    cal = calendar.select(F.col("snapshot_date").alias("_d"), F.trunc(F.col("snapshot_date"), "MM").alias("_m"))
+    cal_lo, cal_hi = date_lit(dates.first), date_lit(dates.last)
     lo_d = F.col(lo).cast("date")
-    clipped = intervals.crossJoin(F.broadcast(bounds)).select(
+    clipped = intervals.select(
         "*",
-        F.greatest(lo_d, F.col("_cal_lo")).alias("_lo_d"),
-        F.least(F.coalesce(F.col(hi).cast("date"), F.col("_cal_hi")), F.col("_cal_hi")).alias("_hi_d"),
+        F.greatest(lo_d, cal_lo).alias("_lo_d"),
+        F.least(F.coalesce(F.col(hi).cast("date"), cal_hi), cal_hi).alias("_hi_d"),
     ).where(F.col("_lo_d") <= F.col("_hi_d"))
     months = clipped.withColumn(
         "_m", F.explode(F.sequence(F.trunc("_lo_d", "MM"), F.trunc("_hi_d", "MM"), F.expr("INTERVAL 1 MONTH"))))
@@ -204,11 +207,10 @@ def _explode_to_calendar(intervals: DataFrame, calendar: DataFrame, lo: str, hi:
         keep = keep & (F.col(hi).isNull() | (d_ts <= F.col(hi).cast("timestamp_ntz")))
     else:
         keep = keep & (F.col(hi).isNull() | (d_ts < F.col(hi).cast("timestamp_ntz")))
-    return joined.where(keep).withColumnRenamed("_d", date_col).drop(
-        "_m", "_lo_d", "_hi_d", "_cal_lo", "_cal_hi")
+    return joined.where(keep).withColumnRenamed("_d", date_col).drop("_m", "_lo_d", "_hi_d")
 
 
-def field_states_asof(history: DataFrame, opportunity: DataFrame, calendar: DataFrame) -> DataFrame:
+def field_states_asof(history: DataFrame, opportunity: DataFrame, dates: SnapshotDates) -> DataFrame:
     """Point-in-time value of the six tracked fields on every calendar date.
 
     One row per date and deal created on or before it. On date d a field holds
@@ -258,7 +260,7 @@ def field_states_asof(history: DataFrame, opportunity: DataFrame, calendar: Data
         F.greatest(F.coalesce("day", "created_date"), F.col("created_date")).alias("_from"),
         F.date_sub(F.col("_next"), 1).alias("_to"),
     ).where(F.col("_to").isNull() | (F.col("_from") <= F.col("_to")))
-    dated = _explode_to_calendar(spans, calendar, "_from", "_to", hi_inclusive=True)
+    dated = _explode_to_calendar(spans, dates, "_from", "_to", hi_inclusive=True)
     values = []
     for f in TRACKED_FIELDS:
         logged_text = F.coalesce(F.col(f"_s_{f.name}"), F.col(f"_first_{f.name}"))
@@ -270,6 +272,11 @@ def field_states_asof(history: DataFrame, opportunity: DataFrame, calendar: Data
 
 # ------------------------------------------------------- reference snapshot job
 
+def open_end_of(as_of: DateLike) -> Column:
+    """Where the last value span ends: midnight after ``as_of``."""
+    return ts_lit(to_date(as_of)) + F.expr("INTERVAL 1 DAY")
+
+
 def validity_intervals(clean_log: DataFrame, opportunity: DataFrame, open_end: Column,
                        interval_key: str = "opportunity_name") -> DataFrame:
     """Each logged value's span: from its change until the next change of the same
@@ -315,7 +322,7 @@ SNAPSHOT_COLUMNS = ("scaffold_date",) + ATTRIBUTE_COLUMNS + (
     "owner", "close_date", "amount", "forecast_acv", "forecast_total_acv_backup", "main_stage")
 
 
-def deal_snapshots(history: DataFrame, opportunity: DataFrame, calendar: DataFrame, open_end: Column,
+def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDates,
                    interval_key: str = "opportunity_name", bounds: str = "closed") -> DataFrame:
     """State of every deal on every snapshot date, as the reference snapshot job computes it.
 
@@ -327,6 +334,7 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, calendar: DataFra
     Values are typed before MAX, so amounts compare as numbers and dates as
     dates. A date with no active deal yields one row that is NULL but the date.
     """
+    open_end = open_end_of(dates.as_of)
     clean = clean_change_log(history, opportunity)
     spans = validity_intervals(clean, opportunity, open_end, interval_key)
     flags = missing_history_flags(history, opportunity)
@@ -341,13 +349,13 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, calendar: DataFra
     narrow = rich.select(*cols)
     if bounds == "half_open":
         narrow = narrow.withColumn("valid_to", F.when(F.col("valid_to") != open_end, F.col("valid_to")))
-    dated = _explode_to_calendar(narrow, calendar, "valid_from", "valid_to", hi_inclusive=bounds != "half_open")
+    dated = _explode_to_calendar(narrow, dates, "valid_from", "valid_to", hi_inclusive=bounds != "half_open")
     picked = dated.groupBy(F.col("snapshot_date").alias("scaffold_date"), "opportunity_id").agg(
         F.max("owner").alias("owner"), F.max("close_date").alias("close_date"), F.max("amount").alias("amount"),
         F.max("forecast_acv").alias("forecast_acv"),
         F.max("forecast_total_acv_backup").alias("forecast_total_acv_backup"),
         F.max("stage").alias("main_stage"))
     with_attrs = picked.join(opportunity_attributes(opportunity), "opportunity_id")
-    empty_dates = calendar.select(F.col("snapshot_date").alias("scaffold_date")).join(
+    empty_dates = dates.frame(history.sparkSession).select(F.col("snapshot_date").alias("scaffold_date")).join(
         picked.select("scaffold_date"), "scaffold_date", "left_anti")
     return with_attrs.select(*SNAPSHOT_COLUMNS).unionByName(empty_dates, allowMissingColumns=True)

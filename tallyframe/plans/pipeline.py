@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import date_spine as make_date_spine
 from tallyframe.functions.calendars import day_sequence, snapshot_days
-from tallyframe.functions.calendars import snapshot_calendar as make_snapshot_calendar
-from tallyframe.functions.expressions import DateLike, date_lit, to_date, ts_lit
+from tallyframe.functions.calendars import SnapshotDates
+from tallyframe.functions.expressions import DateLike, date_lit
 from tallyframe.operators import history as hist
 from tallyframe.sources.tables import Sources
 
@@ -49,8 +49,7 @@ def opportunity_field_asof(spark: SparkSession, data_dir: str, start: DateLike =
                            as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Point-in-time value of the six tracked deal fields on every snapshot date."""
     src = Sources(spark, data_dir)
-    cal = make_snapshot_calendar(spark, start, as_of)
-    return hist.field_states_asof(src.field_history, src.opportunity, cal)
+    return hist.field_states_asof(src.field_history, src.opportunity, SnapshotDates(start, as_of))
 
 
 def stage_totals_asof(spark: SparkSession, data_dir: str, start: DateLike = SNAPSHOT_START,
@@ -170,16 +169,14 @@ def validity_intervals(spark: SparkSession, data_dir: str, as_of: DateLike = DEF
     """Span each logged value holds: from its change until the next change or ``as_of + 1``."""
     src = Sources(spark, data_dir)
     clean = hist.clean_change_log(src.field_history, src.opportunity)
-    open_end = ts_lit(to_date(as_of)) + F.expr("INTERVAL 1 DAY")
-    return hist.validity_intervals(clean, src.opportunity, open_end, interval_key)
+    return hist.validity_intervals(clean, src.opportunity, hist.open_end_of(as_of), interval_key)
 
 
 def _snapshots(spark: SparkSession, data_dir: str, start: DateLike, as_of: DateLike, weekday: str,
                interval_key: str, bounds: str) -> DataFrame:
     src = Sources(spark, data_dir)
-    cal = make_snapshot_calendar(spark, start, as_of, weekday)
-    open_end = ts_lit(to_date(as_of)) + F.expr("INTERVAL 1 DAY")
-    return hist.deal_snapshots(src.field_history, src.opportunity, cal, open_end, interval_key, bounds)
+    return hist.deal_snapshots(src.field_history, src.opportunity, SnapshotDates(start, as_of, weekday),
+                               interval_key, bounds)
 
 
 def deal_snapshots(spark: SparkSession, data_dir: str, start: DateLike = SNAPSHOT_START,

@@ -7,8 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyframe.functions.calendars import snapshot_calendar
-from tallyframe.functions.expressions import ts_lit
+from tallyframe.functions.calendars import SnapshotDates
 from tallyframe.operators import periods as per
 from tallyframe.operators.activity import MEASURES, site_monthly_metrics
 from tallyframe.operators.history import deal_snapshots, field_states_asof
@@ -16,6 +15,7 @@ from tallyframe.sources.tables import Sources
 
 D = dt.date
 T = dt.datetime
+JANUARY = SnapshotDates("2024-01-01", "2024-01-31")
 DATES = [D(2024, 1, 1), D(2024, 1, 8), D(2024, 1, 15), D(2024, 1, 22), D(2024, 1, 29), D(2024, 2, 1)]
 
 
@@ -34,9 +34,7 @@ def _chg(cid, oid, old, new, when, field="StageName"):
 
 def _snapshots(spark, folder, bounds="closed", key="opportunity_name"):
     src = Sources(spark, folder)
-    cal = snapshot_calendar(spark, "2024-01-01", "2024-01-31")
-    open_end = ts_lit("2024-02-01")
-    return deal_snapshots(src.field_history, src.opportunity, cal, open_end, key, bounds)
+    return deal_snapshots(src.field_history, src.opportunity, JANUARY, key, bounds)
 
 
 def _series(df, oid, col):
@@ -110,9 +108,8 @@ def test_field_states_asof_brute_force(spark, tmp_tables):
     ]
     folder = tmp_tables({"opportunity": [_opp("x"), _opp("y", created_date=D(2024, 1, 10))], "field_history": rows})
     src = Sources(spark, folder)
-    cal = snapshot_calendar(spark, "2024-01-01", "2024-01-31")
     got = {(r["snapshot_date"], r["opportunity_id"]): r for r in
-           field_states_asof(src.field_history, src.opportunity, cal).collect()}
+           field_states_asof(src.field_history, src.opportunity, JANUARY).collect()}
 
     def expect(d, oid, field, current):
         mine = [r for r in rows if r["opportunity_id"] == oid and r["field"] == field]
