@@ -154,16 +154,29 @@ def seed_initial_values(history: DataFrame, opportunity: DataFrame) -> DataFrame
         "opportunity_id", "field", "seed_date", F.col("old_value").alias("value"))
 
 
-def clean_change_log(history: DataFrame, opportunity: DataFrame) -> DataFrame:
-    """Seeds, each day's last untied change (at midnight) and tie winners, without repeats."""
-    cols = ["opportunity_id", "field", "createddate", "new_value", "old_value"]
+CLEAN_COLUMNS = ["opportunity_id", "field", "createddate", "new_value", "old_value"]
+
+
+def tagged_change_log(history: DataFrame, opportunity: DataFrame) -> DataFrame:
+    """The cleaned log with ``kind``: 0 for seeds, 1 for daily changes, 2 for tie winners.
+
+    A row produced by several parts is kept once, with its smallest kind, so
+    a seed sorts before a change stamped at the same instant.
+    """
+    cols = CLEAN_COLUMNS
     seeds = seed_initial_values(history, opportunity).select(
         "opportunity_id", "field", _midnight(F.col("seed_date")).alias("createddate"),
-        F.col("value").alias("new_value"), F.lit(None).cast("string").alias("old_value"))
+        F.col("value").alias("new_value"), F.lit(None).cast("string").alias("old_value"), F.lit(0).alias("kind"))
     daily = last_change_per_day(untied_changes(history).select(*LOG_COLUMNS)).select(
-        "opportunity_id", "field", _midnight(F.col("change_date")).alias("createddate"), "new_value", "old_value")
-    winners = resolve_tied_changes(find_tied_changes(history)).select(*cols)
-    return seeds.select(*cols).unionByName(daily.select(*cols)).unionByName(winners).distinct()
+        "opportunity_id", "field", _midnight(F.col("change_date")).alias("createddate"), "new_value", "old_value",
+        F.lit(1).alias("kind"))
+    winners = resolve_tied_changes(find_tied_changes(history)).select(*cols, F.lit(2).alias("kind"))
+    return seeds.unionByName(daily).unionByName(winners).groupBy(*cols).agg(F.min("kind").alias("kind"))
+
+
+def clean_change_log(history: DataFrame, opportunity: DataFrame) -> DataFrame:
+    """Seeds, each day's last untied change (at midnight) and tie winners, without repeats."""
+    return tagged_change_log(history, opportunity).select(*CLEAN_COLUMNS)
 
 
 def missing_history_flags(history: DataFrame, opportunity: DataFrame) -> DataFrame:
@@ -285,11 +298,16 @@ def validity_intervals(clean_log: DataFrame, opportunity: DataFrame, open_end: C
 
     ``interval_key="opportunity_name"`` cuts spans at namesakes' changes, as the
     reference job does; ``"opportunity_id"`` keeps each deal's spans apart.
+    Changes at the same instant are ordered seed first, then by deal id and
+    value, so the result does not depend on row order. ``clean_log`` may carry
+    the ``kind`` column of :func:`tagged_change_log`.
     """
+    if "kind" not in clean_log.columns:
+        clean_log = clean_log.withColumn("kind", F.lit(1))
     usable = clean_log.where(F.col("new_value").isNotNull())
     opp = opportunity.select("opportunity_id", "opportunity_name", "created_date")
     joined = opp.join(usable, "opportunity_id", "left")
-    w = Window.partitionBy(interval_key, "field").orderBy("createddate")
+    w = Window.partitionBy(interval_key, "field").orderBy("createddate", "kind", "opportunity_id", "new_value")
     nxt = F.coalesce(F.lead("createddate").over(w), open_end)
     has_change = F.col("field").isNotNull()
     return joined.select(
@@ -335,7 +353,7 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
     dates. A date with no active deal yields one row that is NULL but the date.
     """
     open_end = open_end_of(dates.as_of)
-    clean = clean_change_log(history, opportunity)
+    clean = tagged_change_log(history, opportunity)
     spans = validity_intervals(clean, opportunity, open_end, interval_key)
     flags = missing_history_flags(history, opportunity)
     opp = opportunity.select("opportunity_id", *[F.col(f.current).alias(f"_cur_{f.name}") for f in TRACKED_FIELDS])

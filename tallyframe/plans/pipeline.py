@@ -168,7 +168,7 @@ def validity_intervals(spark: SparkSession, data_dir: str, as_of: DateLike = DEF
                        interval_key: str = "opportunity_name") -> DataFrame:
     """Span each logged value holds: from its change until the next change or ``as_of + 1``."""
     src = Sources(spark, data_dir)
-    clean = hist.clean_change_log(src.field_history, src.opportunity)
+    clean = hist.tagged_change_log(src.field_history, src.opportunity)
     return hist.validity_intervals(clean, src.opportunity, hist.open_end_of(as_of), interval_key)
 
 

@@ -46,3 +46,19 @@ def test_approximate_pallet_counts_stay_close(spark):
     assert all(r["est"] == 0 for r in rows if r["pallets_produced"] == 0)
     close = [r for r in big if abs(r["est"] - r["pallets_produced"]) / r["pallets_produced"] <= 0.05]
     assert len(close) >= 0.95 * len(big)
+
+
+def test_snapshots_do_not_depend_on_partitioning_or_time_zone(spark):
+    from conftest import as_bag
+
+    folder = data_dir("sf0.01")
+    runs = []
+    for parts, zone in (("3", "UTC"), ("11", "America/Los_Angeles")):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            runs.append(as_bag(tuple(r) for r in pipeline.deal_snapshots(spark, folder).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert runs[0] == runs[1]
