@@ -21,6 +21,8 @@ folders under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +37,13 @@ from tallyframe.sources.sinks import (
     VersionedTable,
     assert_unique_keys,
     current_and_unseen,
+    committed_children,
     fresh_folder,
     run_stamp,
+    scratch_root,
     upsert,
 )
-from tallyframe.sources.tables import Sources
+from tallyframe.sources.tables import SCHEMAS, Sources, table_path
 
 SITE_KEYS = ["month_start", "site_id"]
 ACCOUNT_KEYS = ["crm_account_id", "month_start"]
@@ -165,54 +169,100 @@ def replay(spark: SparkSession, data_dir: str, run_times: list[DateLike] | None
 
     ``steps`` is ``"site"``, ``"period"`` (site then period) or ``"all"``.
     Returns the targets and one (run_ts, target, rows_written, rows_stored)
-    row per run and refreshed target.
+    row per run and refreshed target. Log rows are read from the committed
+    runs, so a replay that resumes after a stop reports what one clean replay
+    would; a run time repeated in the sequence writes 0 rows to the logs.
     """
     targets = Targets(spark, root or fresh_folder(spark, "refresh"))
-    report = []
+    report, seen = [], set()
     for r in run_times or default_run_times():
         ts = to_datetime(r)
+        first = ts not in seen
+        seen.add(ts)
+        refresh_site_metrics(spark, data_dir, targets, ts)
+        report.append((ts, SITE_LOG, targets.site_log.rows_of(ts) if first else 0, targets.site_log.count(ts)))
+        if steps in ("period", "all"):
+            refresh_period_metrics(spark, data_dir, targets, ts)
+            report.append((ts, PERIOD_LOG, targets.period_log.rows_of(ts) if first else 0,
+                           targets.period_log.count(ts)))
         if steps == "all":
-            report += [(ts, *row) for row in refresh_all(spark, data_dir, targets, ts)]
-            continue
-        n = refresh_site_metrics(spark, data_dir, targets, ts)
-        report.append((ts, SITE_LOG, n, None))
-        if steps == "period":
-            report.append((ts, PERIOD_LOG, refresh_period_metrics(spark, data_dir, targets, ts), None))
+            written = refresh_rolling_metrics(spark, data_dir, targets, ts)
+            report.append((ts, ROLLING_TABLE, written, targets.rolling.count()))
     return targets, report
 
 
+REFRESH_REPORT_SCHEMA = T.StructType([
+    T.StructField("run_ts", T.TimestampNTZType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("rows_written", T.LongType()),
+    T.StructField("rows_stored", T.LongType()),
+])
+
+_STEP_ORDER = ("site", "period", "all")
+
+
+def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identifies the source files (size and modification time) and the Spark application."""
+    jvm = spark._jvm
+    parts = [spark.sparkContext.applicationId, data_dir]
+    for name in sorted(SCHEMAS):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            parts.append(f"{name}:{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def shared_replay(spark: SparkSession, data_dir: str, steps: str) -> tuple[Targets, DataFrame]:
+    """Replay the default run times once per application and unchanged inputs.
+
+    The stored tables and the run report are materialized under the checkpoint
+    folder, keyed by the input files' sizes and modification times, so reports
+    over the same replay reuse it instead of recomputing 25 runs.
+    """
+    root = f"{scratch_root(spark)}/tallyframe/replay-{_input_fingerprint(spark, data_dir)}"
+    targets = Targets(spark, root)
+    wanted = _STEP_ORDER.index(steps)
+    for done in _STEP_ORDER[wanted:]:
+        found = _committed_with_prefix(spark, root, f"report-{done}")
+        if found:
+            return targets, spark.read.schema(REFRESH_REPORT_SCHEMA).parquet(f"{root}/{found}")
+    _, report = replay(spark, data_dir, steps=steps, root=root)
+    marker = f"{root}/report-{steps}.{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(report, REFRESH_REPORT_SCHEMA).coalesce(1).write.parquet(marker)
+    return targets, spark.read.schema(REFRESH_REPORT_SCHEMA).parquet(marker)
+
+
+def _committed_with_prefix(spark: SparkSession, parent: str, prefix: str) -> str | None:
+    children = committed_children(spark, parent, prefix)
+    return children[0] if children else None
+
+
 def replayed_site_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site metrics log after replaying the default run times: one row per stored version."""
-    targets, _ = replay(spark, data_dir, steps="site")
+    targets, _ = shared_replay(spark, data_dir, "site")
     return targets.site_log.read(site_log_schema(spark, data_dir))
 
 
 def replayed_period_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period metrics log after replaying the default run times."""
-    targets, _ = replay(spark, data_dir, steps="period")
+    targets, _ = shared_replay(spark, data_dir, "period")
     return targets.period_log.read(period_log_schema(spark, data_dir))
 
 
 def replayed_rolling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling metrics table after replaying the default run times."""
-    targets, _ = replay(spark, data_dir, steps="all")
+    targets, _ = shared_replay(spark, data_dir, "all")
     schema = _schema_of(_with_updated_at(
         per.account_rolling_metrics(spark.createDataFrame([], period_log_schema(spark, data_dir))), "2020-01-01"))
     return targets.rolling.read(schema)
 
 
-REFRESH_REPORT_SCHEMA = T.StructType([
-    T.StructField("run_ts", T.TimestampNTZType()),
-    T.StructField("target", T.StringType()),
-    T.StructField("rows_written", T.LongType()),
-    T.StructField("rows_stored", T.LongType()),
-])
-
-
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all three refreshes and report rows written and stored per run and target."""
-    _, report = replay(spark, data_dir, steps="all")
-    return spark.createDataFrame(report, REFRESH_REPORT_SCHEMA)
+    _, report = shared_replay(spark, data_dir, "all")
+    return report
 
 
 def latest_site_metrics_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return []
@@ -105,7 +105,7 @@ class VersionedLog:
     def runs(self) -> list[str]:
         """Committed run folders, one per run time (the first committed attempt)."""
         picked: dict[str, str] = {}
-        for name in _committed_children(self.spark, self.root, "run-"):
+        for name in committed_children(self.spark, self.root, "run-"):
             picked.setdefault(name.split(".")[0], name)
         return [picked[k] for k in sorted(picked)]
 
@@ -131,9 +131,20 @@ class VersionedLog:
         self._rows[folder] = n
         return n
 
-    def count(self) -> int:
-        """Rows stored over all committed runs (counts written here are remembered)."""
-        return sum(_folder_rows(self.spark, f"{self.root}/{r}", self._rows) for r in self.runs())
+    def count(self, through: DateLike | None = None) -> int:
+        """Rows stored over all committed runs, or those up to ``through`` (counts are remembered)."""
+        runs = self.runs()
+        if through is not None:
+            runs = [r for r in runs if r.split(".")[0] <= f"run-{run_stamp(through)}"]
+        return sum(_folder_rows(self.spark, f"{self.root}/{r}", self._rows) for r in runs)
+
+    def rows_of(self, run_ts: DateLike) -> int:
+        """Rows stored by the run at ``run_ts`` (0 if it is not committed)."""
+        stamp = f"run-{run_stamp(run_ts)}"
+        for r in self.runs():
+            if r.split(".")[0] == stamp:
+                return _folder_rows(self.spark, f"{self.root}/{r}", self._rows)
+        return 0
 
 
 class VersionedTable:
@@ -145,7 +156,7 @@ class VersionedTable:
         self._rows: dict[str, int] = {}
 
     def versions(self) -> list[str]:
-        return sorted(_committed_children(self.spark, self.root, "v-"), key=lambda n: int(n[2:].split(".")[0]))
+        return sorted(committed_children(self.spark, self.root, "v-"), key=lambda n: int(n[2:].split(".")[0]))
 
     def read(self, schema: T.StructType) -> DataFrame:
         versions = self.versions()
