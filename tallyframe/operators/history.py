@@ -111,6 +111,14 @@ def tied_change_keys(history: DataFrame, exempt: tuple[str, ...] = ("Owner",)) -
     return shared.join(day_last.drop("_day"), [*KEYS, "createddate"], "left_semi")
 
 
+def flag_tied_changes(history: DataFrame, exempt: tuple[str, ...] = ("Owner",)) -> DataFrame:
+    """The log with a boolean ``_tied`` column; tied and untied rows both derive from it,
+    so the tie search is planned once and its exchanges are reused."""
+    keys = tied_change_keys(history, exempt).withColumn("_tied", F.lit(True))
+    return history.join(keys, [*KEYS, "createddate"], "left").withColumn(
+        "_tied", F.coalesce(F.col("_tied"), F.lit(False)))
+
+
 def find_tied_changes(history: DataFrame, exempt: tuple[str, ...] = ("Owner",)) -> DataFrame:
     """Bulk-edit rows: changes sharing the day's latest timestamp of their deal and field."""
     return history.join(tied_change_keys(history, exempt), [*KEYS, "createddate"], "left_semi")
@@ -164,13 +172,18 @@ def tagged_change_log(history: DataFrame, opportunity: DataFrame) -> DataFrame:
     a seed sorts before a change stamped at the same instant.
     """
     cols = CLEAN_COLUMNS
-    seeds = seed_initial_values(history, opportunity).select(
-        "opportunity_id", "field", _midnight(F.col("seed_date")).alias("createddate"),
-        F.col("value").alias("new_value"), F.lit(None).cast("string").alias("old_value"), F.lit(0).alias("kind"))
-    daily = last_change_per_day(untied_changes(history).select(*LOG_COLUMNS)).select(
+    flagged = flag_tied_changes(history.select(*LOG_COLUMNS))
+    untied = flagged.where(~F.col("_tied")).select(*LOG_COLUMNS)
+    first = first_change(untied).join(
+        opportunity.select("opportunity_id", "created_date"), "opportunity_id", "inner")
+    seeds = first.select(
+        "opportunity_id", "field", _midnight(F.col("created_date")).alias("createddate"),
+        F.col("old_value").alias("new_value"), F.lit(None).cast("string").alias("old_value"), F.lit(0).alias("kind"))
+    daily = last_change_per_day(untied).select(
         "opportunity_id", "field", _midnight(F.col("change_date")).alias("createddate"), "new_value", "old_value",
         F.lit(1).alias("kind"))
-    winners = resolve_tied_changes(find_tied_changes(history)).select(*cols, F.lit(2).alias("kind"))
+    tied = flagged.where(F.col("_tied")).select(*LOG_COLUMNS)
+    winners = resolve_tied_changes(tied).select(*cols, F.lit(2).alias("kind"))
     return seeds.unionByName(daily).unionByName(winners).groupBy(*cols).agg(F.min("kind").alias("kind"))
 
 
