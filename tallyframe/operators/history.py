@@ -63,18 +63,88 @@ def _midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+# ------------------------------------------------------- ordered neighbours
+
+def order_neighbors(df: DataFrame, group: list[str], ts: str, tiebreak: list[str]) -> DataFrame:
+    """Add ``_prev_ts``/``_next_ts``: the ``ts`` of the row before/after each row when the
+    rows of a group are ordered by ``(ts, *tiebreak)``, and ``_day_rank``: the dense
+    rank of ``ts`` within its group and calendar day, newest first.
+
+    Equal to ``lag``/``lead``/``dense_rank`` windows, but no window ever holds a
+    whole group, so a group holding a third of all rows does not land in one
+    task. Rows are reduced to one per distinct timestamp (map-side aggregate);
+    neighbouring timestamps are found within each day (at most one row per
+    distinct timestamp of the day) and across days (one row per day with
+    changes); rows then take their timestamp's neighbours if they are the
+    first/last of it in tie-break order, else their own timestamp. Identical
+    rows are counted and expanded again, so each copy gets its own neighbours.
+    """
+    order = F.struct(*tiebreak)
+    day = F.col(ts).cast("date")
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    stamps = copies.groupBy(*group, ts).agg(F.min(order).alias("_first_tb"), F.max(order).alias("_last_tb"))
+    in_day = Window.partitionBy(*group, day).orderBy(ts)
+    stamps = stamps.select(
+        "*",
+        day.alias("_day"),
+        F.lag(ts).over(in_day).alias("_prev_in_day"),
+        F.lead(ts).over(in_day).alias("_next_in_day"),
+        F.row_number().over(Window.partitionBy(*group, day).orderBy(F.col(ts).desc())).alias("_day_rank"),
+    )
+    days = stamps.groupBy(*group, "_day").agg(F.min(ts).alias("_day_first"), F.max(ts).alias("_day_last"))
+    across = Window.partitionBy(*group).orderBy("_day")
+    days = days.select(
+        *group, "_day",
+        F.lag("_day_last").over(across).alias("_prev_day_last"),
+        F.lead("_day_first").over(across).alias("_next_day_first"),
+    )
+    stamps = stamps.join(days, [*group, "_day"]).select(
+        *group, ts, "_first_tb", "_last_tb", "_day_rank",
+        F.coalesce("_prev_in_day", "_prev_day_last").alias("_prev_distinct"),
+        F.coalesce("_next_in_day", "_next_day_first").alias("_next_distinct"),
+    )
+    joined = copies.join(stamps, [*group, ts]).withColumn(
+        "_k", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    first_copy = (order == F.col("_first_tb")) & (F.col("_k") == 1)
+    last_copy = (order == F.col("_last_tb")) & (F.col("_k") == F.col("_copies"))
+    return joined.select(
+        *df.columns,
+        F.when(first_copy, F.col("_prev_distinct")).otherwise(F.col(ts)).alias("_prev_ts"),
+        F.when(last_copy, F.col("_next_distinct")).otherwise(F.col(ts)).alias("_next_ts"),
+        F.col("_day_rank").cast("int").alias("_day_rank"),
+    )
+
+
+def next_in_order(df: DataFrame, group: list[str], ts: str, tiebreak: list[str]) -> DataFrame:
+    """Add ``_next_ts``: the ``ts`` of the following row when each group is ordered by
+    ``(ts, *tiebreak)`` (rows unique in that order).
+
+    For logs whose timestamps collapse to few distinct values per group (the
+    cleaned log is dated at midnight except for bulk-edit winners), the window
+    runs over one row per distinct timestamp, so a group shared by many deals
+    stays small; rows that are not the last at their timestamp get their own.
+    """
+    order = F.struct(*tiebreak)
+    stamps = df.groupBy(*group, ts).agg(F.max(order).alias("_last_tb"))
+    w = Window.partitionBy(*group).orderBy(ts)
+    stamps = stamps.select(*group, ts, "_last_tb", F.lead(ts).over(w).alias("_next_distinct"))
+    return df.join(stamps, [*group, ts]).select(
+        *df.columns,
+        F.when(order == F.col("_last_tb"), F.col("_next_distinct")).otherwise(F.col(ts)).alias("_next_ts"))
+
+
 # ----------------------------------------------------------------- basics
 
 def change_neighbors(history: DataFrame) -> DataFrame:
-    """Each change with the previous and next change time of its deal and field,
-    and the dense rank of its timestamp within the day (1 = latest)."""
-    w = Window.partitionBy(*KEYS).orderBy("createddate", "id", "old_value", "new_value")
-    w_day = Window.partitionBy(*KEYS, _day()).orderBy(F.col("createddate").desc())
-    return history.select(
+    """Each change with the previous and next change time of its deal and field
+    (rows ordered by createddate, id, then values), and the dense rank of its
+    timestamp within the day (1 = latest)."""
+    rows = order_neighbors(history.select(*LOG_COLUMNS), KEYS, "createddate", ["id", "old_value", "new_value"])
+    return rows.select(
         "id", "opportunity_id", "field", "createddate",
-        F.lead("createddate").over(w).alias("next_createddate"),
-        F.lag("createddate").over(w).alias("prev_createddate"),
-        F.dense_rank().over(w_day).alias("day_rank"),
+        F.col("_next_ts").alias("next_createddate"),
+        F.col("_prev_ts").alias("prev_createddate"),
+        F.col("_day_rank").alias("day_rank"),
     )
 
 
@@ -319,9 +389,19 @@ def validity_intervals(clean_log: DataFrame, opportunity: DataFrame, open_end: C
         clean_log = clean_log.withColumn("kind", F.lit(1))
     usable = clean_log.where(F.col("new_value").isNotNull())
     opp = opportunity.select("opportunity_id", "opportunity_name", "created_date")
-    joined = opp.join(usable, "opportunity_id", "left")
-    w = Window.partitionBy(interval_key, "field").orderBy("createddate", "kind", "opportunity_id", "new_value")
-    nxt = F.coalesce(F.lead("createddate").over(w), open_end)
+    changed = opp.join(usable, "opportunity_id", "inner")
+    tiebreak = [c for c in ("kind", "opportunity_id", "new_value", "old_value") if c != interval_key]
+    ordered = next_in_order(
+        changed.select("opportunity_id", "opportunity_name", "created_date", "field", "createddate",
+                       "new_value", "old_value", "kind"),
+        [interval_key, "field"], "createddate", tiebreak)
+    unchanged = opp.join(usable.select("opportunity_id"), "opportunity_id", "left_anti").select(
+        "opportunity_id", "opportunity_name", "created_date",
+        *[F.lit(None).cast(t).alias(c) for c, t in (("field", "string"), ("createddate", "timestamp_ntz"),
+                                                    ("new_value", "string"), ("old_value", "string"))],
+        F.lit(None).cast("int").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("_next_ts"))
+    joined = ordered.unionByName(unchanged)
+    nxt = F.coalesce(F.col("_next_ts"), open_end)
     has_change = F.col("field").isNotNull()
     return joined.select(
         "opportunity_id", "opportunity_name", "field",
