@@ -470,3 +470,12 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
     empty_dates = dates.frame(history.sparkSession).select(F.col("snapshot_date").alias("scaffold_date")).join(
         picked.select("scaffold_date"), "scaffold_date", "left_anti")
     return with_attrs.select(*SNAPSHOT_COLUMNS).unionByName(empty_dates, allowMissingColumns=True)
+
+
+def sort_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The report order: deal name (NULLs last), then date.
+
+    Kept out of :func:`deal_snapshots`, since a global sort is a range shuffle
+    that only pays off when the result is displayed or exported in order.
+    """
+    return snapshots.orderBy(F.col("opportunity_name").asc_nulls_last(), F.col("scaffold_date").asc_nulls_last())

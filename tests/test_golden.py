@@ -191,3 +191,12 @@ def test_rolling_totals_and_eleven_row_comparison(spark):
     assert yoy[:11] == [None] * 11 and yoy[11] == 1100.0 and yoy[12] == 500.0 and set(yoy[22:]) == {0.0}
     rows = per.account_rolling_metrics(_period(spark, [0] + [10] * 12)).orderBy("month_start").collect()
     assert rows[11]["rolling_12m_ost_count"] == 110 and rows[11]["yoy_ost_count"] == 0.0
+
+
+def test_snapshot_report_order_puts_null_names_last(spark):
+    from tallyframe.operators.history import sort_snapshots
+
+    rows = [(D(2024, 1, 8), "b"), (D(2024, 1, 1), None), (D(2024, 1, 1), "b"), (D(2024, 1, 1), "a")]
+    df = spark.createDataFrame(rows, "scaffold_date date, opportunity_name string")
+    assert [tuple(r) for r in sort_snapshots(df).collect()] == [
+        (D(2024, 1, 1), "a"), (D(2024, 1, 1), "b"), (D(2024, 1, 8), "b"), (D(2024, 1, 1), None)]
