@@ -467,8 +467,9 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
         F.max("forecast_total_acv_backup").alias("forecast_total_acv_backup"),
         F.max("stage").alias("main_stage"))
     with_attrs = picked.join(opportunity_attributes(opportunity), "opportunity_id")
+    active = picked.select("scaffold_date").distinct()  # at most one row per calendar date, combined map-side
     empty_dates = dates.frame(history.sparkSession).select(F.col("snapshot_date").alias("scaffold_date")).join(
-        picked.select("scaffold_date"), "scaffold_date", "left_anti")
+        active, "scaffold_date", "left_anti")
     return with_attrs.select(*SNAPSHOT_COLUMNS).unionByName(empty_dates, allowMissingColumns=True)
 
 
