@@ -60,6 +60,27 @@ def stage_totals_asof(spark: SparkSession, data_dir: str, start: DateLike = SNAP
         F.count(F.lit(1)).alias("opportunities"), F.sum("amount").alias("total_amount"))
 
 
+def owner_stage_totals_asof(spark: SparkSession, data_dir: str, start: DateLike = SNAPSHOT_START,
+                            as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Deal count and total amount per snapshot date, point-in-time owner and stage."""
+    states = opportunity_field_asof(spark, data_dir, start, as_of)
+    return states.groupBy("snapshot_date", "owner", "stage").agg(
+        F.count(F.lit(1)).alias("opportunities"), F.sum("amount").alias("total_amount"))
+
+
+def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged stage changes per month of the change, from one stage to another.
+
+    Rows delivered twice (same id) count once; the distinct count combines
+    map-side per (month, from, to, id) before the shuffle.
+    """
+    log = Sources(spark, data_dir).field_history.where(F.col("field") == "StageName")
+    return log.groupBy(
+        F.trunc(F.col("createddate").cast("date"), "MM").alias("month_start"),
+        F.col("old_value").alias("from_stage"), F.col("new_value").alias("to_stage"),
+    ).agg(F.count_distinct("id").alias("changes"))
+
+
 def opportunity_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current deal attributes that every snapshot row repeats."""
     return hist.opportunity_attributes(Sources(spark, data_dir).opportunity)
@@ -371,6 +392,17 @@ FROM opportunity o JOIN cal c ON c.snapshot_date >= o.created_date
 
 OPPORTUNITY_FIELD_ASOF_SQL = _asof_sql()
 
+OWNER_STAGE_TOTALS_ASOF_SQL = f"""
+SELECT snapshot_date, owner, stage, COUNT(*) AS opportunities, SUM(amount) AS total_amount
+FROM ({OPPORTUNITY_FIELD_ASOF_SQL}) GROUP BY 1, 2, 3
+"""
+
+STAGE_TRANSITIONS_SQL = """
+SELECT CAST(date_trunc('month', createddate) AS DATE) AS month_start, old_value AS from_stage,
+       new_value AS to_stage, COUNT(DISTINCT id) AS changes
+FROM field_history WHERE field = 'StageName' GROUP BY 1, 2, 3
+"""
+
 STAGE_TOTALS_ASOF_SQL = f"""
 SELECT snapshot_date, stage, COUNT(*) AS opportunities, SUM(amount) AS total_amount
 FROM ({OPPORTUNITY_FIELD_ASOF_SQL}) GROUP BY 1, 2
