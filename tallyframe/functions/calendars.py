@@ -42,7 +42,7 @@ def month_sequence(bounds: DataFrame, start: Column, end: Column, name: str = "m
 
 
 def date_spine(spark: SparkSession, start: DateLike, as_of: DateLike | Column) -> DataFrame:
-    """Days from ``start`` through ``as_of + 1`` inclusive, as the reference's scaffold does."""
+    """Days from ``start`` through ``as_of + 1`` inclusive (the day after the report date)."""
     end = as_of if isinstance(as_of, Column) else date_lit(as_of)
     lo = date_lit(start)
     return day_sequence(_bounds(spark, lo, end), lo, F.date_add(end, 1), "day")

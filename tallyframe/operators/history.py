@@ -366,7 +366,7 @@ def field_states_asof(history: DataFrame, opportunity: DataFrame, dates: Snapsho
     return dated.select("snapshot_date", "opportunity_id", *values)
 
 
-# ------------------------------------------------------- reference snapshot job
+# ------------------------------------------------------------------ snapshot job
 
 def open_end_of(as_of: DateLike) -> Column:
     """Where the last value span ends: midnight after ``as_of``."""
@@ -379,8 +379,8 @@ def validity_intervals(clean_log: DataFrame, opportunity: DataFrame, open_end: C
     key and field, or ``open_end``. NULL values are dropped before the next change
     is found; deals without a usable change get one span from their creation.
 
-    ``interval_key="opportunity_name"`` cuts spans at namesakes' changes, as the
-    reference job does; ``"opportunity_id"`` keeps each deal's spans apart.
+    ``interval_key="opportunity_name"`` cuts spans at namesakes' changes (deals
+    sharing a name share one timeline); ``"opportunity_id"`` keeps each deal's spans apart.
     Changes at the same instant are ordered seed first, then by deal id and
     value, so the result does not depend on row order. ``clean_log`` may carry
     the ``kind`` column of :func:`tagged_change_log`.
@@ -435,7 +435,7 @@ SNAPSHOT_COLUMNS = ("scaffold_date",) + ATTRIBUTE_COLUMNS + (
 
 def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDates,
                    interval_key: str = "opportunity_name", bounds: str = "closed") -> DataFrame:
-    """State of every deal on every snapshot date, as the reference snapshot job computes it.
+    """State of every deal on every snapshot date.
 
     Spans come from the cleaned log (:func:`validity_intervals`); a field
     without any history uses the deal's current value on every span. Spans are

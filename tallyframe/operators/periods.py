@@ -114,8 +114,9 @@ def rolling_totals(df: DataFrame, keys: list[str], order: str, measures: list[st
 def account_rolling_metrics(period_metrics: DataFrame, lag: int = 11) -> DataFrame:
     """Rolling 12-row totals per CRM account with their change ``lag`` rows earlier.
 
-    ``lag=11`` repeats the reference's comparison window; ``lag=12`` compares
-    with the total exactly twelve months earlier. Zero bases give 0, NULL bases NULL.
+    ``lag=11`` compares with the total 11 rows earlier (the windows overlap by one
+    month); ``lag=12`` compares with the total exactly twelve months earlier.
+    Zero bases give 0, NULL bases NULL.
     """
     base = period_metrics.select(*ACCOUNT_KEYS, *[f"sum_{m}" for m in MEASURES])
     rolled = rolling_totals(base, ["crm_account_id"], "month_start", [f"sum_{m}" for m in MEASURES])

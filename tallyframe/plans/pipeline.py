@@ -202,7 +202,7 @@ def _snapshots(spark: SparkSession, data_dir: str, start: DateLike, as_of: DateL
 
 def deal_snapshots(spark: SparkSession, data_dir: str, start: DateLike = SNAPSHOT_START,
                    as_of: DateLike = DEFAULT_AS_OF, weekday: str = "MON") -> DataFrame:
-    """The snapshot job as the reference computes it: name-keyed spans with inclusive ends."""
+    """The snapshot job: spans keyed by deal name, both ends inclusive."""
     return _snapshots(spark, data_dir, start, as_of, weekday, "opportunity_name", "closed")
 
 

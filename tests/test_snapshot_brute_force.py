@@ -38,7 +38,10 @@ def _clean_log(log, opps):
             day_last[k] = max(day_last.get(k, r["createddate"]), r["createddate"])
             per_ts[(r["opportunity_id"], r["field"], r["createddate"])] += 1
     tied_keys = {k for k, n in per_ts.items() if n > 1 and day_last[(k[0], k[1], k[2].date())] == k[2]}
-    key = lambda r: (r["opportunity_id"], r["field"], r["createddate"])
+
+    def key(r):
+        return r["opportunity_id"], r["field"], r["createddate"]
+
     tied = [r for r in log if key(r) in tied_keys]
     untied = [r for r in log if key(r) not in tied_keys]
     rows = {}
