@@ -62,3 +62,15 @@ def test_snapshots_do_not_depend_on_partitioning_or_time_zone(spark):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert runs[0] == runs[1]
+
+
+def test_grid_and_snapshot_keys(spark):
+    folder = data_dir("sf0.01")
+    sites = spark.read.parquet(f"{folder}/sites.parquet").count()
+    months = (2027 - 2020) * 12 + 1
+    assert shop_floor.site_monthly_metrics(spark, folder).count() == sites * months
+    for fn in (pipeline.deal_snapshots, pipeline.deal_snapshots_by_id_half_open, pipeline.opportunity_field_asof):
+        df = fn(spark, folder)
+        date_col = df.columns[0]
+        dup = df.where("opportunity_id IS NOT NULL").groupBy(date_col, "opportunity_id").count().where("count > 1")
+        assert dup.count() == 0, fn.__name__
