@@ -87,12 +87,3 @@ def parse_money_text(col: Column) -> Column:
     """Logged decimal text as decimal(18,2); NULL when it does not convert."""
     text = F.trim(col)
     return F.when(text.rlike(MONEY_TEXT_PATTERN), text.try_cast("decimal(18,2)"))
-
-
-def eq_null_safe_all(left, right, keys: list[str]) -> Column:
-    """Join condition matching every key, NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

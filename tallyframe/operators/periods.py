@@ -18,20 +18,6 @@ from tallyframe.operators.activity import MEASURES
 ACCOUNT_KEYS = ("crm_account_id", "month_start")
 
 
-def period_metrics_columns() -> list[str]:
-    cols = list(ACCOUNT_KEYS)
-    for m in MEASURES:
-        cols += [f"sum_{m}", f"prev_{m}", f"prev_year_{m}", f"mom_{m}", f"yoy_{m}"]
-    return cols
-
-
-def rolling_metrics_columns() -> list[str]:
-    cols = list(ACCOUNT_KEYS)
-    for m in MEASURES:
-        cols += [f"sum_{m}", f"rolling_12m_{m}", f"prev_year_rolling_12m_{m}", f"yoy_{m}"]
-    return cols
-
-
 def site_period_lags(site_metrics: DataFrame, offsets: tuple[int, int] = (1, 12)) -> DataFrame:
     """Each site's measures beside their values ``offsets`` rows (months) earlier.
 
