@@ -101,6 +101,7 @@ def refresh_site_metrics(spark: SparkSession, data_dir: str, targets: Targets, r
 
 
 def site_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
+    """Columns of the site metrics log (all nullable)."""
     return _schema_of(site_metrics_rows(Sources(spark, data_dir), "2020-01-01"))
 
 
@@ -124,6 +125,7 @@ def refresh_period_metrics(spark: SparkSession, data_dir: str, targets: Targets,
 
 
 def period_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
+    """Columns of the period metrics log (all nullable)."""
     src = Sources(spark, data_dir)
     empty_site = spark.createDataFrame([], site_log_schema(spark, data_dir))
     return _schema_of(_with_updated_at(period_metrics_from_site_log(empty_site, src), "2020-01-01"))
