@@ -268,18 +268,21 @@ def activity_drop_report(spark: SparkSession, data_dir: str, run_ts: DateLike =
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    tagged = stacked.join(known, F.col("site_id") == F.col("_known_site"), "left")
+    # Pre-aggregate to one row per measure, site and time bucket before the site lookup,
+    # so the join sees at most a few rows per site instead of every fact row.
+    bucket = F.when(F.col("created_at") < start, "before_start").when(F.col("created_at") >= end, "after_end")
+    per_site = stacked.groupBy("measure", "site_id", bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = per_site.join(known, F.col("site_id") == F.col("_known_site"), "left")
     reason = (
         F.when(F.col("site_id").isNull(), "null_site")
         .when(F.col("_known_site").isNull(), "unknown_site")
-        .when(F.col("created_at") < start, "before_start")
-        .when(F.col("created_at") >= end, "after_end")
+        .otherwise(F.col("_bucket"))
     )
     return (
-        tagged.select("measure", reason.alias("reason"))
+        tagged.select("measure", reason.alias("reason"), "_n")
         .where(F.col("reason").isNotNull())
         .groupBy("measure", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("_n").alias("rows"))
     )
 
 
