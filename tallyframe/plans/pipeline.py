@@ -111,10 +111,13 @@ def opportunity_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows of deals missing from the opportunity table, summarised per deal."""
     src = Sources(spark, data_dir)
-    orphans = src.field_history.join(src.opportunity.select("opportunity_id"), "opportunity_id", "left_anti")
+    # Reduce the log to one row per deal and field (map-side) before the anti join.
+    per_field = src.field_history.groupBy("opportunity_id", "field").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("createddate").alias("_first"), F.max("createddate").alias("_last"))
+    orphans = per_field.join(src.opportunity.select("opportunity_id"), "opportunity_id", "left_anti")
     return orphans.groupBy("opportunity_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("field").alias("fields"),
-        F.min("createddate").alias("first_change"), F.max("createddate").alias("last_change"))
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("fields"),
+        F.min("_first").alias("first_change"), F.max("_last").alias("last_change"))
 
 
 def typed_history_values(spark: SparkSession, data_dir: str) -> DataFrame:
