@@ -68,6 +68,7 @@ def row_measures() -> tuple[RowMeasure, ...]:
 
 
 def measure_by_name(name: str) -> RowMeasure:
+    """The row-count measure with this output name."""
     for m in row_measures():
         if m.name == name:
             return m

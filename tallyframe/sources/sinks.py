@@ -38,6 +38,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Sub-folders of ``root`` named ``prefix...`` that hold a ``_SUCCESS`` marker, sorted by name."""
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return []
@@ -74,6 +75,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def run_stamp(run_ts: DateLike) -> str:
+    """A sortable folder stamp for a run time."""
     return to_datetime(run_ts).strftime("%Y%m%dT%H%M%S%f")
 
 

@@ -44,6 +44,7 @@ FIRST_LEG = 3
 
 
 def produced_pallets_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Streaming plan: each pallet from 2020 on, once, when it and a production row have both arrived."""
     pallets = stream_of(spark, landing, "pallets").where(F.col("created_at") >= ts_lit(METRICS_START))
     produced = (
         stream_of(spark, landing, "productions").select("pallet_id")
@@ -75,6 +76,7 @@ def count_updates(spark: SparkSession, landing: str, produced_dir: str) -> DataF
 
 
 def run_until_caught_up(spark: SparkSession, root: str, out: BatchLog) -> None:
+    """Run both queries over everything delivered so far, then stop (restartable from checkpoints)."""
     landing, produced_dir = f"{root}/landing", f"{root}/produced"
     first = (
         produced_pallets_stream(spark, landing).writeStream.format("parquet")

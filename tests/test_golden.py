@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from conftest import as_bag
 from tallyframe.functions.calendars import SnapshotDates
 from tallyframe.operators import periods as per
 from tallyframe.operators.activity import MEASURES, site_monthly_metrics
@@ -200,3 +201,27 @@ def test_snapshot_report_order_puts_null_names_last(spark):
     df = spark.createDataFrame(rows, "scaffold_date date, opportunity_name string")
     assert [tuple(r) for r in sort_snapshots(df).collect()] == [
         (D(2024, 1, 1), "a"), (D(2024, 1, 1), "b"), (D(2024, 1, 8), "b"), (D(2024, 1, 1), None)]
+
+
+def test_order_neighbors_match_lead_and_lag_with_copies_and_ties(spark):
+    from tallyframe.operators.history import order_neighbors
+
+    # Made-up change rows for one busy deal: same-second ties, exact copies, several days.
+    base = T(2024, 1, 5, 10)
+    rows = []
+    for i in range(40):
+        when = base + dt.timedelta(hours=(i // 3) * 7)
+        rows.append(("k", f"{i % 7:03d}", when))
+        if i % 5 == 0:
+            rows.append(("k", f"{i % 7:03d}", when))
+    df = spark.createDataFrame(rows, "grp string, id string, ts timestamp_ntz")
+    got = order_neighbors(df, ["grp"], "ts", ["id"]).collect()
+
+    ordered = sorted(rows, key=lambda r: (r[2], r[1]))
+    expected = []
+    for i, r in enumerate(ordered):
+        prev_ts = ordered[i - 1][2] if i > 0 else None
+        next_ts = ordered[i + 1][2] if i + 1 < len(ordered) else None
+        same_day = sorted({x[2] for x in ordered if x[2].date() == r[2].date()}, reverse=True)
+        expected.append((r[0], r[1], r[2], prev_ts, next_ts, same_day.index(r[2]) + 1))
+    assert as_bag(tuple(x) for x in got) == as_bag(expected)
