@@ -450,7 +450,9 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
     spans = validity_intervals(clean, opportunity, open_end, interval_key)
     flags = missing_history_flags(history, opportunity)
     opp = opportunity.select("opportunity_id", *[F.col(f.current).alias(f"_cur_{f.name}") for f in TRACKED_FIELDS])
-    rich = spans.join(flags, "opportunity_id").join(opp, "opportunity_id")
+    # Flags and current values are one row per deal; combine them first so the
+    # (much larger) span rows are joined once.
+    rich = spans.join(flags.join(opp, "opportunity_id"), "opportunity_id")
     cols = [F.col("opportunity_id"), F.col("valid_from"), F.col("valid_to")]
     for f in TRACKED_FIELDS:
         cols.append(
