@@ -12,7 +12,6 @@ afterwards only pairs that are still in different groups are looked at.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import connected, key_filter, possibly_in, stored
+from tallyframe.llm.tables import connected, key_filter, partition_sum, possibly_in, stored
 from tallyframe.llm.words import WordHashes, mix, shingles
 from tallyframe.sources.tables import table_path
 
 ORDERS = 2
-COUNT_BLOCKS = 16
 
 
 class Similarity(NamedTuple):
@@ -55,40 +53,23 @@ def shingle_counts(docs: DataFrame, words: int, width: int) -> np.ndarray:
     but never the result. The cells have a fixed total size and are summed on
     the executors before they reach the driver.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, cells = WordHashes(), np.zeros((ORDERS, width), np.int64)
-        for batch in batches:
-            found = [shingles(t, words, hashes) for t in _texts(batch)]
-            while found:
-                size, some = 0, []
-                while found and size < 1_000_000:
-                    some.append(found.pop())
-                    size += len(some[-1])
-                every = np.concatenate(some)
-                for k in range(ORDERS):
-                    cells[k] += np.bincount(_cell(every, k, width), minlength=width)
-        yield blocks(cells.ravel())
-
-    def blocks(cells: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"block": list(range(COUNT_BLOCKS)), "cells": [
-            zlib.compress(x.tobytes(), 1) for x in np.split(cells, COUNT_BLOCKS)]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                cells = np.frombuffer(zlib.decompress(row["cells"]), np.int64)
-                total[row["block"]] = total.get(row["block"], 0) + cells
-        if total:
-            yield pa.RecordBatch.from_pydict({"block": list(total), "cells": [zlib.compress(x.tobytes(), 1)
-                                                                             for x in total.values()]})
-
-    schema = "block long, cells binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition(COUNT_BLOCKS, "block").mapInArrow(add, schema)
-    cells = np.zeros((COUNT_BLOCKS, ORDERS * width // COUNT_BLOCKS), np.int64)
-    for row in parts.collect():
-        cells[row.block] = np.frombuffer(zlib.decompress(row.cells), np.int64)
-    return np.minimum(cells, 0x7FFFFFFF).astype(np.uint32).reshape(ORDERS, width)
+    hashes = WordHashes()
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        cells = np.zeros((ORDERS, width), np.int64)
+        found = [shingles(t, words, hashes) for t in _texts(batch)]
+        while found:
+            size, some = 0, []
+            while found and size < 1_000_000:
+                some.append(found.pop())
+                size += len(some[-1])
+            every = np.concatenate(some)
+            for k in range(ORDERS):
+                cells[k] += np.bincount(_cell(every, k, width), minlength=width)
+        return cells
+
+    cells = partition_sum(docs.select("text"), count)
+    return np.zeros((ORDERS, width), np.uint32) if cells is None else np.minimum(cells, 0x7FFFFFFF).astype(np.uint32)
 
 
 def _cell(hashes: np.ndarray, order: int, width: int) -> np.ndarray:

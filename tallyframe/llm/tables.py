@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import zlib
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,5 +82,37 @@ def _digest(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def partition_sum(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], blocks: int = 16) -> np.ndarray | None:
+    """Sum of the arrays that ``measure`` makes of the batches of ``rows``; all have one shape. None without rows.
+
+    Each partition sums its own. The sums are added up on the executors, in
+    blocks, so the driver receives one array whatever the number of partitions.
+    """
+    def pack(totals: dict[int, np.ndarray], shape: tuple) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "block": list(totals), "shape": [list(shape)] * len(totals), "kind": [x.dtype.str for x in totals.values()],
+            "cells": [zlib.compress(x.tobytes(), 1) for x in totals.values()]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                part = measure(batch)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pack(dict(enumerate(np.array_split(total.ravel(), blocks))), total.shape)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, shape = {}, ()
+        for batch in batches:
+            for row in batch.to_pylist():
+                shape = row["shape"]
+                totals[row["block"]] = totals.get(row["block"], 0) + np.frombuffer(zlib.decompress(row["cells"]), row["kind"])
+        if totals:
+            yield pack(totals, shape)
+
+    schema = "block long, shape array<long>, kind string, cells binary"
+    parts = rows.mapInArrow(run, schema).repartition(blocks, "block").mapInArrow(add, schema).orderBy("block").collect()
+    if not parts:
+        return None
+    return np.concatenate([np.frombuffer(zlib.decompress(p.cells), p.kind) for p in parts]).reshape(parts[0]["shape"])
