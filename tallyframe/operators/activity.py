@@ -203,15 +203,17 @@ def densify(grid: DataFrame, measures: DataFrame, keys: list[str], columns: tupl
     )
 
 
-def site_monthly_metrics(src: Sources, run_ts: DateLike, start: DateLike = METRICS_START) -> DataFrame:
+def site_monthly_metrics(src: Sources, run_ts: DateLike, start: DateLike = METRICS_START,
+                         sites: DataFrame | None = None) -> DataFrame:
     """Six activity counts for every site and month, zero-filled, with hierarchy names.
 
     Months run from ``start`` through the month after ``run_ts``'s month; facts
     with a NULL or unknown site or outside those months are not counted.
+    ``sites`` limits the result to some sites.
     """
     upper = add_months(month_of(run_ts), 2)
     counts = site_month_counts(src, start, upper)
-    grid = period_grid(flatten_site_hierarchy(src.sites, src.accounts), run_ts, start)
+    grid = period_grid(flatten_site_hierarchy(src.sites if sites is None else sites, src.accounts), run_ts, start)
     dense = densify(grid, counts, ["site_id", "month_start"], MEASURES)
     return dense.select(*SITE_METRICS_COLUMNS)
 

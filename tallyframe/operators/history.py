@@ -119,15 +119,16 @@ def next_in_order(df: DataFrame, group: list[str], ts: str, tiebreak: list[str])
     """Add ``_next_ts``: the ``ts`` of the following row when each group is ordered by
     ``(ts, *tiebreak)`` (rows unique in that order).
 
-    For logs whose timestamps collapse to few distinct values per group (the
-    cleaned log is dated at midnight except for bulk-edit winners), the window
-    runs over one row per distinct timestamp, so a group shared by many deals
-    stays small; rows that are not the last at their timestamp get their own.
+    Windows run over the distinct timestamps of one day, and over the days of a
+    group, so a group shared by any number of rows never sorts them in one task.
     """
     order = F.struct(*tiebreak)
-    stamps = df.groupBy(*group, ts).agg(F.max(order).alias("_last_tb"))
-    w = Window.partitionBy(*group).orderBy(ts)
-    stamps = stamps.select(*group, ts, "_last_tb", F.lead(ts).over(w).alias("_next_distinct"))
+    stamps = df.groupBy(*group, ts).agg(F.max(order).alias("_last_tb")).withColumn("_day", F.to_date(ts))
+    days = stamps.groupBy(*group, "_day").agg(F.min(ts).alias("_first"))
+    days = days.select(*group, "_day", F.lead("_first").over(Window.partitionBy(*group).orderBy("_day")).alias("_next_first"))
+    within = F.lead(ts).over(Window.partitionBy(*group, "_day").orderBy(ts))
+    stamps = stamps.withColumn("_within", within).join(days, [*group, "_day"]).select(
+        *group, ts, "_last_tb", F.coalesce("_within", "_next_first").alias("_next_distinct"))
     return df.join(stamps, [*group, ts]).select(
         *df.columns,
         F.when(order == F.col("_last_tb"), F.col("_next_distinct")).otherwise(F.col(ts)).alias("_next_ts"))
@@ -376,7 +377,8 @@ def open_end_of(as_of: DateLike) -> Column:
 def validity_intervals(clean_log: DataFrame, opportunity: DataFrame, open_end: Column,
                        interval_key: str = "opportunity_name") -> DataFrame:
     """Each logged value's span: from its change until the next change of the same
-    key and field, or ``open_end``. NULL values are dropped before the next change
+    key and field, or ``open_end`` if that comes first. Spans that would start
+    after ``open_end`` are left out. NULL values are dropped before the next change
     is found; deals without a usable change get one span from their creation.
 
     ``interval_key="opportunity_name"`` cuts spans at namesakes' changes (deals
@@ -385,6 +387,11 @@ def validity_intervals(clean_log: DataFrame, opportunity: DataFrame, open_end: C
     value, so the result does not depend on row order. ``clean_log`` may carry
     the ``kind`` column of :func:`tagged_change_log`.
     """
+    return _value_spans(clean_log, opportunity, open_end, interval_key).drop("still_open")
+
+
+def _value_spans(clean_log: DataFrame, opportunity: DataFrame, open_end: Column, interval_key: str) -> DataFrame:
+    """:func:`validity_intervals` with ``still_open``: whether the value has no change up to ``open_end``."""
     if "kind" not in clean_log.columns:
         clean_log = clean_log.withColumn("kind", F.lit(1))
     usable = clean_log.where(F.col("new_value").isNotNull())
@@ -401,14 +408,15 @@ def validity_intervals(clean_log: DataFrame, opportunity: DataFrame, open_end: C
                                                     ("new_value", "string"), ("old_value", "string"))],
         F.lit(None).cast("int").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("_next_ts"))
     joined = ordered.unionByName(unchanged)
-    nxt = F.coalesce(F.col("_next_ts"), open_end)
+    still_open = F.col("_next_ts").isNull() | (F.col("_next_ts") > open_end)
     has_change = F.col("field").isNotNull()
     return joined.select(
         "opportunity_id", "opportunity_name", "field",
         F.col("new_value").alias("value"),
         F.when(has_change, F.col("createddate")).otherwise(_midnight(F.col("created_date"))).alias("valid_from"),
-        F.when(has_change, nxt).otherwise(open_end).alias("valid_to"),
-    )
+        F.when(still_open, open_end).otherwise(F.col("_next_ts")).alias("valid_to"),
+        still_open.alias("still_open"),
+    ).where(F.col("valid_from") <= open_end)
 
 
 ATTRIBUTE_COLUMNS = (
@@ -447,13 +455,13 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
     """
     open_end = open_end_of(dates.as_of)
     clean = tagged_change_log(history, opportunity)
-    spans = validity_intervals(clean, opportunity, open_end, interval_key)
+    spans = _value_spans(clean, opportunity, open_end, interval_key)
     flags = missing_history_flags(history, opportunity)
     opp = opportunity.select("opportunity_id", *[F.col(f.current).alias(f"_cur_{f.name}") for f in TRACKED_FIELDS])
     # Flags and current values are one row per deal; combine them first so the
     # (much larger) span rows are joined once.
     rich = spans.join(flags.join(opp, "opportunity_id"), "opportunity_id")
-    cols = [F.col("opportunity_id"), F.col("valid_from"), F.col("valid_to")]
+    cols = [F.col("opportunity_id"), F.col("valid_from"), F.col("valid_to"), F.col("still_open")]
     for f in TRACKED_FIELDS:
         cols.append(
             F.when(F.col(f"no_{f.name}"), F.col(f"_cur_{f.name}"))
@@ -461,7 +469,7 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
             .alias(f.name))
     narrow = rich.select(*cols)
     if bounds == "half_open":
-        narrow = narrow.withColumn("valid_to", F.when(F.col("valid_to") != open_end, F.col("valid_to")))
+        narrow = narrow.withColumn("valid_to", F.when(~F.col("still_open"), F.col("valid_to")))
     dated = _explode_to_calendar(narrow, dates, "valid_from", "valid_to", hi_inclusive=bounds != "half_open")
     picked = dated.groupBy(F.col("snapshot_date").alias("scaffold_date"), "opportunity_id").agg(
         F.max("owner").alias("owner"), F.max("close_date").alias("close_date"), F.max("amount").alias("amount"),

@@ -1,49 +1,44 @@
 """Refresh jobs: keep the site, period and rolling metric tables current.
 
-Each refresh is one run at a run time ``R``: it sees the fact rows synced by
-``R``, recomputes its result over the whole history (lags and new sites need
-the full grid) and stores only what changed:
+Each refresh is one run at a run time ``R`` and depends on ``R`` alone: it sees
+the fact rows synced by ``R`` and what runs up to ``R`` have stored.
 
 * :func:`refresh_site_metrics` appends unseen (month, site) rows plus every
-  row of R's month to the site metrics log;
+  row of R's month to the site metrics log. It counts facts only from the first
+  month it must write; sites new to the log are counted from the start;
 * :func:`refresh_period_metrics` reads the newest site-log version per key,
   computes the CRM-account period metrics, drops months after R's month and
   appends likewise to the period log;
 * :func:`refresh_rolling_metrics` reads the newest period-log version of each
   closed month, computes rolling 12-month totals and upserts them.
 
-Every refresh is idempotent for a run time, so :func:`refresh_all` can simply
-be rerun after a stop and resumes where it left off. The ``replay_*`` and
-report functions below run these jobs over a series of run times into fresh
-folders under the session's checkpoint folder.
+A run that is stored is not done again, so :func:`refresh_all` can simply be
+rerun after a stop and resumes where it left off. The ``replay_*`` and report
+functions below run these jobs over a series of run times into fresh folders
+under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.expressions import DateLike, month_of, to_datetime, ts_lit
+from tallyframe.functions.expressions import DateLike, add_months, month_of, to_datetime, ts_lit
 from tallyframe.operators import activity as act
 from tallyframe.operators import periods as per
-from tallyframe.plans import shop_floor as shop_floor_sql
 from tallyframe.sources.sinks import (
     VersionedLog,
     VersionedTable,
     assert_unique_keys,
     current_and_unseen,
-    committed_children,
     fresh_folder,
     run_stamp,
-    scratch_root,
     upsert,
 )
-from tallyframe.sources.tables import SCHEMAS, Sources, table_path
+from tallyframe.sources.tables import Sources
 
 SITE_KEYS = ["month_start", "site_id"]
 ACCOUNT_KEYS = ["crm_account_id", "month_start"]
@@ -85,18 +80,33 @@ class Targets:
 
 # ------------------------------------------------------------- the three jobs
 
-def site_metrics_rows(src: Sources, run_ts: DateLike) -> DataFrame:
+def site_metrics_rows(src: Sources, run_ts: DateLike, start: DateLike = act.METRICS_START,
+                      sites: DataFrame | None = None) -> DataFrame:
     """Site metrics as a run at ``run_ts`` computes them, stamped with ``updated_at``."""
-    return _with_updated_at(act.site_monthly_metrics(src.as_of(run_ts), run_ts), run_ts)
+    return _with_updated_at(act.site_monthly_metrics(src.as_of(run_ts), run_ts, start, sites), run_ts)
 
 
 def refresh_site_metrics(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike) -> int:
-    """Append this run's site metrics to the site log; returns the rows written."""
+    """Append this run's site metrics to the site log; returns the rows written.
+
+    Every site in the log has all months up to the newest, so only later months
+    and R's month are missing for it.
+    """
     if targets.site_log.has_run(run_ts):
         return 0
-    new = site_metrics_rows(Sources(spark, data_dir), run_ts)
-    existing = targets.site_log.read(_schema_of(new), before=run_ts)
-    rows = current_and_unseen(new, existing, SITE_KEYS, "month_start", month_of(run_ts))
+    src = Sources(spark, data_dir)
+    existing = targets.site_log.read(site_log_schema(spark, data_dir), before=run_ts)
+    newest = existing.agg(F.max("month_start")).first()[0]
+    if newest is None:
+        return targets.site_log.append(site_metrics_rows(src, run_ts), run_ts)
+    current = month_of(run_ts)
+    known = existing.select("site_id").distinct()
+    later = (F.col("month_start") == F.lit(current)) | (F.col("month_start") > F.lit(newest))
+    rows = (site_metrics_rows(src, run_ts, start=min(current, add_months(newest, 1))).where(later)
+            .join(known, "site_id", "left_semi"))
+    added = src.sites.join(known, "site_id", "left_anti")
+    if added.limit(1).count():
+        rows = rows.unionByName(site_metrics_rows(src, run_ts, sites=added))
     return targets.site_log.append(rows, run_ts)
 
 
@@ -116,7 +126,7 @@ def refresh_period_metrics(spark: SparkSession, data_dir: str, targets: Targets,
     if targets.period_log.has_run(run_ts):
         return 0
     src = Sources(spark, data_dir)
-    site_log = targets.site_log.read(site_log_schema(spark, data_dir))
+    site_log = targets.site_log.read(site_log_schema(spark, data_dir), through=run_ts)
     metrics = per.months_before(period_metrics_from_site_log(site_log, src), run_ts, include_current=True)
     new = _with_updated_at(metrics, run_ts)
     existing = targets.period_log.read(_schema_of(new), before=run_ts)
@@ -140,26 +150,35 @@ def rolling_from_period_log(period_log: DataFrame, run_ts: DateLike, lag: int =
 
 def refresh_rolling_metrics(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike,
                             lag: int = 11) -> int:
-    """Upsert this run's rolling metrics by (crm_account_id, month_start); returns source rows."""
-    period_log = targets.period_log.read(period_log_schema(spark, data_dir))
+    """Upsert this run's rolling metrics by (crm_account_id, month_start); returns source rows.
+
+    A stored run is not repeated. Runs must come in order of time: one that is
+    older than the newest version would put old totals over new ones.
+    """
+    period_log = targets.period_log.read(period_log_schema(spark, data_dir), through=run_ts)
     source = _with_updated_at(rolling_from_period_log(period_log, run_ts, lag), run_ts)
-    assert_unique_keys(source, ACCOUNT_KEYS)
-    target = targets.rolling.read(_schema_of(source))
-    seen = Observation()
-    counted = source.observe(seen, F.count(F.lit(1)).alias("rows"))
-    targets.rolling.write(upsert(target, counted, ACCOUNT_KEYS))
-    return int(seen.get["rows"])
+    if not targets.rolling.has_run(run_ts):
+        if targets.rolling.version() != targets.rolling.version(run_ts):
+            raise ValueError(f"the rolling table already holds a run after {run_ts}")
+        assert_unique_keys(source, ACCOUNT_KEYS)
+        targets.rolling.write(upsert(targets.rolling.read(_schema_of(source)), source, ACCOUNT_KEYS), run_ts)
+    # Each source row replaced or added one row, which carries this run's time.
+    return targets.rolling.read(_schema_of(source), through=run_ts).where(F.col("updated_at") == ts_lit(run_ts)).count()
 
 
 def refresh_all(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike) -> list[tuple]:
-    """Run the three refreshes in order with one run time; returns (target, written, stored) rows."""
-    site = refresh_site_metrics(spark, data_dir, targets, run_ts)
-    period = refresh_period_metrics(spark, data_dir, targets, run_ts)
+    """Run the three refreshes in order with one run time; returns (target, written, stored) rows.
+
+    Rows are those of the stored runs up to ``run_ts``, so a run resumed after a
+    stop reports the same as one that was never stopped.
+    """
+    refresh_site_metrics(spark, data_dir, targets, run_ts)
+    refresh_period_metrics(spark, data_dir, targets, run_ts)
     rolling = refresh_rolling_metrics(spark, data_dir, targets, run_ts)
     return [
-        (SITE_LOG, site, targets.site_log.count()),
-        (PERIOD_LOG, period, targets.period_log.count()),
-        (ROLLING_TABLE, rolling, targets.rolling.count()),
+        (SITE_LOG, targets.site_log.rows_of(run_ts), targets.site_log.count(run_ts)),
+        (PERIOD_LOG, targets.period_log.rows_of(run_ts), targets.period_log.count(run_ts)),
+        (ROLLING_TABLE, rolling, targets.rolling.count(run_ts)),
     ]
 
 
@@ -189,7 +208,7 @@ def replay(spark: SparkSession, data_dir: str, run_times: list[DateLike] | None
                            targets.period_log.count(ts)))
         if steps == "all":
             written = refresh_rolling_metrics(spark, data_dir, targets, ts)
-            report.append((ts, ROLLING_TABLE, written, targets.rolling.count()))
+            report.append((ts, ROLLING_TABLE, written, targets.rolling.count(ts)))
     return targets, report
 
 
@@ -200,62 +219,21 @@ REFRESH_REPORT_SCHEMA = T.StructType([
     T.StructField("rows_stored", T.LongType()),
 ])
 
-_STEP_ORDER = ("site", "period", "all")
-
-
-def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identifies the source files (size and modification time) and the Spark application."""
-    jvm = spark._jvm
-    parts = [spark.sparkContext.applicationId, data_dir]
-    for name in sorted(SCHEMAS):
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            summary = fs.getContentSummary(path)
-            parts.append(f"{name}:{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
-def shared_replay(spark: SparkSession, data_dir: str, steps: str) -> tuple[Targets, DataFrame]:
-    """Replay the default run times once per application and unchanged inputs.
-
-    The stored tables and the run report are materialized under the checkpoint
-    folder, keyed by the input files' sizes and modification times, so reports
-    over the same replay reuse it instead of recomputing 25 runs.
-    """
-    root = f"{scratch_root(spark)}/tallyframe/replay-{_input_fingerprint(spark, data_dir)}"
-    targets = Targets(spark, root)
-    wanted = _STEP_ORDER.index(steps)
-    for done in _STEP_ORDER[wanted:]:
-        found = _committed_with_prefix(spark, root, f"report-{done}")
-        if found:
-            return targets, spark.read.schema(REFRESH_REPORT_SCHEMA).parquet(f"{root}/{found}")
-    _, report = replay(spark, data_dir, steps=steps, root=root)
-    marker = f"{root}/report-{steps}.{uuid.uuid4().hex[:8]}"
-    spark.createDataFrame(report, REFRESH_REPORT_SCHEMA).coalesce(1).write.parquet(marker)
-    return targets, spark.read.schema(REFRESH_REPORT_SCHEMA).parquet(marker)
-
-
-def _committed_with_prefix(spark: SparkSession, parent: str, prefix: str) -> str | None:
-    children = committed_children(spark, parent, prefix)
-    return children[0] if children else None
-
-
 def replayed_site_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site metrics log after replaying the default run times: one row per stored version."""
-    targets, _ = shared_replay(spark, data_dir, "site")
+    targets, _ = replay(spark, data_dir, steps="site")
     return targets.site_log.read(site_log_schema(spark, data_dir))
 
 
 def replayed_period_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period metrics log after replaying the default run times."""
-    targets, _ = shared_replay(spark, data_dir, "period")
+    targets, _ = replay(spark, data_dir, steps="period")
     return targets.period_log.read(period_log_schema(spark, data_dir))
 
 
 def replayed_rolling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling metrics table after replaying the default run times."""
-    targets, _ = shared_replay(spark, data_dir, "all")
+    targets, _ = replay(spark, data_dir, steps="all")
     schema = _schema_of(_with_updated_at(
         per.account_rolling_metrics(spark.createDataFrame([], period_log_schema(spark, data_dir))), "2020-01-01"))
     return targets.rolling.read(schema)
@@ -263,7 +241,7 @@ def replayed_rolling_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all three refreshes and report rows written and stored per run and target."""
-    _, report = shared_replay(spark, data_dir, "all")
+    _, report = shared_replay(spark, data_dir, steps="all")
     return report
 
 
@@ -344,54 +322,9 @@ def upsert_rolling_metrics(spark: SparkSession, data_dir: str, run_a: DateLike =
     src = Sources(spark, data_dir)
     table = VersionedTable(spark, fresh_folder(spark, "rolling"))
     target = _rolling_rows(src, run_a)
-    table.write(target)
+    table.write(target, run_a)
     source = _rolling_rows(src, run_b)
     assert_unique_keys(source, ACCOUNT_KEYS)
     schema = _schema_of(source)
-    table.write(upsert(table.read(schema), source, ACCOUNT_KEYS))
+    table.write(upsert(table.read(schema), source, ACCOUNT_KEYS), run_b)
     return table.read(schema)
-
-
-# ---------------------------------------------------------- SQL statements
-# The one-step sink results in plain SQL, with runs A and B written in.
-
-def _site_at(run_month: str, run_ts: str) -> str:
-    return "WITH" + shop_floor_sql.site_metrics_body(run_month, run_ts) + "\nSELECT * FROM site_metrics"
-
-
-def _period_at(run_month: str, run_ts: str) -> str:
-    body = shop_floor_sql.period_body(shop_floor_sql.site_metrics_body(run_month, run_ts))
-    return "WITH" + body + f"\nSELECT * FROM period WHERE month_start <= DATE '{run_month}'"
-
-
-def _rolling_at(run_month: str, run_ts: str) -> str:
-    body = shop_floor_sql.period_body(shop_floor_sql.site_metrics_body(run_month, run_ts))
-    return shop_floor_sql.rolling_sql(11, body, closed_before=run_month)
-
-
-APPEND_NEW_OR_OPEN_SQL = f"""
-WITH a AS ({_site_at("2026-10-01", RUN_A)}),
-     b AS ({_site_at("2026-12-01", RUN_B)})
-SELECT b.*, TIMESTAMP '{RUN_B}' AS updated_at FROM b
-WHERE b.month_start = DATE '2026-12-01'
-   OR NOT EXISTS (SELECT 1 FROM a WHERE a.month_start = b.month_start AND a.site_id = b.site_id)
-"""
-
-APPEND_THROUGH_CURRENT_SQL = f"""
-WITH a AS ({_period_at("2026-10-01", RUN_A)}),
-     b AS ({_period_at("2026-12-01", RUN_B)})
-SELECT b.*, TIMESTAMP '{RUN_B}' AS updated_at FROM b
-WHERE b.month_start = DATE '2026-12-01'
-   OR NOT EXISTS (SELECT 1 FROM a WHERE a.crm_account_id IS NOT DISTINCT FROM b.crm_account_id
-                                    AND a.month_start = b.month_start)
-"""
-
-UPSERT_ROLLING_METRICS_SQL = f"""
-WITH ta AS ({_rolling_at("2026-10-01", RUN_A)}),
-     sb AS ({_rolling_at("2026-12-01", RUN_B)})
-SELECT *, TIMESTAMP '{RUN_B}' AS updated_at FROM sb
-UNION ALL
-SELECT *, TIMESTAMP '{RUN_A}' AS updated_at FROM ta
-WHERE NOT EXISTS (SELECT 1 FROM sb WHERE sb.crm_account_id IS NOT DISTINCT FROM ta.crm_account_id
-                                     AND sb.month_start = ta.month_start)
-"""

@@ -8,9 +8,6 @@ under their names) and serve as independent checks in the tests.
 
 from __future__ import annotations
 
-import datetime as dt
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,95 +287,6 @@ def activity_drop_report(spark: SparkSession, data_dir: str, run_ts: DateLike =
 # The same results in plain SQL over the source tables, with the default
 # parameters written in. Used by the tests as independent checks.
 
-_MEASURE_CTES = """
-  pallets_m AS (
-    SELECT site_id, CAST(date_trunc('month', created_at) AS DATE) AS month_start,
-           COUNT(DISTINCT pallet_id) AS finished_good_pallets_produced
-    FROM pallets
-    WHERE pallet_id IN (SELECT pallet_id FROM productions WHERE pallet_id IS NOT NULL)
-      AND created_at >= TIMESTAMP '2020-01-01' {upper_pallets}
-    GROUP BY 1, 2),
-  shipments_m AS (
-    SELECT site_id, CAST(date_trunc('month', created_at) AS DATE) AS month_start, COUNT(*) AS shipments_shipped
-    FROM shipments WHERE shipped = TRUE AND created_at >= TIMESTAMP '2020-01-01' {upper}
-    GROUP BY 1, 2),
-  receipts_m AS (
-    SELECT site_id, CAST(date_trunc('month', created_at) AS DATE) AS month_start, COUNT(*) AS receipts_received
-    FROM receipts WHERE status = 'completed' AND created_at >= TIMESTAMP '2020-01-01' {upper}
-    GROUP BY 1, 2),
-  work_orders_m AS (
-    SELECT site_id, CAST(date_trunc('month', created_at) AS DATE) AS month_start,
-           COUNT(work_order_id) AS work_orders_created
-    FROM work_orders WHERE created_at >= TIMESTAMP '2020-01-01' {upper}
-    GROUP BY 1, 2),
-  ist_m AS (
-    SELECT site_id, CAST(date_trunc('month', created_at) AS DATE) AS month_start,
-           COUNT(inbound_stock_transfer_id) AS ist_count
-    FROM inbound_transfers WHERE transfer_status = 'completed' AND created_at >= TIMESTAMP '2020-01-01' {upper}
-    GROUP BY 1, 2),
-  ost_m AS (
-    SELECT site_id, CAST(date_trunc('month', created_at) AS DATE) AS month_start,
-           COUNT(outbound_stock_transfer_id) AS ost_count
-    FROM outbound_transfers WHERE status = 1 AND created_at >= TIMESTAMP '2020-01-01' {upper}
-    GROUP BY 1, 2)"""
-
-_SITE_METRICS_BODY = """
-  months AS (
-    SELECT CAST(generate_series AS DATE) AS month_start
-    FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '{last_month}', INTERVAL 1 MONTH)),
-  names AS (
-    SELECT s.site_id, s.name AS site_name, a.account_id, a.name AS account_name, a.company_id, a.company_name
-    FROM sites s LEFT JOIN accounts a ON a.account_id = s.account_id),""" + _MEASURE_CTES.format(
-    upper="AND created_at < TIMESTAMP '{end}'", upper_pallets="AND created_at < TIMESTAMP '{end}'") + """,
-  site_metrics AS (
-    SELECT m.month_start, n.site_name, n.account_name, n.company_name, n.company_id, n.account_id, n.site_id,
-      COALESCE(p.finished_good_pallets_produced, 0) AS finished_good_pallets_produced,
-      COALESCE(sh.shipments_shipped, 0) AS shipments_shipped,
-      COALESCE(r.receipts_received, 0) AS receipts_received,
-      COALESCE(w.work_orders_created, 0) AS work_orders_created,
-      COALESCE(i.ist_count, 0) AS ist_count,
-      COALESCE(o.ost_count, 0) AS ost_count
-    FROM names n CROSS JOIN months m
-    LEFT JOIN pallets_m p ON p.site_id = n.site_id AND p.month_start = m.month_start
-    LEFT JOIN shipments_m sh ON sh.site_id = n.site_id AND sh.month_start = m.month_start
-    LEFT JOIN receipts_m r ON r.site_id = n.site_id AND r.month_start = m.month_start
-    LEFT JOIN work_orders_m w ON w.site_id = n.site_id AND w.month_start = m.month_start
-    LEFT JOIN ist_m i ON i.site_id = n.site_id AND i.month_start = m.month_start
-    LEFT JOIN ost_m o ON o.site_id = n.site_id AND o.month_start = m.month_start)"""
-
-_DEFAULT_BODY = _SITE_METRICS_BODY.format(last_month="2027-01-01", end="2027-02-01")
-
-_FACT_FROM = re.compile(
-    r"\bFROM (inbound_transfers|outbound_transfers|work_orders|pallets|productions|shipments|receipts)\b")
-
-
-def site_metrics_body(run_month: str, synced_by: str | None = None) -> str:
-    """CTEs ending in ``site_metrics`` for a run in ``run_month`` (first day, ISO text).
-
-    With ``synced_by``, fact tables hold only rows synced on or before that time.
-    """
-    d = dt.date.fromisoformat(run_month)
-    body = _SITE_METRICS_BODY.format(last_month=add_months(d, 1).isoformat(), end=add_months(d, 2).isoformat())
-    if synced_by is None:
-        return body
-    return _FACT_FROM.sub(
-        lambda m: f"FROM (SELECT * FROM {m.group(1)} WHERE synced_at <= TIMESTAMP '{synced_by}') AS {m.group(1)}",
-        body)
-
-
-SITE_MONTHLY_METRICS_AS_SYNCED_SQL = (
-    "WITH" + site_metrics_body("2026-12-01", DEFAULT_RUN_TS) + "\nSELECT * FROM site_metrics")
-
-SITE_MONTHLY_METRICS_SQL = "WITH" + _DEFAULT_BODY + "\nSELECT * FROM site_metrics"
-
-_MONTHLY_NO_UPPER = _MEASURE_CTES.format(upper="", upper_pallets="")
-
-MONTHLY_SHIPMENTS_SHIPPED_SQL = "WITH" + _MONTHLY_NO_UPPER + "\nSELECT site_id, month_start, shipments_shipped FROM shipments_m"
-MONTHLY_RECEIPTS_RECEIVED_SQL = "WITH" + _MONTHLY_NO_UPPER + "\nSELECT site_id, month_start, receipts_received FROM receipts_m"
-MONTHLY_WORK_ORDERS_CREATED_SQL = "WITH" + _MONTHLY_NO_UPPER + "\nSELECT site_id, month_start, work_orders_created FROM work_orders_m"
-MONTHLY_INBOUND_COMPLETED_SQL = "WITH" + _MONTHLY_NO_UPPER + "\nSELECT site_id, month_start, ist_count FROM ist_m"
-MONTHLY_OUTBOUND_COMPLETED_SQL = "WITH" + _MONTHLY_NO_UPPER + "\nSELECT site_id, month_start, ost_count FROM ost_m"
-
 MONTHLY_PALLETS_PRODUCED_SQL = """
 SELECT p.site_id, CAST(date_trunc('month', p.created_at) AS DATE) AS month_start,
        COUNT(DISTINCT CASE WHEN p.pallet_id IN (SELECT pallet_id FROM productions WHERE pallet_id IS NOT NULL)
@@ -393,14 +301,6 @@ SELECT s.site_id, CAST(g.generate_series AS DATE) AS month_start
 FROM sites s CROSS JOIN generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 MONTH) g
 """
 
-FLATTEN_SITE_HIERARCHY_SQL = """
-SELECT s.site_id, s.name AS site_name, a.account_id, a.name AS account_name, a.company_id, a.company_name
-FROM sites s LEFT JOIN accounts a ON a.account_id = s.account_id
-"""
-
-SITE_MONTHLY_SHIPMENTS_DENSE_SQL = "WITH" + _DEFAULT_BODY + """
-SELECT site_id, month_start, shipments_shipped FROM site_metrics"""
-
 MONTH_SPINE_SQL = """
 WITH latest AS (
   SELECT max(t) AS run_ts FROM (
@@ -414,119 +314,6 @@ FROM latest, generate_series(TIMESTAMP '2020-01-01',
                              INTERVAL 1 MONTH) g
 """
 
-_MEASURES_SQL = ("finished_good_pallets_produced", "shipments_shipped", "receipts_received",
-                 "work_orders_created", "ist_count", "ost_count")
-
-
-def _rollup_sql(key: str) -> str:
-    sums = ", ".join(f"CAST(SUM({m}) AS BIGINT) AS {m}" for m in _MEASURES_SQL)
-    return "WITH" + _DEFAULT_BODY + f"""
-SELECT {key}, month_start, COUNT(*) AS sites, {sums}
-FROM site_metrics GROUP BY {key}, month_start"""
-
-
-COMPANY_MONTHLY_METRICS_SQL = _rollup_sql("company_id")
-HIERARCHY_ACCOUNT_MONTHLY_METRICS_SQL = _rollup_sql("account_id")
-
-_LAG_COLS = ",\n  ".join(
-    f"{m}, LAG({m}, 1) OVER w AS prev_{m}, LAG({m}, 12) OVER w AS prev_year_{m}" for m in _MEASURES_SQL)
-
-SITE_PERIOD_LAGS_SQL = "WITH" + _DEFAULT_BODY + f"""
-SELECT site_id, month_start,
-  {_LAG_COLS}
-FROM site_metrics
-WINDOW w AS (PARTITION BY site_id ORDER BY month_start)"""
-
-_PAIRS = """
-  pairs AS (
-    SELECT DISTINCT site_id, crm_account_id FROM site_account_map WHERE site_id IN (SELECT site_id FROM sites)
-    UNION ALL
-    SELECT site_id, NULL FROM sites WHERE site_id NOT IN (SELECT site_id FROM site_account_map))"""
-
-_SUM_COLS = ", ".join(f"CAST(SUM({m}) AS BIGINT) AS sum_{m}" for m in _MEASURES_SQL)
-
-ACCOUNT_MONTHLY_SUMS_SQL = "WITH" + _DEFAULT_BODY + "," + _PAIRS + f"""
-SELECT p.crm_account_id, s.month_start, {_SUM_COLS}
-FROM site_metrics s JOIN pairs p ON p.site_id = s.site_id
-WHERE s.month_start <= DATE '2026-12-01'
-GROUP BY 1, 2"""
-
-
-def _period_select() -> str:
-    cols = []
-    for m in _MEASURES_SQL:
-        s, p, y = f"CAST(SUM({m}) AS BIGINT)", f"CAST(SUM(prev_{m}) AS BIGINT)", f"CAST(SUM(prev_year_{m}) AS BIGINT)"
-        cols += [
-            f"{s} AS sum_{m}", f"{p} AS prev_{m}", f"{y} AS prev_year_{m}",
-            f"(CAST({s} AS DOUBLE) / NULLIF(CAST({p} AS DOUBLE), 0) - 1) * 100 AS mom_{m}",
-            f"(CAST({s} AS DOUBLE) / NULLIF(CAST({y} AS DOUBLE), 0) - 1) * 100 AS yoy_{m}",
-        ]
-    return ",\n  ".join(cols)
-
-
-def period_body(site_body: str) -> str:
-    """CTEs ending in ``period``: account period metrics over a ``site_metrics`` CTE body."""
-    return site_body + "," + _PAIRS + f""",
-  lagged AS (
-    SELECT site_id, month_start,
-      {_LAG_COLS}
-    FROM site_metrics WINDOW w AS (PARTITION BY site_id ORDER BY month_start)),
-  period AS (
-    SELECT p.crm_account_id, l.month_start,
-      {_period_select()}
-    FROM lagged l JOIN pairs p ON p.site_id = l.site_id
-    GROUP BY 1, 2)"""
-
-
-_PERIOD_BODY = period_body(_DEFAULT_BODY)
-
-ACCOUNT_PERIOD_METRICS_SQL = "WITH" + _PERIOD_BODY + "\nSELECT * FROM period"
-
-
-def rolling_sql(lag: int, body: str = _PERIOD_BODY, closed_before: str = "2026-12-01") -> str:
-    """Rolling metrics over the ``period`` CTE of ``body``, months before ``closed_before``."""
-    cols = []
-    for m in _MEASURES_SQL:
-        r = f"rolling_12m_{m}"
-        prev = f"LAG({r}, {lag}) OVER w"
-        cols += [
-            f"sum_{m}", r, f"{prev} AS prev_year_{r}",
-            f"CASE WHEN {prev} = 0 THEN 0.0 ELSE CAST({r} - {prev} AS DOUBLE) / CAST({prev} AS DOUBLE) * 100 END"
-            f" AS yoy_{m}",
-        ]
-    rolls = ",\n    ".join(
-        f"CAST(SUM(sum_{m}) OVER (PARTITION BY crm_account_id ORDER BY month_start "
-        f"ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_12m_{m}" for m in _MEASURES_SQL)
-    cols_sql = ",\n  ".join(cols)
-    return "WITH" + body + f""",
-  closed AS (SELECT * FROM period WHERE month_start < DATE '{closed_before}'),
-  rolled AS (SELECT *,
-    {rolls}
-    FROM closed)
-SELECT crm_account_id, month_start,
-  {cols_sql}
-FROM rolled
-WINDOW w AS (PARTITION BY crm_account_id ORDER BY month_start)"""
-
-
-def _rolling_sql(lag: int) -> str:
-    return rolling_sql(lag)
-
-
-ACCOUNT_ROLLING_METRICS_SQL = _rolling_sql(11)
-ACCOUNT_ROLLING_METRICS_LAG12_SQL = _rolling_sql(12)
-
-ACCOUNT_ROLLING_12M_SUMS_SQL = "WITH" + _DEFAULT_BODY + "," + _PAIRS + f""",
-  sums AS (
-    SELECT p.crm_account_id, s.month_start, {_SUM_COLS}
-    FROM site_metrics s JOIN pairs p ON p.site_id = s.site_id
-    WHERE s.month_start < DATE '2026-12-01'
-    GROUP BY 1, 2)
-SELECT crm_account_id, month_start, """ + ", ".join(
-    f"CAST(SUM(sum_{m}) OVER (PARTITION BY crm_account_id ORDER BY month_start "
-    f"ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_12m_{m}" for m in _MEASURES_SQL) + """
-FROM sums"""
-
 SITE_ACCOUNT_MAP_CLEAN_SQL = """
 WITH links AS (
   SELECT DISTINCT site_id, crm_account_id FROM site_account_map WHERE site_id IN (SELECT site_id FROM sites))

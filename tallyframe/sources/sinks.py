@@ -56,17 +56,15 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's ``spark.checkpoint.dir``.
 
     When it is unset and Spark runs in local mode (one machine, so local disk
-    is shared by every task), a fresh temporary folder is set; on a cluster an
-    unset checkpoint folder is an error.
+    is shared by every task), a new temporary folder is used; on a cluster an
+    unset checkpoint folder is an error. No session setting is changed.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tallyframe-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return tempfile.mkdtemp(prefix="tallyframe-")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -115,9 +113,11 @@ class VersionedLog:
         stamp = f"run-{run_stamp(run_ts)}"
         return any(r.split(".")[0] == stamp for r in self.runs())
 
-    def read(self, schema: T.StructType, before: DateLike | None = None) -> DataFrame:
-        """All committed rows; with ``before``, only runs earlier than that time."""
+    def read(self, schema: T.StructType, before: DateLike | None = None, through: DateLike | None = None) -> DataFrame:
+        """All committed rows; ``before`` leaves out runs from that time on, ``through`` runs after it."""
         runs = self.runs()
+        if through is not None:
+            runs = [r for r in runs if r.split(".")[0] <= f"run-{run_stamp(through)}"]
         if before is not None:
             runs = [r for r in runs if r.split(".")[0] < f"run-{run_stamp(before)}"]
         if not runs:
@@ -150,33 +150,40 @@ class VersionedLog:
 
 
 class VersionedTable:
-    """A table whose every write is a new committed version; readers take the newest."""
+    """A table whose every write is a new committed version of one run; readers take the newest."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._rows: dict[str, int] = {}
 
-    def versions(self) -> list[str]:
-        return sorted(committed_children(self.spark, self.root, "v-"), key=lambda n: int(n[2:].split(".")[0]))
+    def version(self, through: DateLike | None = None) -> str | None:
+        """The newest committed version, or the newest of runs up to ``through``."""
+        found: dict[str, str] = {}
+        for name in committed_children(self.spark, self.root, "run-"):
+            found.setdefault(name.split(".")[0], name)
+        stamps = [s for s in found if through is None or s <= f"run-{run_stamp(through)}"]
+        return found[max(stamps)] if stamps else None
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        versions = self.versions()
-        if not versions:
+    def has_run(self, run_ts: DateLike) -> bool:
+        newest = self.version(run_ts)
+        return newest is not None and newest.split(".")[0] == f"run-{run_stamp(run_ts)}"
+
+    def read(self, schema: T.StructType, through: DateLike | None = None) -> DataFrame:
+        version = self.version(through)
+        if version is None:
             return _empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{versions[-1]}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{version}")
 
-    def write(self, df: DataFrame) -> str:
-        versions = self.versions()
-        nxt = int(versions[-1][2:].split(".")[0]) + 1 if versions else 1
-        folder = f"{self.root}/v-{nxt:08d}.{uuid.uuid4().hex[:8]}"
+    def write(self, df: DataFrame, run_ts: DateLike) -> str:
+        folder = f"{self.root}/run-{run_stamp(run_ts)}.{uuid.uuid4().hex[:8]}"
         self._rows[folder] = write_counted(df, folder)
         return folder
 
-    def count(self) -> int:
-        """Rows of the newest committed version."""
-        versions = self.versions()
-        return _folder_rows(self.spark, f"{self.root}/{versions[-1]}", self._rows) if versions else 0
+    def count(self, through: DateLike | None = None) -> int:
+        """Rows of the newest committed version, or of the newest up to ``through``."""
+        version = self.version(through)
+        return _folder_rows(self.spark, f"{self.root}/{version}", self._rows) if version else 0
 
 
 def current_and_unseen(df: DataFrame, existing: DataFrame, keys: list[str], period: str,

@@ -6,11 +6,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from tallyframe.plans import pipeline, refresh, shop_floor
 from tallyframe.sources.sinks import VersionedTable, assert_unique_keys, upsert
+from tallyframe.sources.tables import SCHEMAS, Sources
 from tallyframe.streaming import field_values, site_counts
 
 T = dt.datetime
@@ -92,8 +94,8 @@ def test_upsert_replaces_inserts_and_keeps(spark, tmp_path):
     with pytest.raises(ValueError):
         assert_unique_keys(spark.createDataFrame([("1", 1), ("1", 2)], schema), ["k"])
     table = VersionedTable(spark, str(tmp_path / "t"))
-    table.write(target)
-    table.write(merged)
+    table.write(target, T(2024, 1, 1))
+    table.write(merged, T(2024, 2, 1))
     assert table.read(target.schema).count() == 4
 
 
@@ -119,3 +121,48 @@ def test_streamed_site_counts_equal_batch(spark):
     nonzero = " OR ".join(f"{m} != 0" for m in site_counts.MEASURES)
     expected = metrics.where(nonzero).select("site_id", "month_start", *site_counts.MEASURES)
     assert_same_rows(site_counts.stream_site_monthly_counts(spark, folder), [tuple(r) for r in expected.collect()])
+
+
+def _report(targets, spark, folder, runs):
+    return refresh.replay(spark, folder, runs, steps="all", root=targets)[1]
+
+
+def test_stopped_replay_ends_like_a_clean_one(spark, tmp_tables, tmp_path):
+    folder = _one_site(tmp_tables)
+    runs = [T(2024, 2, 10), T(2024, 2, 26), T(2024, 3, 5), T(2024, 3, 5)]
+    clean = _report(str(tmp_path / "clean"), spark, folder, runs)
+    stopped = refresh.Targets(spark, str(tmp_path / "stopped"))
+    for run in runs[:2]:  # the site refreshes ran, then everything stopped
+        refresh.refresh_site_metrics(spark, folder, stopped, run)
+    refresh.refresh_period_metrics(spark, folder, stopped, runs[0])
+    period = stopped.period_log.read(refresh.period_log_schema(spark, folder))
+    february = period.where(F.col("month_start") == F.lit(dt.date(2024, 2, 1))).collect()
+    assert [r["sum_shipments_shipped"] for r in february] == [1]
+    assert _report(stopped.root, spark, folder, runs) == clean
+    assert _report(stopped.root, spark, folder, runs) == clean
+    assert refresh.refresh_all(spark, folder, stopped, runs[2]) == [tuple(r[1:]) for r in clean[6:9]]
+    with pytest.raises(ValueError):
+        refresh.refresh_rolling_metrics(spark, folder, stopped, T(2024, 3, 1))
+
+
+def test_site_refresh_counts_new_sites_from_the_start_and_skipped_months(spark, tmp_tables):
+    first = _one_site(tmp_tables)
+    targets = refresh.Targets(spark, os.path.join(first, "..", "grown"))
+    refresh.refresh_site_metrics(spark, first, targets, T(2024, 1, 10))
+    both = Sources(spark, first).sites.collect() + [Row(site_id=3, name="Three", account_id=None, created_at=T(2024, 1, 1))]
+    moved = os.path.join(first, "..", "more")
+    for name in SCHEMAS:
+        table = getattr(Sources(spark, first), name)
+        if name == "sites":
+            table = spark.createDataFrame(both, SCHEMAS["sites"])
+        if name == "shipments":
+            table = table.union(spark.createDataFrame(
+                [(9, 3, T(2023, 5, 5), True, T(2024, 1, 1))], "a long, b long, c timestamp_ntz, d boolean, e timestamp_ntz")
+                .select(*["abcde"["shipment_id site_id created_at shipped synced_at".split().index(c)] for c in table.columns]))
+        table.write.parquet(os.path.join(moved, f"{name}.parquet"))
+    written = refresh.refresh_site_metrics(spark, moved, targets, T(2024, 4, 10))
+    months = MONTHS_BEFORE_2024 + 5
+    assert written == 3 + months  # March to May of the known site, every month of the new one
+    log = targets.site_log.read(refresh.site_log_schema(spark, moved))
+    new = {r["month_start"]: r["shipments_shipped"] for r in log.where("site_id = 3").collect()}
+    assert len(new) == months and new[dt.date(2023, 5, 1)] == 1
