@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import SnapshotDates
 from tallyframe.functions.expressions import DateLike, date_lit, parse_date_text, parse_money_text, to_date, ts_lit
+from tallyframe.operators.relational import stage_result
 
 KEYS = ["opportunity_id", "field"]
 LOG_COLUMNS = ["id", "opportunity_id", "field", "createddate", "old_value", "new_value"]
@@ -170,24 +171,18 @@ def last_change_per_day(history: DataFrame) -> DataFrame:
 def tied_change_keys(history: DataFrame, exempt: tuple[str, ...] = ("Owner",)) -> DataFrame:
     """(opportunity_id, field, createddate) shared by two or more rows at the day's latest time.
 
-    Two pre-aggregated passes: rows per timestamp, and the latest timestamp per
-    day; both combine map-side before their shuffle.
+    Rows are counted per timestamp before the day's latest is sought, so the
+    window holds one row per distinct timestamp of a day.
     """
     logged = history.where(~F.col("field").isin(list(exempt))) if exempt else history
-    shared = (
-        logged.groupBy(*KEYS, "createddate").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).drop("_n")
-    )
-    day_last = logged.groupBy(*KEYS, _day().alias("_day")).agg(F.max("createddate").alias("createddate"))
-    return shared.join(day_last.drop("_day"), [*KEYS, "createddate"], "left_semi")
+    stamps = logged.groupBy(*KEYS, "createddate").agg(F.count(F.lit(1)).alias("_n"))
+    return stamps.withColumn("_last", _day_last()).where(
+        (F.col("_n") > 1) & (F.col("createddate") == F.col("_last"))).drop("_n", "_last")
 
 
-def flag_tied_changes(history: DataFrame, exempt: tuple[str, ...] = ("Owner",)) -> DataFrame:
-    """The log with a boolean ``_tied`` column; tied and untied rows both derive from it,
-    so the tie search is planned once and its exchanges are reused."""
-    keys = tied_change_keys(history, exempt).withColumn("_tied", F.lit(True))
-    return history.join(keys, [*KEYS, "createddate"], "left").withColumn(
-        "_tied", F.coalesce(F.col("_tied"), F.lit(False)))
+def _day_last() -> Column:
+    """The latest change time of a deal and field on the row's day."""
+    return F.max("createddate").over(Window.partitionBy(*KEYS, _day()))
 
 
 def find_tied_changes(history: DataFrame, exempt: tuple[str, ...] = ("Owner",)) -> DataFrame:
@@ -240,22 +235,34 @@ def tagged_change_log(history: DataFrame, opportunity: DataFrame) -> DataFrame:
     """The cleaned log with ``kind``: 0 for seeds, 1 for daily changes, 2 for tie winners.
 
     A row produced by several parts is kept once, with its smallest kind, so
-    a seed sorts before a change stamped at the same instant.
+    a seed sorts before a change stamped at the same instant. Seeds and daily
+    changes come from one aggregate per timestamp; only bulk edits are read row by row.
     """
-    cols = CLEAN_COLUMNS
-    flagged = flag_tied_changes(history.select(*LOG_COLUMNS))
-    untied = flagged.where(~F.col("_tied")).select(*LOG_COLUMNS)
-    first = first_change(untied).join(
-        opportunity.select("opportunity_id", "created_date"), "opportunity_id", "inner")
-    seeds = first.select(
-        "opportunity_id", "field", _midnight(F.col("created_date")).alias("createddate"),
-        F.col("old_value").alias("new_value"), F.lit(None).cast("string").alias("old_value"), F.lit(0).alias("kind"))
-    daily = last_change_per_day(untied).select(
-        "opportunity_id", "field", _midnight(F.col("change_date")).alias("createddate"), "new_value", "old_value",
-        F.lit(1).alias("kind"))
-    tied = flagged.where(F.col("_tied")).select(*LOG_COLUMNS)
-    winners = resolve_tied_changes(tied).select(*cols, F.lit(2).alias("kind"))
-    return seeds.unionByName(daily).unionByName(winners).groupBy(*cols).agg(F.min("kind").alias("kind"))
+    logged = history.select(*LOG_COLUMNS)
+    change = F.struct("new_value", "old_value")
+    stamps = logged.groupBy(*KEYS, "createddate").agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(change, F.struct("id")).alias("_first"),
+        F.max_by(change, F.struct("id")).alias("_last"))
+    tied = ((F.col("_n") > 1) & (F.col("field") != "Owner") & F.col("opportunity_id").isNotNull()
+            & (F.col("createddate") == _day_last()))
+    untied = stamps.withColumn("_tied", F.coalesce(tied, F.lit(False))).where(~F.col("_tied"))
+    days = untied.groupBy(*KEYS, _day().alias("_day")).agg(
+        F.min_by("_first", F.struct("createddate")).alias("_first"),
+        F.max_by("_last", F.struct("createddate")).alias("_last"))
+    place = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.col("_day").asc_nulls_first()))
+    deals = opportunity.select("opportunity_id", "created_date", F.lit(True).alias("_known"))
+    days = days.withColumn("_place", place).join(deals, "opportunity_id", "left")
+
+    def entry(day: str, new_value: Column, old_value: Column, kind: int) -> Column:
+        return F.struct(_midnight(F.col(day)).alias("createddate"), new_value.alias("new_value"),
+                        old_value.alias("old_value"), F.lit(kind).alias("kind"))
+
+    daily = entry("_day", F.col("_last.new_value"), F.col("_last.old_value"), 1)
+    seed = entry("created_date", F.col("_first.old_value"), F.lit(None).cast("string"), 0)
+    entries = F.when((F.col("_place") == 1) & F.col("_known"), F.array(seed, daily)).otherwise(F.array(daily))
+    changes = days.select(*KEYS, F.explode(entries).alias("_entry")).select(*KEYS, "_entry.*")
+    winners = resolve_tied_changes(find_tied_changes(logged)).withColumn("kind", F.lit(2))
+    return changes.unionByName(winners).groupBy(*CLEAN_COLUMNS).agg(F.min("kind").alias("kind"))
 
 
 def clean_change_log(history: DataFrame, opportunity: DataFrame) -> DataFrame:
@@ -452,32 +459,37 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
     before the next change (``"half_open"``; the last span is unbounded).
     Values are typed before MAX, so amounts compare as numbers and dates as
     dates. A date with no active deal yields one row that is NULL but the date.
+
+    The cleaned log is stored once, since spans and flags read it several times.
+    It holds a row for every deal and field with history.
     """
     open_end = open_end_of(dates.as_of)
-    clean = tagged_change_log(history, opportunity)
-    spans = _value_spans(clean, opportunity, open_end, interval_key)
-    flags = missing_history_flags(history, opportunity)
+    clean = stage_result(tagged_change_log(history, opportunity), "clean-log")
+    spans = _value_spans(clean, opportunity, open_end, interval_key).where("opportunity_id IS NOT NULL")
+    if bounds == "half_open":
+        spans = spans.withColumn("valid_to", F.when(~F.col("still_open"), F.col("valid_to")))
+    flags = missing_history_flags(clean, opportunity)
     opp = opportunity.select("opportunity_id", *[F.col(f.current).alias(f"_cur_{f.name}") for f in TRACKED_FIELDS])
     # Flags and current values are one row per deal; combine them first so the
     # (much larger) span rows are joined once.
     rich = spans.join(flags.join(opp, "opportunity_id"), "opportunity_id")
-    cols = [F.col("opportunity_id"), F.col("valid_from"), F.col("valid_to"), F.col("still_open")]
+    cols = [F.col("opportunity_id"), F.col("valid_from"), F.col("valid_to")]
     for f in TRACKED_FIELDS:
         cols.append(
             F.when(F.col(f"no_{f.name}"), F.col(f"_cur_{f.name}"))
             .when(F.col("field") == f.log_field, f.typed(F.col("value")))
             .alias(f.name))
-    narrow = rich.select(*cols)
-    if bounds == "half_open":
-        narrow = narrow.withColumn("valid_to", F.when(~F.col("still_open"), F.col("valid_to")))
-    dated = _explode_to_calendar(narrow, dates, "valid_from", "valid_to", hi_inclusive=bounds != "half_open")
+    closed = bounds != "half_open"
+    dated = _explode_to_calendar(rich.select(*cols), dates, "valid_from", "valid_to", hi_inclusive=closed)
     picked = dated.groupBy(F.col("snapshot_date").alias("scaffold_date"), "opportunity_id").agg(
         F.max("owner").alias("owner"), F.max("close_date").alias("close_date"), F.max("amount").alias("amount"),
         F.max("forecast_acv").alias("forecast_acv"),
         F.max("forecast_total_acv_backup").alias("forecast_total_acv_backup"),
         F.max("stage").alias("main_stage"))
     with_attrs = picked.join(opportunity_attributes(opportunity), "opportunity_id")
-    active = picked.select("scaffold_date").distinct()  # at most one row per calendar date, combined map-side
+    covered = _explode_to_calendar(spans.select("valid_from", "valid_to").distinct(), dates, "valid_from", "valid_to",
+                                   hi_inclusive=closed)
+    active = covered.select(F.col("snapshot_date").alias("scaffold_date")).distinct()
     empty_dates = dates.frame(history.sparkSession).select(F.col("snapshot_date").alias("scaffold_date")).join(
         active, "scaffold_date", "left_anti")
     return with_attrs.select(*SNAPSHOT_COLUMNS).unionByName(empty_dates, allowMissingColumns=True)

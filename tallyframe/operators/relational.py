@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.sources.sinks import fresh_folder
+
 
 def exclude_keys(df: DataFrame, other: DataFrame, key: str, null_aware: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``key`` does not occur in ``other[key]``.
@@ -39,7 +41,8 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def stage_result(df: DataFrame, name: str) -> DataFrame:
-    """Name a result for later SQL statements, replacing an earlier one of that name."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def stage_result(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored in the shared scratch folder and read back, for results that several later steps read."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

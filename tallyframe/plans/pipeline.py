@@ -15,6 +15,7 @@ from tallyframe.functions.calendars import day_sequence, snapshot_days
 from tallyframe.functions.calendars import SnapshotDates
 from tallyframe.functions.expressions import DateLike, date_lit
 from tallyframe.operators import history as hist
+from tallyframe.operators.relational import stage_result
 from tallyframe.sources.tables import Sources
 
 SNAPSHOT_START = "2023-01-01"
@@ -192,7 +193,7 @@ def validity_intervals(spark: SparkSession, data_dir: str, as_of: DateLike = DEF
                        interval_key: str = "opportunity_name") -> DataFrame:
     """Span each logged value holds: from its change until the next change or ``as_of + 1``."""
     src = Sources(spark, data_dir)
-    clean = hist.tagged_change_log(src.field_history, src.opportunity)
+    clean = stage_result(hist.tagged_change_log(src.field_history, src.opportunity), "clean-log")
     return hist.validity_intervals(clean, src.opportunity, hist.open_end_of(as_of), interval_key)
 
 

@@ -27,6 +27,17 @@ def test_as_of_and_snapshot_range_joins_are_equi_joins(spark):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_change_log_is_scanned_a_fixed_few_times(spark):
+    """Once for seeds and daily changes, twice for bulk edits; spans and snapshots read the stored cleaned log."""
+    folder = data_dir("sf0.001")
+
+    def scans(df) -> int:
+        return sum("field_history" in line for line in _plan(df).splitlines() if line.startswith("Location"))
+
+    assert scans(pipeline.clean_change_log(spark, folder)) <= 3
+    assert scans(pipeline.validity_intervals(spark, folder)) == scans(pipeline.deal_snapshots(spark, folder)) == 0
+
+
 def test_period_metrics_have_no_nested_loops(spark):
     for fn in (shop_floor.account_period_metrics, shop_floor.account_rolling_metrics, shop_floor.site_month_grid):
         assert "NestedLoop" not in _plan(fn(spark, data_dir("sf0.01"))), fn.__name__

@@ -34,6 +34,5 @@ def test_union_distinct_and_staging(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k bigint, v string")
     b = spark.createDataFrame([("x", 2), (None, 3)], "v string, k bigint")
     assert as_bag(union_distinct(a, b).select("k", "v").collect()) == as_bag([(1, None), (2, "x"), (3, None)])
-    stage_result(a, "staged_rows")
-    stage_result(b, "staged_rows")
-    assert spark.sql("SELECT COUNT(*) FROM staged_rows").collect()[0][0] == 2
+    staged = stage_result(a, "rows")
+    assert as_bag(staged.collect()) == as_bag(a.collect()) and staged.inputFiles()
