@@ -7,7 +7,7 @@ plain SQL over the source tables and serve as independent checks in the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import date_spine as make_date_spine
@@ -69,6 +69,74 @@ def owner_stage_totals_asof(spark: SparkSession, data_dir: str, start: DateLike
         F.count(F.lit(1)).alias("opportunities"), F.sum("amount").alias("total_amount"))
 
 
+def _deal_outcomes(spark: SparkSession, data_dir: str, dates: SnapshotDates) -> DataFrame:
+    """Each deal on each snapshot date: currency, close date, amount (0 if unknown), and whether it is open, won or lost."""
+    src = Sources(spark, data_dir)
+    outcome = (F.when(F.col("stage") == "Closed Won", "won").when(F.col("stage") == "Closed Lost", "lost")
+               .otherwise("open"))
+    return (hist.field_states_asof(src.field_history, src.opportunity, dates)
+            .join(src.opportunity.select("opportunity_id", "opportunity_currency"), "opportunity_id")
+            .select("snapshot_date", "opportunity_id", "opportunity_currency", "close_date",
+                    F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount"), outcome.alias("outcome")))
+
+
+def _with_previous(deals: DataFrame, *cols: str) -> DataFrame:
+    """The deal's values on the snapshot date before, as ``<name>_before``; NULL if it did not exist yet."""
+    by_date = Window.partitionBy("opportunity_id").orderBy("snapshot_date")
+    return deals.select("*", *[F.lag(c).over(by_date).alias(f"{c}_before") for c in cols])
+
+
+def _amount_where(condition: Column, amount: Column | str, name: str) -> Column:
+    value = F.col(amount) if isinstance(amount, str) else amount
+    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("decimal(28,2)").alias(name)
+
+
+def pipeline_movement(spark: SparkSession, data_dir: str, start: DateLike = SNAPSHOT_START,
+                      as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """What changed the open pipeline's amount since the snapshot date before, per currency.
+
+    Opening, created, reopened and revalued amounts less won and lost ones
+    give the closing amount. Won and lost deals leave at their earlier amount.
+    """
+    dates = SnapshotDates(start, as_of)
+    deals = _with_previous(_deal_outcomes(spark, data_dir, dates), "amount", "outcome")
+    first = dates.frame(spark).agg(F.min("snapshot_date").alias("first_date"))
+    now, before = F.col("outcome"), F.col("outcome_before")
+    return (deals.join(F.broadcast(first), F.col("snapshot_date") > F.col("first_date"))
+            .groupBy("snapshot_date", "opportunity_currency").agg(
+                _amount_where(before == "open", "amount_before", "opening_amount"),
+                _amount_where(before.isNull() & (now == "open"), "amount", "created_amount"),
+                _amount_where((before != "open") & (now == "open"), "amount", "reopened_amount"),
+                _amount_where((before == "open") & (now == "won"), "amount_before", "won_amount"),
+                _amount_where((before == "open") & (now == "lost"), "amount_before", "lost_amount"),
+                _amount_where((before == "open") & (now == "open"), F.col("amount") - F.col("amount_before"),
+                              "revalued_amount"),
+                _amount_where(now == "open", "amount", "closing_amount")))
+
+
+def close_month_outcomes(spark: SparkSession, data_dir: str, start: DateLike = SNAPSHOT_START,
+                         as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """What became, by the end of each month, of the deals due to close in it, and wins that were not due, per currency.
+
+    A deal is due if it is open on the first of the month with a close date in that month.
+    """
+    dates = SnapshotDates(start, as_of)
+    firsts = _deal_outcomes(spark, data_dir, dates).where(F.dayofmonth("snapshot_date") == 1)
+    month = F.add_months("snapshot_date", -1)
+    now, before = F.col("outcome"), F.col("outcome_before")
+    due = F.coalesce((before == "open") & (F.trunc("close_date_before", "MM") == F.col("month_start")), F.lit(False))
+    deals = (_with_previous(firsts, "amount", "outcome", "close_date").withColumn("month_start", month)
+             .where(F.col("month_start") >= F.lit(dates.first)).withColumn("due", due)
+             .withColumn("surprise", ~F.col("due") & (now == "won") & ~before.eqNullSafe("won"))
+             .where("due or surprise"))
+    due, surprise = F.col("due"), F.col("surprise")
+    return deals.groupBy("month_start", "opportunity_currency").agg(
+        F.count_if(due).alias("due_deals"), _amount_where(due, "amount_before", "due_amount"),
+        F.count_if(due & (now == "won")).alias("won_deals"), _amount_where(due & (now == "won"), "amount", "won_amount"),
+        F.count_if(due & (now == "lost")).alias("lost_deals"), F.count_if(due & (now == "open")).alias("open_deals"),
+        F.count_if(surprise).alias("unforecast_won_deals"), _amount_where(surprise, "amount", "unforecast_won_amount"))
+
+
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged stage changes per month of the change, from one stage to another.
 
@@ -411,3 +479,43 @@ STAGE_TOTALS_ASOF_SQL = f"""
 SELECT snapshot_date, stage, COUNT(*) AS opportunities, SUM(amount) AS total_amount
 FROM ({OPPORTUNITY_FIELD_ASOF_SQL}) GROUP BY 1, 2
 """
+
+_OUTCOMES_SQL = f"""
+deals AS MATERIALIZED (
+  SELECT a.snapshot_date AS d, a.opportunity_id AS id, o.opportunity_currency AS currency, a.close_date,
+         coalesce(a.amount, 0) AS amount,
+         CASE a.stage WHEN 'Closed Won' THEN 'won' WHEN 'Closed Lost' THEN 'lost' ELSE 'open' END AS outcome
+  FROM ({OPPORTUNITY_FIELD_ASOF_SQL}) a JOIN opportunity o USING (opportunity_id))"""
+
+PIPELINE_MOVEMENT_SQL = f"""
+WITH {_OUTCOMES_SQL},
+steps AS (SELECT d, lag(d) OVER (ORDER BY d) AS previous FROM (SELECT DISTINCT d FROM deals))
+SELECT n.d AS snapshot_date, n.currency AS opportunity_currency,
+  coalesce(sum(b.amount) FILTER (b.outcome = 'open'), 0) AS opening_amount,
+  coalesce(sum(n.amount) FILTER (n.outcome = 'open' AND b.id IS NULL), 0) AS created_amount,
+  coalesce(sum(n.amount) FILTER (n.outcome = 'open' AND b.outcome IN ('won', 'lost')), 0) AS reopened_amount,
+  coalesce(sum(b.amount) FILTER (b.outcome = 'open' AND n.outcome = 'won'), 0) AS won_amount,
+  coalesce(sum(b.amount) FILTER (b.outcome = 'open' AND n.outcome = 'lost'), 0) AS lost_amount,
+  coalesce(sum(n.amount - b.amount) FILTER (b.outcome = 'open' AND n.outcome = 'open'), 0) AS revalued_amount,
+  coalesce(sum(n.amount) FILTER (n.outcome = 'open'), 0) AS closing_amount
+FROM steps s JOIN deals n ON n.d = s.d LEFT JOIN deals b ON b.d = s.previous AND b.id = n.id
+WHERE s.previous IS NOT NULL GROUP BY 1, 2
+"""
+
+CLOSE_MONTH_OUTCOMES_SQL = f"""
+WITH {_OUTCOMES_SQL},
+months AS (
+  SELECT n.d - INTERVAL 1 MONTH AS m, n.currency, n.amount, n.outcome, b.amount AS amount_then,
+         coalesce(b.outcome = 'open' AND b.close_date >= n.d - INTERVAL 1 MONTH AND b.close_date < n.d, false) AS due,
+         n.outcome = 'won' AND b.outcome IS DISTINCT FROM 'won' AS newly_won
+  FROM deals n LEFT JOIN deals b ON b.id = n.id AND b.d = n.d - INTERVAL 1 MONTH
+  WHERE day(n.d) = 1 AND n.d > DATE '2023-01-01')
+SELECT CAST(m AS DATE) AS month_start, currency AS opportunity_currency,
+  count(*) FILTER (due) AS due_deals, coalesce(sum(amount_then) FILTER (due), 0) AS due_amount,
+  count(*) FILTER (due AND outcome = 'won') AS won_deals,
+  coalesce(sum(amount) FILTER (due AND outcome = 'won'), 0) AS won_amount,
+  count(*) FILTER (due AND outcome = 'lost') AS lost_deals, count(*) FILTER (due AND outcome = 'open') AS open_deals,
+  count(*) FILTER (newly_won AND NOT due) AS unforecast_won_deals,
+  coalesce(sum(amount) FILTER (newly_won AND NOT due), 0) AS unforecast_won_amount
+FROM months WHERE due OR newly_won GROUP BY 1, 2
+"""

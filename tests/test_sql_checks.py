@@ -32,7 +32,7 @@ def test_report_matches_sql(spark, fn, sql):
     assert_same_rows(fn(spark, folder), duck_rows(folder, sql))
 
 
-ODD = ["opportunity_field_asof",
+ODD = ["opportunity_field_asof", "pipeline_movement", "close_month_outcomes",
        "clean_change_log", "resolve_tied_changes", "current_field_values", "duplicate_history_rows",
        "typed_history_values", "activity_drop_report", "site_hierarchy_gaps", "monthly_pallets_produced"]
 
