@@ -192,6 +192,35 @@ def account_rolling_12m_sums(spark: SparkSession, data_dir: str, run_ts: DateLik
     return per.account_rolling_12m_sums(sums)
 
 
+def account_health_export(spark: SparkSession, data_dir: str, run_ts: DateLike = DEFAULT_RUN_TS) -> DataFrame:
+    """One row per CRM account with sites or deals: its sites' latest rolling totals and growth beside its open deals.
+
+    Totals are those of the last closed month. Accounts without sites have
+    none; accounts without open deals count 0.
+    """
+    src = Sources(spark, data_dir)
+    links = _pairs(src).where(F.col("crm_account_id").isNotNull())
+    sites = links.groupBy("crm_account_id").agg(F.count_distinct("site_id").alias("sites"))
+
+    last_closed = F.col("month_start") == date_lit(add_months(month_of(run_ts), -1))
+    figures = [f"{kind}_{m}" for m in act.MEASURES for kind in ("rolling_12m", "yoy")]
+    active = F.greatest(*[F.coalesce(f"sum_{m}", F.lit(0)) for m in act.MEASURES]) > 0
+    activity = account_rolling_metrics(spark, data_dir, run_ts).groupBy("crm_account_id").agg(
+        *[F.max(F.when(last_closed, F.col(c))).alias(c) for c in figures],
+        F.max(F.when(active, F.col("month_start"))).alias("last_active_month"))
+
+    is_open = ~F.coalesce("stage", F.lit("")).isin("Closed Won", "Closed Lost")
+    upcoming = F.col("close_date") >= ts_lit(run_ts).cast("date")
+    deals = (src.opportunity.where(F.col("account_id").isNotNull()).groupBy(F.col("account_id").alias("crm_account_id"))
+             .agg(F.count_if(is_open).alias("open_deals"),
+                  F.min(F.when(is_open & upcoming, F.col("close_date"))).alias("next_close_date")))
+    declining = sum((F.when(F.col(f"yoy_{m}") < 0, 1).otherwise(0) for m in act.MEASURES), F.lit(0))
+    return (sites.join(activity, "crm_account_id", "left").join(deals, "crm_account_id", "full")
+            .select("crm_account_id", F.coalesce("sites", F.lit(0)).alias("sites"), *figures,
+                    declining.alias("declining_measures"), "last_active_month",
+                    F.coalesce("open_deals", F.lit(0)).alias("open_deals"), "next_close_date"))
+
+
 # ---------------------------------------------------------- data checks
 
 def site_account_map_clean(spark: SparkSession, data_dir: str) -> DataFrame:
