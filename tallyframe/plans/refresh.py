@@ -225,6 +225,45 @@ def replayed_site_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.site_log.read(site_log_schema(spark, data_dir))
 
 
+def stored_months(run_times: list[DateLike]) -> list[tuple[dt.date, dt.datetime]]:
+    """The (month, run time) pairs that refreshes at these times store: each run its own month and months still missing."""
+    pairs, missing = [], month_of(act.METRICS_START)
+    for run in sorted({to_datetime(r) for r in run_times}):
+        months = {month_of(run)} if month_of(run) >= month_of(act.METRICS_START) else set()
+        while missing <= add_months(month_of(run), 1):
+            months.add(missing)
+            missing = add_months(missing, 1)
+        pairs += [(m, run) for m in sorted(months)]
+    return pairs
+
+
+def site_log_in_one_pass(spark: SparkSession, data_dir: str, run_times: list[DateLike] | None = None) -> DataFrame:
+    """The site metrics log that refreshes at ``run_times`` leave, worked out without running them.
+
+    Every fact meets the few runs that store its month and had seen it, so each
+    table is read once however many runs there are. Use it to audit a log.
+    """
+    src = Sources(spark, data_dir)
+    pairs = stored_months(run_times or default_run_times())
+    runs = F.broadcast(spark.createDataFrame(pairs, "month_start date, updated_at timestamp_ntz"))
+    produced = (src.productions.where("pallet_id is not null").groupBy("pallet_id")
+                .agg(F.min("synced_at").alias("produced_seen")))
+    month = F.trunc(F.col("created_at").cast("date"), "MM").alias("month_start")
+    facts = src.pallets.join(produced, "pallet_id").select(
+        "site_id", month, F.greatest("synced_at", "produced_seen").alias("seen"), F.lit(1).alias(act.MEASURES[0]))
+    for m in act.row_measures():
+        rows = src.table(m.table).where(m.where)
+        rows = rows.where(F.col(m.counted).isNotNull()) if m.counted else rows
+        facts = facts.unionByName(rows.select("site_id", month, F.col("synced_at").alias("seen"), F.lit(1).alias(m.name)),
+                                  allowMissingColumns=True)
+    keys = ["site_id", "month_start", "updated_at"]
+    counts = (facts.join(runs, "month_start").where("seen <= updated_at").groupBy(*keys)
+              .agg(*[F.sum(m).alias(m) for m in act.MEASURES]))
+    versions = F.array(*[F.struct(F.lit(m).alias("month_start"), ts_lit(r).alias("updated_at")) for m, r in pairs])
+    grid = act.flatten_site_hierarchy(src.sites, src.accounts).select("*", F.inline(versions))
+    return act.densify(grid, counts, keys, act.MEASURES).select(*act.SITE_METRICS_COLUMNS, "updated_at")
+
+
 def replayed_period_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period metrics log after replaying the default run times."""
     targets, _ = replay(spark, data_dir, steps="period")

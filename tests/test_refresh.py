@@ -166,3 +166,14 @@ def test_site_refresh_counts_new_sites_from_the_start_and_skipped_months(spark,
     log = targets.site_log.read(refresh.site_log_schema(spark, moved))
     new = {r["month_start"]: r["shipments_shipped"] for r in log.where("site_id = 3").collect()}
     assert len(new) == months and new[dt.date(2023, 5, 1)] == 1
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_replayed_site_log_equals_the_log_worked_out_in_one_pass(spark, tables):
+    folder = data_dir(tables)
+    runs = ["2024-11-15 12:00:00", "2025-02-03 08:00:00", "2025-02-20 12:00:00", "2025-03-01 00:00:00", "2025-03-01 00:00:00"]
+    targets, _ = refresh.replay(spark, folder, runs)
+    replayed = targets.site_log.read(refresh.site_log_schema(spark, folder))
+    whole = refresh.site_log_in_one_pass(spark, folder, runs)
+    assert whole.columns == replayed.columns
+    assert_same_rows(whole, [tuple(r) for r in replayed.collect()])
