@@ -266,22 +266,24 @@ def validity_intervals(spark: SparkSession, data_dir: str, as_of: DateLike = DEF
 
 
 def _snapshots(spark: SparkSession, data_dir: str, start: DateLike, as_of: DateLike, weekday: str,
-               interval_key: str, bounds: str) -> DataFrame:
+               interval_key: str, bounds: str, ordered: bool) -> DataFrame:
     src = Sources(spark, data_dir)
-    return hist.deal_snapshots(src.field_history, src.opportunity, SnapshotDates(start, as_of, weekday),
-                               interval_key, bounds)
+    snapshots = hist.deal_snapshots(src.field_history, src.opportunity, SnapshotDates(start, as_of, weekday),
+                                    interval_key, bounds)
+    return hist.sort_snapshots(snapshots) if ordered else snapshots
 
 
 def deal_snapshots(spark: SparkSession, data_dir: str, start: DateLike = SNAPSHOT_START,
-                   as_of: DateLike = DEFAULT_AS_OF, weekday: str = "MON") -> DataFrame:
-    """The snapshot job: spans keyed by deal name, both ends inclusive."""
-    return _snapshots(spark, data_dir, start, as_of, weekday, "opportunity_name", "closed")
+                   as_of: DateLike = DEFAULT_AS_OF, weekday: str = "MON", ordered: bool = False) -> DataFrame:
+    """The snapshot job: spans keyed by deal name, both ends inclusive; ``ordered`` sorts by deal name and date."""
+    return _snapshots(spark, data_dir, start, as_of, weekday, "opportunity_name", "closed", ordered)
 
 
 def deal_snapshots_by_id_half_open(spark: SparkSession, data_dir: str, start: DateLike = SNAPSHOT_START,
-                                   as_of: DateLike = DEFAULT_AS_OF, weekday: str = "MON") -> DataFrame:
+                                   as_of: DateLike = DEFAULT_AS_OF, weekday: str = "MON",
+                                   ordered: bool = False) -> DataFrame:
     """The snapshot job with spans keyed by deal id and ending just before the next change."""
-    return _snapshots(spark, data_dir, start, as_of, weekday, "opportunity_id", "half_open")
+    return _snapshots(spark, data_dir, start, as_of, weekday, "opportunity_id", "half_open", ordered)
 
 
 # ---------------------------------------------------------- SQL statements
