@@ -70,6 +70,19 @@ def test_rolling_refresh_pools_unmapped_sites_once(spark, tmp_tables):
     assert table.where(F.col("crm_account_id").isNull()).count() == MONTHS_BEFORE_2024 + 2
 
 
+def test_report_has_a_row_for_each_run_and_target(spark, tmp_tables, monkeypatch):
+    folder = _one_site(tmp_tables)
+    monkeypatch.setattr(refresh, "default_run_times", lambda: [T(2024, 2, 10), T(2024, 3, 5), T(2024, 3, 5)])
+    report = refresh.refresh_report(spark, folder)
+    assert report.schema == refresh.REFRESH_REPORT_SCHEMA
+    n = MONTHS_BEFORE_2024
+    written = [(n + 3, n + 2, n + 1), (2, 1, n + 2), (0, 0, n + 2)]
+    held = [(n + 3, n + 2, n + 1), (n + 5, n + 3, n + 2), (n + 5, n + 3, n + 2)]
+    names = (refresh.SITE_LOG, refresh.PERIOD_LOG, refresh.ROLLING_TABLE)
+    assert_same_rows(report, [(run, *row) for run, new, rows in zip(refresh.default_run_times(), written, held)
+                              for row in zip(names, new, rows)])
+
+
 def test_half_written_run_is_ignored_and_redone(spark, tmp_tables):
     folder = _one_site(tmp_tables)
     targets = refresh.Targets(spark, str(os.path.join(folder, "..", "targets")))
