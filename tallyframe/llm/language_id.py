@@ -290,9 +290,13 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` whose language can be told by a model learned from their own columns text and lang.
 
     Texts that are null or without a letter go. Where ``lang`` is null, the
-    predicted language takes its place.
+    predicted language takes its place. If no row has a language to learn from,
+    all other texts stay as they are.
     """
-    found = identify(docs.select(F.struct("*").alias("row"), "doc_id", "text"), fit_languages(docs), row_col="row")
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))  # what LETTER finds
+    found = identify(docs.select(F.struct("*").alias("row"), "doc_id", "text"), model, row_col="row")
     row = F.col("row")
     return (found.where(F.col("lang_pred") != UNKNOWN)
             .select(row.withField("lang", F.coalesce(row["lang"], "lang_pred")).alias("row")).select("row.*"))

@@ -131,6 +131,13 @@ def test_language_identification(docs):
     assert {r["lang_pred"] for r in language_id.identify(held, nothing).collect()} == {"und"}
 
 
+def test_texts_stay_where_no_language_is_known(docs):
+    rows = [(1, "some words"), (2, "été"), (3, "日本語"), (4, "12 34!"), *ODD[:3]]
+    kept = language_id.keep_identified(docs(rows))
+    assert kept.columns == docs(rows).columns
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(1, None), (2, None), (3, None)}
+
+
 def test_likelihood_sums_all_segmentations():
     pieces = {b" a": 0.2, b" ": 0.1, b"a": 0.3, b"b": 0.4, b"ab": 0.05}
     model = language_id.LanguageModel(["x"], {p: [v] for p, v in pieces.items()}, [1e-9], 2)
