@@ -104,6 +104,15 @@ def test_leaks_and_paraphrases_are_found(spark, docs):
     assert decontaminate.drop_leaks(docs(rows), benchmark).count() == 60 + len(ODD)
 
 
+def test_a_large_benchmark_is_found_as_by_brute_force(spark, docs):
+    items = invented(14, 3000, 30)
+    texts = [" ".join([text, *items[k::150][:20], text]) for k, text in enumerate(invented(15, 150, 100, "abcdefghij"))]
+    expected = {(k, i) for k, text in enumerate(texts) for i, item in enumerate(items) if item in text}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs(list(enumerate(texts))), benchmark).collect()}
+    assert len(expected) == 3000 and found == expected
+
+
 def test_common_subsequence_equals_the_table_method():
     draw = random.Random(6)
     for _ in range(50):
