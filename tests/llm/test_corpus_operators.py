@@ -202,6 +202,15 @@ def test_mix_meets_targets(docs):
     assert mixture.mix_sources(docs(ODD[:2])).count() == 2
 
 
+def test_small_sources_give_their_due_words(docs):
+    sizes = {f"s{k:02}": (5, 10, 20, 50, 300)[k % 5] for k in range(40)} | {"t": 4000}
+    rows = [(k, text, None, name) for k, (name, n) in enumerate(sizes.items()) for text in invented(k, 1, n)]
+    found = {r["doc_id"]: r for r in mixture.mix_sources(docs(rows)).collect()}
+    assert all(r["target"] > 0 and r["taken"] == max(1, round(r["target"])) for r in found.values())
+    small = {k for k, r in found.items() if r["size"] <= 50}
+    assert len(small) == 32 and small <= {r["doc_id"] for r in mixture.repeat_by_mix(docs(rows)).collect()}
+
+
 def test_excess_is_shared_again():
     got = mixture.share_out(np.array([10.0, 100, 100]), np.array([3.0, 1, 2]), 315, 2)
     assert np.allclose(got, [20, 295 / 3, 590 / 3])
