@@ -190,10 +190,16 @@ def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``docs`` without near copies: of each group the row with the smallest id stays.
+    """``docs`` without near copies: of each group one row with the smallest id stays.
 
     Rows with a null id and texts without words all stay.
     """
     groups = near_copies(docs, like, id_col, text_col)
+    repeated = stored(groups.where((F.col("n_shingles") > 0) & F.col(id_col).isNotNull()).groupBy(id_col).count()
+                      .where("count > 1").select(F.col(id_col).alias("repeated_id")), "repeated")
+    again = (F.col(id_col) == F.col("repeated_id")) & F.col(text_col).rlike(r"[^\x20\x09-\x0D]")
+    once = (docs.join(repeated, again, "left_semi").groupBy(F.col(id_col).alias("of"))
+            .agg(F.min_by(F.struct(*docs.columns), text_col).alias("row")).select("row.*"))
+    docs = docs.join(repeated, again, "left_anti").unionByName(once)
     dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
     return docs.join(dropped, F.col(id_col) == F.col("id"), "left_anti")

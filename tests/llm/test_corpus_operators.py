@@ -82,6 +82,13 @@ def test_near_copies_equal_all_pairs(docs, like):
     assert ngram_join.one_of_each_group(docs(rows), like).count() == len(set(root.values()))
 
 
+def test_one_row_of_a_repeated_id_stays(docs):
+    one, two = invented(16, 2)
+    rows = [(1, one), (1, one), (2, one), (3, two), (3, two), (4, ""), (4, ""), (None, one), (None, one)]
+    kept = ngram_join.one_of_each_group(docs(rows))
+    assert Counter(r["doc_id"] for r in kept.collect()) == {1: 1, 3: 1, 4: 2, None: 2}
+
+
 def test_connected_finds_long_chains(spark):
     chain = [(k, k + 1) for k in range(1, 40)] + [(50, 52), (52, 51), (60, 60)]
     found = {tuple(r) for r in tables.connected(spark.createDataFrame(chain, "a long, b long")).collect()}
