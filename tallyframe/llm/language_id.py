@@ -30,6 +30,7 @@ LETTER = re.compile(r"[^\W\d_]")
 # Everything in ASCII but letters separates words.
 SEPARATORS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 SMOOTHING = 0.01
+LEARNED_BYTES = 65  # longer words are learned from in parts, which keeps probabilities within the range of floats
 
 
 class LanguageModel(NamedTuple):
@@ -153,8 +154,19 @@ class WordTable:
 
 
 def expected_pieces(word: bytes, count: int, chance: dict[bytes, float], longest: int, into: Counter) -> None:
-    """Add how often each piece is expected in ``count`` copies of a word, over all its segmentations."""
-    word = b" " + word[:64]
+    """Add how often each piece is expected in ``count`` copies of a word, over all its segmentations.
+
+    Long words, such as passages in scripts without spaces, are cut into parts between characters.
+    """
+    word = b" " + word
+    while len(word) > LEARNED_BYTES:
+        end = next(i for i in range(LEARNED_BYTES, 0, -1) if word[i] & 0xC0 != 0x80)
+        _expected_in_part(word[:end], count, chance, longest, into)
+        word = word[end:]
+    _expected_in_part(word, count, chance, longest, into)
+
+
+def _expected_in_part(word: bytes, count: int, chance: dict[bytes, float], longest: int, into: Counter) -> None:
     n = len(word)
     spans = [(i, j, p, chance[p]) for i in range(n) for j in range(i + 1, min(n, i + longest) + 1)
              if (p := word[i:j]) in chance]

@@ -147,6 +147,14 @@ def test_language_identification(docs):
     assert {r["lang_pred"] for r in language_id.identify(held, nothing).collect()} == {"und"}
 
 
+def test_long_words_are_learned_from_whole():
+    found = Counter()
+    word = "語" * 50 + "é" * 100
+    chance = {b" ": 0.2, "語".encode(): 0.3, "é".encode(): 0.5}
+    language_id.expected_pieces(word.encode(), 2, chance, 3, found)
+    assert {p: round(n, 6) for p, n in found.items()} == {b" ": 2, "語".encode(): 100, "é".encode(): 200}
+
+
 def test_texts_stay_where_no_language_is_known(docs):
     rows = [(1, "some words"), (2, "été"), (3, "日本語"), (4, "12 34!"), *ODD[:3]]
     kept = language_id.keep_identified(docs(rows))
