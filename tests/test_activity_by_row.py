@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from comparisons import assert_same_rows, data_dir
 from tallyframe.operators.activity import MEASURES
 from tallyframe.plans import refresh, shop_floor
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from comparisons import as_bag
 from tallyframe.functions.calendars import SnapshotDates
 from tallyframe.operators import periods as per
 from tallyframe.operators.activity import MEASURES, site_monthly_metrics

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from comparisons import data_dir
 from tallyframe.plans import pipeline, shop_floor
 
 
@@ -60,7 +60,7 @@ def test_approximate_pallet_counts_stay_close(spark):
 
 
 def test_snapshots_do_not_depend_on_partitioning_or_time_zone(spark):
-    from conftest import as_bag
+    from comparisons import as_bag
 
     folder = data_dir("sf0.01")
     runs = []

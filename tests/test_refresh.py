@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from comparisons import assert_same_rows, data_dir
 from tallyframe.plans import pipeline, refresh, shop_floor
 from tallyframe.sources.sinks import VersionedTable, assert_unique_keys, upsert
 from tallyframe.sources.tables import SCHEMAS, Sources

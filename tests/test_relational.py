@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-from conftest import as_bag
+from comparisons import as_bag
 from tallyframe.operators.relational import exclude_keys, stage_result, union_distinct
 
 

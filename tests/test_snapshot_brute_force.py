@@ -10,7 +10,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import as_bag, data_dir
+from comparisons import as_bag, data_dir
 from tallyframe.plans import pipeline
 
 FIELDS = {"StageName": "main_stage", "Owner": "owner", "CloseDate": "close_date", "Amount": "amount",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_rows
+from comparisons import assert_same_rows, data_dir, duck_rows
 from tallyframe.plans import pipeline, refresh, shop_floor
 
 
