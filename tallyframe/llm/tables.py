@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.sources.sinks import fresh_folder
@@ -15,7 +16,7 @@ from tallyframe.sources.sinks import fresh_folder
 FILTER_BITS = 1 << 23
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
 
     Every executor can read the files, so the result survives lost executors,
@@ -23,10 +24,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, label)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+class Shared:
+    """A value of bounded size held by every executor. Its classes travel with it, so executors need not have them installed."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self.packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def value(self) -> object:
+        """The value, unpacked anew on each call."""
+        return cloudpickle.loads(self.packed.value)
+
+
 def with_row(docs: DataFrame, **keys: Column | str) -> DataFrame:
     """All columns of ``docs`` packed into ``row`` beside the named keys, so that no names can clash."""
     return docs.select(F.struct("*").alias("row"), *[(F.col(c) if isinstance(c, str) else c).alias(n)
