@@ -169,10 +169,10 @@ def witnessed(rows: DataFrame, digest: Column, group: str = "lang", order: str =
     above = above.select(F.col("position").alias("tree"), F.lit(0).cast("long").alias("position"), "witness")
     for nodes in reversed(below[1:]):
         above = with_witness(nodes, above).select("tree", "position", "witness")
-    roots = subroots.select("tree", F.col("digest").alias("subroot")).join(
-        F.broadcast(root.select(F.col("digest").alias("root"))), F.lit(True))
-    return with_witness(leaves, above).join(roots, "tree").select(
-        F.col("row_order").alias(order), F.col("row_group").alias(group), F.col("digest").alias("leaf"), "subroot", "root", "witness",
+    top = root.first()
+    return with_witness(leaves, above).join(subroots.select("tree", F.col("digest").alias("subroot")), "tree").select(
+        F.col("row_order").alias(order), F.col("row_group").alias(group), F.col("digest").alias("leaf"), "subroot",
+        F.lit(top and top["digest"]).cast("string").alias("root"), "witness",
         *[F.col(f"carried_{n}").alias(n) for n in carry])
 
 
