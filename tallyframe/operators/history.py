@@ -314,21 +314,19 @@ def _explode_to_calendar(intervals: DataFrame, dates: SnapshotDates, lo: str, hi
     return joined.where(keep).withColumnRenamed("_d", date_col).drop("_m", "_lo_d", "_hi_d")
 
 
-def field_states_asof(history: DataFrame, opportunity: DataFrame, dates: SnapshotDates) -> DataFrame:
-    """Point-in-time value of the six tracked fields on every calendar date.
+def field_spans(history: DataFrame, opportunity: DataFrame, fields: tuple[TrackedField, ...] = TRACKED_FIELDS) -> DataFrame:
+    """The days ``first_day`` to ``last_day`` on which a deal's fields hold the same values.
 
-    One row per date and deal created on or before it. On date d a field holds
-    the new value of its last change dated before d + 1 day with a non-NULL new
-    value (by createddate, then id); before any such change, the old value of
-    its first change; with no history at all, the deal's current value.
+    On day d a field holds the new value of its last change dated before d + 1
+    day with a non-NULL new value (by createddate, then id); before any such
+    change, the old value of its first change; with no history at all, the
+    deal's current value. A deal's spans follow each other without gaps from its
+    creation on; the last has no ``last_day``.
 
     Plan: one aggregate per (deal, field, day) and one per (deal, field); a
-    per-deal timeline of change days carries the six values forward, and each
-    timeline row becomes the run of snapshot dates until the next change day,
-    so the output is produced without a final shuffle.
+    per-deal timeline of change days carries the values forward.
     """
-    names = {f.log_field: f for f in TRACKED_FIELDS}
-    logged = history.where(F.col("field").isin(list(names))).select(*LOG_COLUMNS)
+    logged = history.where(F.col("field").isin([f.log_field for f in fields])).select(*LOG_COLUMNS)
 
     daily = (
         logged.where(F.col("new_value").isNotNull())
@@ -336,42 +334,67 @@ def field_states_asof(history: DataFrame, opportunity: DataFrame, dates: Snapsho
         .agg(F.max_by("new_value", _order()).alias("value"))
     )
     wide = daily.groupBy("opportunity_id", "day").agg(
-        *[F.max(F.when(F.col("field") == f.log_field, F.col("value"))).alias(f"_v_{f.name}") for f in TRACKED_FIELDS])
+        *[F.max(F.when(F.col("field") == f.log_field, F.col("value"))).alias(f"_v_{f.name}") for f in fields])
 
     first = logged.groupBy("opportunity_id", "field").agg(F.min_by("old_value", _order()).alias("first_old"))
     first_wide = first.groupBy("opportunity_id").agg(
-        *[F.max(F.when(F.col("field") == f.log_field, F.col("first_old"))).alias(f"_first_{f.name}")
-          for f in TRACKED_FIELDS],
-        *[F.max(F.col("field") == f.log_field).alias(f"_has_{f.name}") for f in TRACKED_FIELDS])
+        *[F.max(F.when(F.col("field") == f.log_field, F.col("first_old"))).alias(f"_first_{f.name}") for f in fields],
+        *[F.max(F.col("field") == f.log_field).alias(f"_has_{f.name}") for f in fields])
 
-    opp = opportunity.select("opportunity_id", "created_date", *[f.current for f in TRACKED_FIELDS])
+    opp = opportunity.select("opportunity_id", "created_date", *[F.col(f.current).alias(f"_cur_{f.name}") for f in fields])
     info = opp.join(first_wide, "opportunity_id", "left")
 
     base = opp.select("opportunity_id", F.lit(None).cast("date").alias("day"),
-                      *[F.lit(None).cast("string").alias(f"_v_{f.name}") for f in TRACKED_FIELDS])
+                      *[F.lit(None).cast("string").alias(f"_v_{f.name}") for f in fields])
     timeline = base.unionByName(wide.join(opp.select("opportunity_id"), "opportunity_id", "left_semi"))
     w = Window.partitionBy("opportunity_id").orderBy(F.col("day").asc_nulls_first())
     carried = timeline.select(
         "opportunity_id", "day",
         F.lead("day").over(w).alias("_next"),
         *[F.last(f"_v_{f.name}", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-          .alias(f"_s_{f.name}") for f in TRACKED_FIELDS],
+          .alias(f"_s_{f.name}") for f in fields],
     )
-    spans = carried.join(info, "opportunity_id").select(
-        "opportunity_id", *[f"_s_{f.name}" for f in TRACKED_FIELDS],
-        *[f"_first_{f.name}" for f in TRACKED_FIELDS], *[f"_has_{f.name}" for f in TRACKED_FIELDS],
-        *[F.col(f.current).alias(f"_cur_{f.name}") for f in TRACKED_FIELDS],
-        F.greatest(F.coalesce("day", "created_date"), F.col("created_date")).alias("_from"),
-        F.date_sub(F.col("_next"), 1).alias("_to"),
-    ).where(F.col("_to").isNull() | (F.col("_from") <= F.col("_to")))
-    dated = _explode_to_calendar(spans, dates, "_from", "_to", hi_inclusive=True)
-    values = []
-    for f in TRACKED_FIELDS:
-        logged_text = F.coalesce(F.col(f"_s_{f.name}"), F.col(f"_first_{f.name}"))
-        values.append(
-            F.when(F.coalesce(F.col(f"_has_{f.name}"), F.lit(False)), f.typed(logged_text))
-            .otherwise(F.col(f"_cur_{f.name}")).alias(f.name))
-    return dated.select("snapshot_date", "opportunity_id", *values)
+
+    def value(f: TrackedField) -> Column:
+        text = f.typed(F.coalesce(F.col(f"_s_{f.name}"), F.col(f"_first_{f.name}")))
+        return F.when(F.coalesce(F.col(f"_has_{f.name}"), F.lit(False)), text).otherwise(F.col(f"_cur_{f.name}")).alias(f.name)
+
+    return carried.join(info, "opportunity_id").select(
+        "opportunity_id", "created_date",
+        F.greatest(F.coalesce("day", "created_date"), F.col("created_date")).alias("first_day"),
+        F.date_sub(F.col("_next"), 1).alias("last_day"),
+        *[value(f) for f in fields],
+    ).where(F.col("last_day").isNull() | (F.col("first_day") <= F.col("last_day")))
+
+
+def field_states_asof(history: DataFrame, opportunity: DataFrame, dates: SnapshotDates) -> DataFrame:
+    """Point-in-time value of the six tracked fields on every calendar date, as :func:`field_spans` defines it.
+
+    One row per date and deal created on or before it. Each span becomes its
+    run of snapshot dates, so the output is produced without a final shuffle.
+    """
+    dated = _explode_to_calendar(field_spans(history, opportunity), dates, "first_day", "last_day", hi_inclusive=True)
+    return dated.select("snapshot_date", "opportunity_id", *[f.name for f in TRACKED_FIELDS])
+
+
+def stage_visits(history: DataFrame, opportunity: DataFrame, as_of: DateLike) -> DataFrame:
+    """Each deal's visits to stages up to ``as_of``: the longest runs of days on which it has one stage.
+
+    Returns ``opportunity_id, stage, first_day, last_day, last_stage``, the last being the deal's stage on ``as_of``
+    (NULL if it has none). Days without a stage end a visit and are in none. Windows hold one deal's change days.
+    """
+    end = date_lit(as_of)
+    stage = tuple(f for f in TRACKED_FIELDS if f.name == "stage")
+    days = (field_spans(history, opportunity, stage).where(F.col("first_day") <= end)
+            .withColumn("last_day", F.least(F.coalesce("last_day", end), end)))
+    ordered = Window.partitionBy("opportunity_id").orderBy("first_day")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    moved = ~F.col("stage").eqNullSafe(F.lag("stage").over(ordered))
+    runs = (days.withColumn("moved", F.coalesce(moved, F.lit(True)).cast("int"))
+            .select("*", F.sum("moved").over(ordered).alias("visit"), F.last("stage").over(whole).alias("last_stage")))
+    return (runs.where("stage IS NOT NULL").groupBy("opportunity_id", "visit")
+            .agg(F.first("stage").alias("stage"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+                 F.first("last_stage").alias("last_stage")).drop("visit"))
 
 
 # ------------------------------------------------------------------ snapshot job

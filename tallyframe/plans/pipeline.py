@@ -150,6 +150,28 @@ def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count_distinct("id").alias("changes"))
 
 
+def stage_velocity(spark: SparkSession, data_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """How long deals stay in each stage, how often they return to it, and how many are won in the end.
+
+    One row per record type and stage. ``median_days`` is exact and counts visits that ended before ``as_of``;
+    a deal that comes back to a stage makes another visit.
+    """
+    src = Sources(spark, data_dir)
+    visits = hist.stage_visits(src.field_history, src.opportunity, as_of)
+    first = F.row_number().over(Window.partitionBy("opportunity_id", "stage").orderBy("first_day")) == 1
+    won = first & F.coalesce(F.col("last_stage") == "Closed Won", F.lit(False))
+    finished = F.col("last_day") < date_lit(as_of)
+    days = F.datediff("last_day", "first_day") + 1
+    counted = visits.select("opportunity_id", "stage", first.cast("long").alias("deal"), won.cast("long").alias("won"),
+                            finished.cast("long").alias("finished"), F.when(finished, days).alias("days"))
+    # Lengths are whole days, so the exact median keeps one count per length and combines before the shuffle.
+    return (counted.join(src.opportunity.select("opportunity_id", "opportunity_record_type"), "opportunity_id")
+            .groupBy("opportunity_record_type", "stage")
+            .agg(F.sum("deal").alias("deals"), F.count("*").alias("visits"), F.sum("finished").alias("finished_visits"),
+                 F.percentile("days", 0.5).alias("median_days"), F.sum("won").alias("won_deals"))
+            .withColumn("win_rate", F.col("won_deals") / F.col("deals")))
+
+
 def opportunity_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current deal attributes that every snapshot row repeats."""
     return hist.opportunity_attributes(Sources(spark, data_dir).opportunity)
