@@ -17,6 +17,7 @@ Plan shape of :func:`site_monthly_metrics` (see ``explain("formatted")``):
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +159,19 @@ def site_month_counts(src: Sources, lower: DateLike | None, upper: DateLike | No
     )
 
 
+def changed_site_months(src: Sources, since: DateLike) -> DataFrame:
+    """(site_id, month_start) pairs whose counts may have changed by rows synced after ``since``.
+
+    A pallet counts once it has a production row, so a new production row touches the month of its pallet.
+    """
+    recent = F.col("synced_at") > ts_lit(since)
+    produced = src.productions.where(recent & F.col("pallet_id").isNotNull()).select("pallet_id")
+    facts = [src.pallets.where(recent), src.pallets.join(produced, "pallet_id", "left_semi")]
+    facts += [src.table(m.table).where(recent & m.where) for m in row_measures()]
+    keys = [f.select("site_id", month_start("created_at").alias("month_start")) for f in facts]
+    return reduce(DataFrame.union, keys).where(F.col("site_id").isNotNull()).distinct()
+
+
 def flatten_site_hierarchy(sites: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each site with its tenant account and company; NULL where the account is missing."""
     acc = accounts.select(

@@ -6,6 +6,8 @@ the fact rows synced by ``R`` and what runs up to ``R`` have stored.
 * :func:`refresh_site_metrics` appends unseen (month, site) rows plus every
   row of R's month to the site metrics log. It counts facts only from the first
   month it must write; sites new to the log are counted from the start;
+* :func:`restate_site_metrics` keeps a log of its own, in which late rows also
+  restate closed months;
 * :func:`refresh_period_metrics` reads the newest site-log version per key,
   computes the CRM-account period metrics, drops months after R's month and
   appends likewise to the period log;
@@ -29,6 +31,7 @@ from pyspark.sql import types as T
 from tallyframe.functions.expressions import DateLike, add_months, month_of, to_datetime, ts_lit
 from tallyframe.operators import activity as act
 from tallyframe.operators import periods as per
+from tallyframe.operators.relational import stage_result
 from tallyframe.sources.sinks import (
     VersionedLog,
     VersionedTable,
@@ -110,6 +113,34 @@ def refresh_site_metrics(spark: SparkSession, data_dir: str, targets: Targets, r
     return targets.site_log.append(rows, run_ts)
 
 
+def restate_site_metrics(spark: SparkSession, data_dir: str, log: VersionedLog, run_ts: DateLike) -> int:
+    """Append a new version of just the site-months that rows synced since the last run changed; returns the rows written.
+
+    Closed months are restated too, so late rows are never lost; months and sites that the log lacks are added. Only
+    these site-months are counted anew, from facts of their months. A stored run is not done again, and a run that was
+    stopped is redone as if it had never begun, since it depends on earlier committed runs alone.
+    """
+    if log.has_run(run_ts):
+        return 0
+    src = Sources(spark, data_dir, run_ts)
+    before = per.latest_version(log.read(site_log_schema(spark, data_dir), before=run_ts), SITE_KEYS)
+    grid = act.period_grid(act.flatten_site_hierarchy(src.sites, src.accounts), run_ts)
+    last = log.last_run_before(run_ts)
+    changed = (act.changed_site_months(src, last) if last else grid.select("site_id", "month_start").limit(0))
+    stored = before.select(*SITE_KEYS, F.struct(*act.MEASURES).alias("stored"))
+    wanted = stage_result(
+        grid.join(changed.withColumn("changed", F.lit(True)), SITE_KEYS, "left").join(stored, SITE_KEYS, "left")
+        .where(F.col("changed") | F.col("stored").isNull()).drop("changed"), "site-months")
+    first, newest = wanted.agg(F.min("month_start"), F.max("month_start")).first()
+    if first is None:
+        return log.append(_with_updated_at(before.select(*act.SITE_METRICS_COLUMNS).limit(0), run_ts), run_ts)
+    facts = act.stacked_activity(src, first, add_months(newest, 1)).join(wanted.select(*SITE_KEYS), SITE_KEYS, "left_semi")
+    counts = facts.groupBy(*SITE_KEYS).agg(*[F.sum(m).alias(m) for m in act.MEASURES])
+    rows = act.densify(wanted, counts, SITE_KEYS, act.MEASURES)
+    differs = F.col("stored").isNull() | (F.col("stored") != F.struct(*act.MEASURES))
+    return log.append(_with_updated_at(rows.where(differs).select(*act.SITE_METRICS_COLUMNS), run_ts), run_ts)
+
+
 def site_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
     """Columns of the site metrics log (all nullable)."""
     return _schema_of(site_metrics_rows(Sources(spark, data_dir), "2020-01-01"))
@@ -225,6 +256,14 @@ def replayed_site_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.site_log.read(site_log_schema(spark, data_dir))
 
 
+def restated_site_log(spark: SparkSession, data_dir: str, run_times: list[DateLike] | None = None) -> DataFrame:
+    """The log that :func:`restate_site_metrics` leaves after the given runs: one row per stored version."""
+    log = VersionedLog(spark, fresh_folder(spark, "restated"))
+    for run_ts in run_times or default_run_times():
+        restate_site_metrics(spark, data_dir, log, run_ts)
+    return log.read(site_log_schema(spark, data_dir))
+
+
 def stored_months(run_times: list[DateLike]) -> list[tuple[dt.date, dt.datetime]]:
     """The (month, run time) pairs that refreshes at these times store: each run its own month and months still missing."""
     pairs, missing = [], month_of(act.METRICS_START)

@@ -32,6 +32,9 @@ from pyspark.sql import types as T
 from tallyframe.functions.expressions import DateLike, to_datetime
 
 
+RUN_STAMP = "%Y%m%dT%H%M%S%f"
+
+
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
@@ -74,7 +77,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def run_stamp(run_ts: DateLike) -> str:
     """A sortable folder stamp for a run time."""
-    return to_datetime(run_ts).strftime("%Y%m%dT%H%M%S%f")
+    return to_datetime(run_ts).strftime(RUN_STAMP)
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -113,6 +116,12 @@ class VersionedLog:
         stamp = f"run-{run_stamp(run_ts)}"
         return any(r.split(".")[0] == stamp for r in self.runs())
 
+    def last_run_before(self, run_ts: DateLike) -> dt.datetime | None:
+        """The time of the newest committed run before ``run_ts``, whether it wrote rows or not."""
+        stamps = [r.split(".")[0].removeprefix("run-") for r in self.runs()]
+        earlier = [s for s in stamps if s < run_stamp(run_ts)]
+        return dt.datetime.strptime(earlier[-1], RUN_STAMP) if earlier else None
+
     def read(self, schema: T.StructType, before: DateLike | None = None, through: DateLike | None = None) -> DataFrame:
         """All committed rows; ``before`` leaves out runs from that time on, ``through`` runs after it."""
         runs = self.runs()
