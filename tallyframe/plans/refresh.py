@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.expressions import DateLike, add_months, month_of, to_datetime, ts_lit
+from tallyframe.functions.expressions import DateLike, add_months, date_lit, month_of, to_datetime, ts_lit
 from tallyframe.operators import activity as act
 from tallyframe.operators import periods as per
 from tallyframe.operators.relational import stage_result
@@ -146,30 +146,44 @@ def site_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
     return _schema_of(site_metrics_rows(Sources(spark, data_dir), "2020-01-01"))
 
 
-def period_metrics_from_site_log(site_log: DataFrame, src: Sources) -> DataFrame:
+def period_metrics_from_site_log(site_log: DataFrame, pairs: DataFrame) -> DataFrame:
     """Account period metrics over the newest site-log version of each (site, month)."""
     latest = per.latest_version(site_log, ["site_id", "month_start"]).drop("updated_at")
-    return per.account_period_metrics(latest, per.site_account_pairs(src.sites, src.site_account_map))
+    return per.account_period_metrics(latest, pairs)
 
 
 def refresh_period_metrics(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike) -> int:
-    """Append this run's account period metrics (through R's month) to the period log."""
+    """Append this run's account period metrics (through R's month) to the period log; returns the rows written.
+
+    Every account in the log has all months up to the newest, so only later months and R's month are missing for it.
+    They need the site log's rows of those months and of the twelve before; accounts new to the log need all.
+    """
     if targets.period_log.has_run(run_ts):
         return 0
-    src = Sources(spark, data_dir)
-    site_log = targets.site_log.read(site_log_schema(spark, data_dir), through=run_ts)
-    metrics = per.months_before(period_metrics_from_site_log(site_log, src), run_ts, include_current=True)
-    new = _with_updated_at(metrics, run_ts)
-    existing = targets.period_log.read(_schema_of(new), before=run_ts)
-    rows = current_and_unseen(new, existing, ACCOUNT_KEYS, "month_start", month_of(run_ts))
-    return targets.period_log.append(rows, run_ts)
+    src, current = Sources(spark, data_dir), month_of(run_ts)
+    site_log = per.months_before(targets.site_log.read(site_log_schema(spark, data_dir), through=run_ts), run_ts, include_current=True)
+    pairs = per.site_account_pairs(src.sites, src.site_account_map)
+    existing = targets.period_log.read(period_log_schema(spark, data_dir), before=run_ts)
+    newest = existing.agg(F.max("month_start")).first()[0]
+    if newest is None:
+        return targets.period_log.append(_with_updated_at(period_metrics_from_site_log(site_log, pairs), run_ts), run_ts)
+    known = existing.select(F.col("crm_account_id").alias("known_account")).distinct()
+    same = F.col("crm_account_id").eqNullSafe(F.col("known_account"))
+    first = min(current, add_months(newest, 1))
+    needed = site_log.where(F.col("month_start") >= date_lit(add_months(first, -12)))
+    rows = period_metrics_from_site_log(needed, pairs.join(known, same, "left_semi")).where(F.col("month_start") >= date_lit(first))
+    added = pairs.join(known, same, "left_anti")
+    if added.limit(1).count():
+        rows = rows.unionByName(period_metrics_from_site_log(site_log, added))
+    return targets.period_log.append(_with_updated_at(rows, run_ts), run_ts)
 
 
 def period_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
     """Columns of the period metrics log (all nullable)."""
     src = Sources(spark, data_dir)
     empty_site = spark.createDataFrame([], site_log_schema(spark, data_dir))
-    return _schema_of(_with_updated_at(period_metrics_from_site_log(empty_site, src), "2020-01-01"))
+    pairs = per.site_account_pairs(src.sites, src.site_account_map)
+    return _schema_of(_with_updated_at(period_metrics_from_site_log(empty_site, pairs), "2020-01-01"))
 
 
 def rolling_from_period_log(period_log: DataFrame, run_ts: DateLike, lag: int = 11) -> DataFrame:
@@ -179,6 +193,13 @@ def rolling_from_period_log(period_log: DataFrame, run_ts: DateLike, lag: int =
     return per.account_rolling_metrics(latest, lag=lag)
 
 
+def merge_rolling(table: VersionedTable, source: DataFrame, run_ts: DateLike) -> None:
+    """Upsert ``source`` into the rolling table. It is stored first, so its rows are computed once."""
+    source = stage_result(source, "rolling-source")
+    assert_unique_keys(source, ACCOUNT_KEYS)
+    table.write(upsert(table.read(_schema_of(source)), source, ACCOUNT_KEYS), run_ts)
+
+
 def refresh_rolling_metrics(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike,
                             lag: int = 11) -> int:
     """Upsert this run's rolling metrics by (crm_account_id, month_start); returns source rows.
@@ -191,8 +212,7 @@ def refresh_rolling_metrics(spark: SparkSession, data_dir: str, targets: Targets
     if not targets.rolling.has_run(run_ts):
         if targets.rolling.version() != targets.rolling.version(run_ts):
             raise ValueError(f"the rolling table already holds a run after {run_ts}")
-        assert_unique_keys(source, ACCOUNT_KEYS)
-        targets.rolling.write(upsert(targets.rolling.read(_schema_of(source)), source, ACCOUNT_KEYS), run_ts)
+        merge_rolling(targets.rolling, source, run_ts)
     # Each source row replaced or added one row, which carries this run's time.
     return targets.rolling.read(_schema_of(source), through=run_ts).where(F.col("updated_at") == ts_lit(run_ts)).count()
 
@@ -364,11 +384,13 @@ RUN_B = "2026-12-15 12:00:00"
 
 def append_new_or_open(spark: SparkSession, data_dir: str, run_a: DateLike = RUN_A,
                        run_b: DateLike = RUN_B) -> DataFrame:
-    """Rows the site refresh at ``run_b`` appends to a log holding the run at ``run_a``."""
+    """Rows the site refresh at ``run_b`` appends to a log holding the run at ``run_a``.
+
+    Such a log has every site in every month of that run, whatever was counted.
+    """
     src = Sources(spark, data_dir)
-    existing = site_metrics_rows(src, run_a)
-    new = site_metrics_rows(src, run_b)
-    return current_and_unseen(new, existing, SITE_KEYS, "month_start", month_of(run_b))
+    existing = act.site_month_grid(src.sites, spark, run_a)
+    return current_and_unseen(site_metrics_rows(src, run_b), existing, SITE_KEYS, "month_start", month_of(run_b))
 
 
 def _period_rows(src: Sources, run_ts: DateLike) -> DataFrame:
@@ -381,8 +403,9 @@ def append_through_current(spark: SparkSession, data_dir: str, run_a: DateLike =
                            run_b: DateLike = RUN_B) -> DataFrame:
     """Rows the period refresh at ``run_b`` appends to a log holding the run at ``run_a``."""
     src = Sources(spark, data_dir)
-    return current_and_unseen(_period_rows(src, run_b), _period_rows(src, run_a), ACCOUNT_KEYS,
-                              "month_start", month_of(run_b))
+    accounts = per.site_account_pairs(src.sites, src.site_account_map).select("crm_account_id").distinct()
+    existing = per.months_before(act.period_grid(accounts, run_a), run_a, include_current=True)
+    return current_and_unseen(_period_rows(src, run_b), existing, ACCOUNT_KEYS, "month_start", month_of(run_b))
 
 
 def _rolling_rows(src: Sources, run_ts: DateLike) -> DataFrame:
@@ -401,8 +424,5 @@ def upsert_rolling_metrics(spark: SparkSession, data_dir: str, run_a: DateLike =
     table = VersionedTable(spark, fresh_folder(spark, "rolling"))
     target = _rolling_rows(src, run_a)
     table.write(target, run_a)
-    source = _rolling_rows(src, run_b)
-    assert_unique_keys(source, ACCOUNT_KEYS)
-    schema = _schema_of(source)
-    table.write(upsert(table.read(schema), source, ACCOUNT_KEYS), run_b)
-    return table.read(schema)
+    merge_rolling(table, _rolling_rows(src, run_b), run_b)
+    return table.read(_schema_of(target))

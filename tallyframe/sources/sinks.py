@@ -199,15 +199,12 @@ def current_and_unseen(df: DataFrame, existing: DataFrame, keys: list[str], peri
                        current: dt.date) -> DataFrame:
     """Rows whose key is not stored yet, plus every row of the current period.
 
-    The key match is null-safe, so a NULL key behaves like any other value;
-    current-period rows skip the anti join entirely.
+    The key match is null-safe, so a NULL key behaves like any other value.
+    ``df`` is computed once: stored keys are flagged in one join.
     """
-    stored = _renamed_keys(existing, keys)
-    cur = F.lit(current).cast("date")
-    open_rows = df.where(F.col(period) == cur)
-    other = df.where(F.col(period) != cur)
-    unseen = other.join(stored, _null_safe_match(keys), "left_anti")
-    return open_rows.unionByName(unseen)
+    stored = _renamed_keys(existing, keys).withColumn("_stored", F.lit(True))
+    flagged = df.join(stored, _null_safe_match(keys), "left")
+    return flagged.where((F.col(period) == F.lit(current).cast("date")) | F.col("_stored").isNull()).select(*df.columns)
 
 
 def _renamed_keys(df: DataFrame, keys: list[str]) -> DataFrame:

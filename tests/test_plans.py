@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from comparisons import data_dir
-from tallyframe.plans import pipeline, shop_floor
+from tallyframe.plans import pipeline, refresh, shop_floor
+from tallyframe.sources import sinks
 
 
 def _plan(df) -> str:
@@ -85,3 +86,25 @@ def test_grid_and_snapshot_keys(spark):
         date_col = df.columns[0]
         dup = df.where("opportunity_id IS NOT NULL").groupBy(date_col, "opportunity_id").count().where("count > 1")
         assert dup.count() == 0, fn.__name__
+
+
+def _scans(df, table: str) -> int:
+    return sum(f"/{table}.parquet" in line for line in _plan(df).splitlines() if line.startswith("Location"))
+
+
+def test_appends_scan_each_fact_table_once(spark):
+    for fn in (refresh.append_new_or_open, refresh.append_through_current):
+        df = fn(spark, data_dir("sf0.001"))
+        assert {_scans(df, t) for t in ("shipments", "receipts", "pallets", "productions", "work_orders")} == {1}, fn.__name__
+
+
+def test_refreshes_read_few_months_and_compute_their_rows_once(spark, tmp_path, monkeypatch):
+    folder, plans = data_dir("sf0.001"), []
+    targets, _ = refresh.replay(spark, folder, ["2025-03-10", "2025-04-10"], steps="all", root=str(tmp_path))
+    write = sinks.write_counted
+    monkeypatch.setattr(sinks, "write_counted", lambda df, path: plans.append(df) or write(df, path))
+    refresh.refresh_all(spark, folder, targets, "2025-05-10")
+    _, period, rolling = plans
+    assert "GreaterThanOrEqual(month_start,2024-05-01)" in _plan(period)
+    assert _scans(period, "site_metrics_log") == 0 and _plan(period).count("site_metrics_log") == 1
+    assert _plan(rolling).count("period_metrics_log") == 0

@@ -190,3 +190,31 @@ def test_replayed_site_log_equals_the_log_worked_out_in_one_pass(spark, tables):
     whole = refresh.site_log_in_one_pass(spark, folder, runs)
     assert whole.columns == replayed.columns
     assert_same_rows(whole, [tuple(r) for r in replayed.collect()])
+
+
+def test_period_log_equals_one_that_computes_all_months(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    runs = [T(2024, 11, 15), T(2025, 2, 3), T(2025, 2, 20), T(2025, 6, 1)]
+    targets, _ = refresh.replay(spark, folder, runs[:3], steps="period", root=str(tmp_path / "log"))
+    # Some accounts are mapped to sites only before the last run.
+    moved, links = str(tmp_path / "moved"), Sources(spark, folder).site_account_map
+    for name in SCHEMAS:
+        table = getattr(Sources(spark, folder), name)
+        if name == "site_account_map":
+            table = links.unionByName(links.limit(3).withColumn("crm_account_id", F.lit("new account")))
+        table.write.parquet(f"{moved}/{name}.parquet")
+    refresh.replay(spark, moved, runs, steps="period", root=targets.root)
+    site_log = targets.site_log.read(refresh.site_log_schema(spark, folder))
+    stored = targets.period_log.read(refresh.period_log_schema(spark, folder))
+    seen, expected = set(), []
+    for k, run in enumerate(runs):
+        src = Sources(spark, moved if k == 3 else folder)
+        whole = refresh.period_metrics_from_site_log(
+            site_log.where(F.col("updated_at") <= F.lit(run)), refresh.per.site_account_pairs(src.sites, src.site_account_map))
+        for row in refresh.per.months_before(whole, run, include_current=True).collect():
+            key = row.crm_account_id, row.month_start
+            if key not in seen or row.month_start == refresh.month_of(run):
+                seen.add(key)
+                expected.append((*row, run))
+    assert ("new account", dt.date(2020, 1, 1)) in seen
+    assert_same_rows(stored, expected)
