@@ -18,15 +18,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.llm.tables import stored
+from tallyframe.llm.tables import Shared, stored
 from tallyframe.sources.tables import table_path
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Everything in ASCII but letters separates words.
 SEPARATORS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 SMOOTHING = 0.01
@@ -210,13 +211,14 @@ def fit_languages(labelled: DataFrame, vocabulary: str | None = None, per_langua
                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     chances = {lang: dict.fromkeys(pieces, 1 / len(pieces)) for lang in languages}
     for _ in range(rounds):
-        shared = words.sparkSession.sparkContext.broadcast(chances)
+        shared = Shared(words.sparkSession, chances)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             seen: dict[str, Counter] = {}
+            known = shared.value()
             for batch in batches:
                 for lang, word, n in zip(*[batch.column(c).to_pylist() for c in ("lang", "word", "n")]):
-                    expected_pieces(word, n, shared.value[lang], longest, seen.setdefault(lang, Counter()))
+                    expected_pieces(word, n, known[lang], longest, seen.setdefault(lang, Counter()))
             rows = [(lang, p, c) for lang, found in seen.items() for p, c in found.items()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
                 zip(*rows) if rows else ([], [], []), (pa.string(), pa.binary(), pa.float64()))], names=["lang", "piece", "n"])
@@ -256,10 +258,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     carried along unchanged.
     """
     carried = [row_col] if row_col else []
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared.value()
         table = WordTable(model, cached_words) if model.languages else None
         for batch in batches:
             totals = np.full((batch.num_rows, max(1, len(model.languages))), np.nan)
@@ -307,7 +309,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """
     model = fit_languages(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))  # what LETTER finds
+        return docs.where(F.col("text").rlike(LETTER.pattern))
     found = identify(docs.select(F.struct("*").alias("row"), "doc_id", "text"), model, row_col="row")
     row = F.col("row")
     return (found.where(F.col("lang_pred") != UNKNOWN)

@@ -14,21 +14,37 @@ from tallyframe.sources.tables import table_path
 
 # Phrases that are counted and placed, with their labels.
 NOTICES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Phrases that name one licence of the public SPDX list.
-NAMED = {
-    "mit license": "MIT", "apache license": "Apache-2.0", "bsd license": "BSD-3-Clause", "isc license": "ISC",
-    "mozilla public license": "MPL-2.0", "gnu general public license version 2": "GPL-2.0-only",
-    "gnu general public license version 3": "GPL-3.0-only", "gnu lesser general public license": "LGPL-3.0-only",
-    "gnu affero general public license": "AGPL-3.0-only", "cc by nc": "CC-BY-NC-4.0", "cc by sa": "CC-BY-SA-4.0",
-    "cc by nd": "CC-BY-ND-4.0", "cc0": "CC0-1.0", "public domain": "public-domain",
+# Names of licences in prose, with the start of their SPDX identifier and the versions that the SPDX list has.
+FAMILIES = {
+    "mit license": ("MIT", []), "isc license": ("ISC", []), "apache license": ("Apache", ["1.1", "2.0"]),
+    "mozilla public license": ("MPL", ["1.1", "2.0"]), "eclipse public license": ("EPL", ["1.0", "2.0"]),
+    "gnu general public license": ("GPL", ["1.0", "2.0", "3.0"]), "gnu lesser general public license": ("LGPL", ["2.1", "3.0"]),
+    "gnu affero general public license": ("AGPL", ["3.0"]), "bsd license": ("BSD", []), "bsd 2 clause": ("BSD-2-Clause", []),
+    "bsd 3 clause": ("BSD-3-Clause", []), "cc by nc": ("CC-BY-NC", ["3.0", "4.0"]), "cc by sa": ("CC-BY-SA", ["3.0", "4.0"]),
+    "cc by nd": ("CC-BY-ND", ["3.0", "4.0"]), "cc0": ("CC0", ["1.0"]), "public domain": ("public-domain", []),
 }
+
+
+def named_licences() -> dict[str, str]:
+    """Phrases that name a licence, with their labels. The version is part of a label only where it is stated."""
+    found = {}
+    for name, (label, versions) in FAMILIES.items():
+        found[name] = label
+        for version in versions:
+            words = [version.replace(".", " "), *([version[0]] if version.endswith(".0") else [])]
+            found |= {f"{name} {before}{v}": f"{label}-{version}" for v in words for before in ("", "v", "version ")}
+    return found
+
+
+NAMED = named_licences()
 TAG = "spdx license identifier"
 EXPRESSION = re.compile(rb"spdx-license-identifier:[ \t]*([a-z0-9.+:() \t-]+)", re.I)
 # How far a licence limits reuse, by the start of its name: 0 not at all, 1 entirely.
 LIMITS = {"cc0": 0.0, "public-domain": 0.0, "unlicense": 0.0, "mit": 0.2, "apache": 0.2, "bsd": 0.2, "isc": 0.2,
-          "cc-by-nc": 0.8, "cc-by-nd": 0.8, "cc-by-sa": 0.5, "cc-by": 0.2, "mpl": 0.4, "lgpl": 0.4, "gpl": 0.6,
+          "cc-by-nc": 0.8, "cc-by-nd": 0.8, "cc-by-sa": 0.5, "cc-by": 0.2, "mpl": 0.4, "epl": 0.4, "lgpl": 0.4, "gpl": 0.6,
           "agpl": 0.7, "reserved": 1.0}
 UNKNOWN_LIMIT = 0.9
+NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9.+:-]*")
 # What binds tighter comes first.
 BINDING = {"WITH": 3, "AND": 2, "OR": 1}
 
@@ -41,6 +57,33 @@ def limit_of(licence: str) -> float:
     return next((v for k, v in LIMITS.items() if name.startswith(k)), UNKNOWN_LIMIT)
 
 
+def expression_in(line: str) -> str:
+    """The start of ``line`` as far as it is a licence expression; prose and comment marks behind it are left out.
+
+    Operators are capitals. In small letters they may be prose, so only a well-known licence may follow them.
+    """
+    read: list[str] = []
+    depth, waiting, doubtful = 0, True, False
+    for token in re.findall(r"[()]|[^\s()]+", line):
+        name = token.rstrip(".:")
+        if waiting and token == "(":
+            depth += 1
+        elif waiting:
+            if not NAME.fullmatch(name) or name.upper() in BINDING or doubtful and limit_of(name) == UNKNOWN_LIMIT:
+                break
+            token, waiting = name, False
+        elif token == ")" and depth:
+            depth -= 1
+        elif token in BINDING or token.upper() in BINDING and token.islower():
+            waiting, doubtful = True, token.islower()
+        else:
+            break
+        read.append(token)
+    while read and (read[-1] == "(" or read[-1].upper() in BINDING):
+        depth -= read.pop() == "("
+    return " ".join([*read, *")" * depth])
+
+
 def evaluate(expression: str) -> tuple[set[str], float]:
     """Licences named in an expression with AND, OR, WITH and brackets, and how far it limits reuse.
 
@@ -96,7 +139,7 @@ def scan(text: bytes, phrases: ahocorasick.Automaton) -> tuple:
     """Number of words; number, first and last place of notices; their labels; all labels; limit on reuse."""
     words = text.translate(FOLD).split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")
-    places, base, labels, limit = [], set(), set(), 0.0
+    places, base, named = [], set(), {}
     at, place, tagged = 0, 0, False
     for end, phrase in phrases.iter(line):
         start = end - len(phrase) - 1
@@ -109,10 +152,11 @@ def scan(text: bytes, phrases: ahocorasick.Automaton) -> tuple:
             places.append(place)
             base.add(NOTICES[phrase])
         if phrase in NAMED:
-            labels.add(NAMED[phrase])
+            named[place] = NAMED[phrase]  # of several names that start here, the longest comes last
+    labels = set(named.values())
     limit = max(map(limit_of, base | labels), default=0.0)
     for match in EXPRESSION.finditer(text) if tagged else ():
-        names, value = evaluate(match[1].decode("ascii"))
+        names, value = evaluate(expression_in(match[1].decode("ascii")))
         labels |= names
         limit = max(limit, value)
     return (len(words), len(places), min(places, default=None), max(places, default=None),
@@ -123,7 +167,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Per row: id, words, places of licence notices, their labels, all labels and how far they limit reuse.
 
     Whole texts are read; null counts as empty and has no labels. Identifier
-    tags (``SPDX-License-Identifier:``) are evaluated as licence expressions.
+    tags (``SPDX-License-Identifier:``) are evaluated as licence expressions, as far as these reach.
     """
     schema = ("id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
               "labels string, score double")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import connected, key_filter, partition_sum, possibly_in, stored
+from tallyframe.llm.tables import connected, key_filter, partition_sum, possibly_in, stored, with_row
 from tallyframe.llm.words import WordHashes, mix, shingles
 from tallyframe.sources.tables import table_path
 
@@ -181,8 +181,6 @@ def near_copies(docs: DataFrame, like: Similarity = Similarity(), id_col: str =
                     F.coalesce("root", "id").alias("component_id")))
 
 
-
-
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of texts that share at least 90% of their runs of three words."""
     return near_copies(spark.read.parquet(table_path(data_dir, "documents")), Similarity(words=3, percent=90))
@@ -194,12 +192,11 @@ def one_of_each_group(docs: DataFrame, like: Similarity = Similarity(), id_col:
 
     Rows with a null id and texts without words all stay.
     """
-    groups = near_copies(docs, like, id_col, text_col)
-    repeated = stored(groups.where((F.col("n_shingles") > 0) & F.col(id_col).isNotNull()).groupBy(id_col).count()
-                      .where("count > 1").select(F.col(id_col).alias("repeated_id")), "repeated")
-    again = (F.col(id_col) == F.col("repeated_id")) & F.col(text_col).rlike(r"[^\x20\x09-\x0D]")
-    once = (docs.join(repeated, again, "left_semi").groupBy(F.col(id_col).alias("of"))
-            .agg(F.min_by(F.struct(*docs.columns), text_col).alias("row")).select("row.*"))
-    docs = docs.join(repeated, again, "left_anti").unionByName(once)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("id"), "left_anti")
+    groups = near_copies(docs, like, id_col, text_col).select(
+        F.col(id_col).alias("id"), "n_shingles", (F.col(id_col) != F.col("component_id")).alias("copy"))
+    repeated = stored(groups.where("n_shingles > 0 and id is not null").groupBy("id").count().where("count > 1").select("id"), "repeated")
+    rows = with_row(docs, key=id_col, content=text_col)
+    again = (F.col("key") == F.col("id")) & F.col("content").rlike(r"[^\x20\x09-\x0D]")
+    once = rows.join(repeated, again, "left_semi").groupBy("key").agg(F.min_by("row", "content").alias("row"))
+    rows = rows.join(repeated, again, "left_anti").select("row", "key").unionByName(once)
+    return rows.join(groups.where("copy").select("id").distinct(), F.col("key") == F.col("id"), "left_anti").select("row.*")

@@ -36,6 +36,19 @@ def grow(tree: list[Leaf], weight: float = 1.0) -> list[Leaf]:
     return [*tree, Leaf(f"region-of-{shard}", f"rack-of-{shard}", shard, weight)]
 
 
+def grown_tree(shards: int, founding: int = 4) -> list[Leaf]:
+    """The tree of a cluster that was founded with ``founding`` shards and has grown to ``shards``.
+
+    The number of shards alone decides where a row lies, and with one more shard rows only move into that one.
+    """
+    if shards < founding:
+        raise ValueError(f"the cluster has at least its {founding} founding shards")
+    tree = even_tree(founding)
+    while len(tree) < shards:
+        tree = grow(tree)
+    return tree
+
+
 def _draw(key: Column, weights: dict) -> Column:
     """The child with the lowest exponential draw; a child wins in proportion to its weight.
 
@@ -80,7 +93,9 @@ def assign_shards(docs: DataFrame, tree: list[Leaf], id_col: str = "doc_id", sha
 
 
 def number_slots(rows: DataFrame, shard_col: str, order: list[str], slot_col: str = "slot") -> DataFrame:
-    """``rows`` with their place in their shard, from 0 without gaps.
+    """``rows`` with their place in their shard, from 0 without gaps, ordered by the columns ``order`` within buckets.
+
+    Rows equal in ``order``, nulls included, get different slots in any order. An empty table stays empty.
 
     A shard is cut into buckets by hash. Rows are numbered within a bucket and
     the sizes of the buckets before it are added, so no task sorts a whole shard.
@@ -98,10 +113,9 @@ def number_slots(rows: DataFrame, shard_col: str, order: list[str], slot_col: st
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Every document's shard and slot, and its shard if there were one more shard."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    tree = even_tree(shards)
     docs = (spark.read.parquet(table_path(data_dir, "documents"))
             .select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                     F.lit("key").alias("law")))
-    placed = number_slots(assign_shards(docs, tree), "shard", ["doc_id", "size", "text_crc32"])
-    return assign_shards(placed, grow(tree), shard_col="grown_shard").select(
+    placed = number_slots(assign_shards(docs, grown_tree(shards)), "shard", ["doc_id", "size", "text_crc32"])
+    return assign_shards(placed, grown_tree(shards + 1), shard_col="grown_shard").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
