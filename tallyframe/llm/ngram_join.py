@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import connected, key_filter, partition_sum, possibly_in, stored, with_row
+from tallyframe.llm.tables import connected, filter_bits, key_filter, partition_sum, possibly_in, stored, with_row
 from tallyframe.llm.words import WordHashes, mix, shingles
 from tallyframe.sources.tables import table_path
 
@@ -109,13 +109,14 @@ def signatures(docs: DataFrame, like: Similarity, counts: np.ndarray) -> DataFra
 def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """Of the pairs (a, b), those that pass under the other orders and then as whole sets."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = key_filter(nodes, "id")
+    bits = filter_bits(nodes.count())
+    needed = key_filter(nodes, "id", bits=bits)
     for k in range(1, ORDERS):
-        first = possibly_in(signed, needed, "id").select("id", F.col(f"first{k}").alias("first"))
+        first = possibly_in(signed, needed, "id", bits=bits).select("id", F.col(f"first{k}").alias("first"))
         pairs = (pairs.join(first.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
                  .join(first.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b")
                  .where(F.arrays_overlap("first_a", "first_b")).select("a", "b"))
-    texts = possibly_in(docs, needed, "id")
+    texts = possibly_in(docs, needed, "id", bits=bits)
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
 

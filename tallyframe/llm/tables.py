@@ -45,6 +45,11 @@ def with_row(docs: DataFrame, **keys: Column | str) -> DataFrame:
                                                      for n, c in keys.items()])
 
 
+def filter_bits(keys: int) -> int:
+    """Size of a filter that lets few other keys through; at most 32 MB of flags, beyond which it lets more through."""
+    return min(max(FILTER_BITS, 1 << (16 * keys).bit_length()), FILTER_BITS << 5)
+
+
 def key_filter(keys: DataFrame, *cols: str, bits: int = FILTER_BITS) -> DataFrame:
     """A hashed bit set of the keys: at most ``bits / 64`` rows of 64 flags, whatever the number of keys."""
     position = F.pmod(F.xxhash64(*cols), F.lit(bits))
