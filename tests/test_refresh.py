@@ -218,3 +218,17 @@ def test_period_log_equals_one_that_computes_all_months(spark, tmp_path):
                 expected.append((*row, run))
     assert ("new account", dt.date(2020, 1, 1)) in seen
     assert_same_rows(stored, expected)
+
+
+def test_frozen_counts_that_late_rows_changed(spark, tmp_tables, monkeypatch):
+    folder = _one_site(tmp_tables)
+    monkeypatch.setattr(refresh, "default_run_times", lambda: [T(2024, 2, 10), T(2024, 3, 5)])
+    assert_same_rows(refresh.closed_month_drift(spark, folder), [(1, dt.date(2024, 2, 1), "shipments_shipped", 1, 2, 1)])
+
+
+def test_current_view_of_the_period_log(spark, tmp_tables, monkeypatch):
+    folder, runs = _one_site(tmp_tables), [T(2024, 2, 4), T(2024, 2, 10), T(2024, 3, 5)]
+    monkeypatch.setattr(refresh, "default_run_times", lambda: runs)
+    found = {r.month_start: (r.sum_shipments_shipped, r.updated_at) for r in refresh.latest_period_metrics_version(spark, folder).collect()}
+    assert len(found) == MONTHS_BEFORE_2024 + 3 and found[dt.date(2020, 1, 1)] == (0, runs[0])
+    assert found[dt.date(2024, 2, 1)] == (1, runs[1]) and found[dt.date(2024, 3, 1)] == (0, runs[2])

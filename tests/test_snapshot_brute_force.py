@@ -79,7 +79,9 @@ def _clean_log(log, opps):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_deal_snapshots_match_direct_evaluation(spark, scale):
+@pytest.mark.parametrize("by_id", [False, True])
+def test_deal_snapshots_match_direct_evaluation(spark, scale, by_id):
+    """Spans end with the next change of deals of the same name, inclusive; or, by id, just before the deal's own."""
     folder = data_dir(scale)
     start, as_of = dt.date(2023, 1, 1), dt.date(2026, 12, 31)
     log = pq.read_table(f"{folder}/field_history.parquet").to_pylist()
@@ -92,16 +94,16 @@ def test_deal_snapshots_match_direct_evaluation(spark, scale):
     by_group = defaultdict(list)
     for (o, f, c, new, old), kind in clean.items():
         if new is not None and o in opps:
-            by_group[(opps[o]["opportunity_name"], f)].append((c, kind, o, new, old or ""))
+            by_group[(o if by_id else opps[o]["opportunity_name"], f)].append((c, kind, o, new, old or ""))
     for g, rows in by_group.items():
         rows.sort()
         for i, (c, kind, o, new, _) in enumerate(rows):
-            nxt = rows[i + 1][0] if i + 1 < len(rows) else open_end
+            nxt = rows[i + 1][0] if i + 1 < len(rows) else dt.datetime.max
             spans.append((o, g[1], new, c, nxt))
     with_spans = {s[0] for s in spans}
     for o, opp in opps.items():
         if o not in with_spans:
-            spans.append((o, None, None, dt.datetime.combine(opp["created_date"], dt.time()), open_end))
+            spans.append((o, None, None, dt.datetime.combine(opp["created_date"], dt.time()), dt.datetime.max))
 
     dates = [start + dt.timedelta(days=i) for i in range((open_end.date() - start).days + 1)]
     dates = [d for d in dates if d.isoweekday() == 1 or d.day in (1, 15)]
@@ -110,7 +112,7 @@ def test_deal_snapshots_match_direct_evaluation(spark, scale):
         opp = opps[o]
         for d in dates:
             t = dt.datetime.combine(d, dt.time())
-            if lo <= t <= hi:
+            if lo <= t < hi or t == hi and not by_id:
                 cell = cells[(d, o)]
                 for field, out in FIELDS.items():
                     if (o, field) not in logged_fields:
@@ -124,10 +126,10 @@ def test_deal_snapshots_match_direct_evaluation(spark, scale):
     expected = []
     for (d, o), cell in cells.items():
         vals = {out: (max(cell[out]) if cell[out] else None) for out in FIELDS.values()}
-        expected.append((d, o, vals["main_stage"], vals["owner"], vals["close_date"], vals["amount"]))
+        expected.append((d, o, *vals.values()))
     for d in set(dates) - {d for d, _ in cells}:
-        expected.append((d, None, None, None, None, None))
+        expected.append((d, *[None] * 7))
 
-    got = pipeline.deal_snapshots(spark, folder, start, as_of).select(
-        "scaffold_date", "opportunity_id", "main_stage", "owner", "close_date", "amount")
+    report = pipeline.deal_snapshots_by_id_half_open if by_id else pipeline.deal_snapshots
+    got = report(spark, folder, start, as_of).select("scaffold_date", "opportunity_id", *FIELDS.values())
     assert as_bag(tuple(r) for r in got.collect()) == as_bag(expected)
