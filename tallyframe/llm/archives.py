@@ -133,6 +133,7 @@ def write_warc(records: DataFrame, folder: str, order: Column, least_bytes: int
 
     The others become ``revisit`` records, which keep their HTTP header and
     refer to the stored one. Payloads below ``least_bytes`` are always stored.
+    A null ``order`` comes first; among equal ones the greatest record id is stored. No records make no archive.
     """
     records = records.withColumn("order", order)
     stored = records.groupBy("digest").agg(F.max_by("record_id", F.struct("order", "record_id")).alias("original"))

@@ -65,7 +65,10 @@ class QualityModel(NamedTuple):
 
 
 def describe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and the statistics of every text."""
+    """The id and the statistics of every row's text.
+
+    Null counts as empty. Repeated rows are described each, rows with a null id too. An empty table gives no rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [[float(x) for x in statistics(t)] for t in batch.column("text").cast(pa.binary()).to_pylist()]
