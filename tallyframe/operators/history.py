@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import SnapshotDates
@@ -195,27 +195,36 @@ def untied_changes(history: DataFrame, exempt: tuple[str, ...] = ("Owner",)) ->
     return history.join(tied_change_keys(history, exempt), [*KEYS, "createddate"], "left_anti")
 
 
-def resolve_tied_changes(tied: DataFrame, reach: int = 2) -> DataFrame:
-    """One winner per bulk edit: the end of the change chain.
+def resolve_tied_changes(tied: DataFrame, reach: int = 2, id_prefix: int = 12) -> DataFrame:
+    """One winner per bulk edit: the end of its change chain.
 
     Within a group ordered by id, a row scores 2 when its new value is the old
     value of a row up to ``reach`` positions away (NULL matches nothing), else 1.
     The winner has the lowest score, then the greatest id.
+
+    A bulk edit of any size is spread over several tasks: neighbours are sought among ids that share
+    their first ``id_prefix`` characters, and then among the outermost rows of each such run, which alone have
+    neighbours beyond it.
     """
-    group = [*KEYS, "createddate"]
-    w = Window.partitionBy(*group).orderBy("id", "old_value", "new_value")
-    near = []
-    for k in range(1, reach + 1):
-        near += [F.lead("old_value", k).over(w), F.lag("old_value", k).over(w)]
-    chained = F.lit(False)
-    for other in near:
-        chained = chained | F.coalesce(F.col("new_value") == other, F.lit(False))
-    scored = tied.withColumn("_score", F.when(chained, 2).otherwise(1))
-    pick = Window.partitionBy(*group).orderBy(F.col("_score").asc(), F.col("id").desc())
-    return (
-        scored.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1)
-        .select("opportunity_id", "field", "createddate", "old_value", "new_value")
-    )
+    group, order = [*KEYS, "createddate"], ["id", "old_value", "new_value"]
+    run = Window.partitionBy(*group, "_run").orderBy(*order)
+    outermost = (F.row_number().over(run) <= reach) | (F.lead("id", reach).over(run).isNull())
+    across = Window.partitionBy(*group, F.when(~F.col("_outermost"), F.col("_run"))).orderBy(*order)
+
+    def follows(window: WindowSpec, beyond: bool) -> Column:
+        """Whether a row near this one, in its run or ``beyond`` it, starts from the value that this one set."""
+        found = F.lit(False)
+        for k in range(1, reach + 1):
+            for near in (F.lead, F.lag):
+                same = F.col("new_value") == near("old_value", k).over(window)
+                found = found | F.coalesce(same & (near("_run", k).over(window) != F.col("_run")) if beyond else same, F.lit(False))
+        return found
+
+    rows = tied.withColumn("_run", F.substring("id", 1, id_prefix)).select(
+        *group, *order, "_run", outermost.alias("_outermost"), follows(run, False).alias("_within"))
+    scored = rows.select(*group, *order, (F.col("_within") | follows(across, True)).alias("_chained"))
+    last = F.max_by(F.struct("old_value", "new_value"), F.struct(~F.col("_chained"), *order))
+    return scored.groupBy(*group).agg(last.alias("_row")).select(*group, "_row.old_value", "_row.new_value")
 
 
 # ------------------------------------------------------------ clean log
