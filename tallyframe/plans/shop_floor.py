@@ -8,7 +8,7 @@ under their names) and serve as independent checks in the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import month_sequence
@@ -221,6 +221,47 @@ def account_health_export(spark: SparkSession, data_dir: str, run_ts: DateLike =
                     F.coalesce("open_deals", F.lit(0)).alias("open_deals"), "next_close_date"))
 
 
+def closed_deal_activity(spark: SparkSession, data_dir: str, run_ts: DateLike = DEFAULT_RUN_TS) -> DataFrame:
+    """Won and lost deals of accounts with sites, with the sites' activity in the three months before and after closing.
+
+    The month of closing counts in neither. A sum is NULL unless all its months are closed and since 2020. Totals are
+    gathered per account, one entry a month, so the deals are joined once.
+    """
+    month, current = F.col("month_start"), date_lit(month_of(run_ts))
+    sums = account_monthly_sums(spark, data_dir, run_ts).where(F.col("crm_account_id").isNotNull())
+    quarter = Window.partitionBy("crm_account_id").orderBy("month_start").rowsBetween(-2, Window.currentRow)
+    totals = sums.select(
+        "crm_account_id", "month_start", (F.count(F.lit(1)).over(quarter) == 3).alias("whole"),
+        F.struct(*[F.sum(f"sum_{m}").over(quarter).alias(m) for m in act.MEASURES]).alias("total"))
+    by_account = totals.groupBy("crm_account_id").agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("whole") & (month < current), F.struct("month_start", "total")))).alias("until"))
+
+    deals = Sources(spark, data_dir).opportunity.where(
+        F.col("stage").isin("Closed Won", "Closed Lost") & F.col("close_date").isNotNull())
+    deals = deals.select("opportunity_id", F.col("account_id").alias("crm_account_id"), month_start("close_date").alias("close_month"),
+                         (F.col("stage") == "Closed Won").alias("won")).join(by_account, "crm_account_id")
+    before, after = (F.try_element_at("until", F.add_months("close_month", k)) for k in (-1, 3))
+    return deals.select("opportunity_id", "crm_account_id", "close_month", "won", *[
+        total[m].alias(f"{side}_{m}") for m in act.MEASURES for side, total in (("before", before), ("after", after))])
+
+
+def site_cohort_retention(spark: SparkSession, data_dir: str, run_ts: DateLike = DEFAULT_RUN_TS) -> DataFrame:
+    """Of the sites opened in each month since 2020, how many have any activity in each closed month from then on."""
+    current = month_of(run_ts)
+    last = date_lit(add_months(current, -1))
+    src = Sources(spark, data_dir)
+    opened = src.sites.select("site_id", month_start("created_at").alias("cohort_month")).where(
+        F.col("cohort_month").between(date_lit(act.METRICS_START), last))
+    counts = act.site_month_counts(src, act.METRICS_START, current)
+    active = (counts.where(F.greatest(*act.MEASURES) > 0).join(opened, "site_id").where("month_start >= cohort_month")
+              .groupBy("cohort_month", "month_start").agg(F.count(F.lit(1)).alias("active_sites")))
+    months = F.explode(F.sequence("cohort_month", last, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    cohorts = opened.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("sites")).select("*", months)
+    found = cohorts.join(active, ["cohort_month", "month_start"], "left").fillna(0, ["active_sites"])
+    return found.select("cohort_month", F.months_between("month_start", "cohort_month").cast("int").alias("months_since"),
+                        "sites", "active_sites", (F.col("active_sites") / F.col("sites")).alias("retention"))
+
+
 # ---------------------------------------------------------- data checks
 
 def site_account_map_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,3 +436,24 @@ r AS (
   FROM q)
 SELECT measure, reason, COUNT(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+SITE_COHORT_RETENTION_SQL = """
+WITH facts AS (
+    SELECT site_id, created_at FROM pallets WHERE pallet_id IN (SELECT pallet_id FROM productions)
+    UNION ALL SELECT site_id, created_at FROM shipments WHERE shipped
+    UNION ALL SELECT site_id, created_at FROM receipts WHERE status = 'completed'
+    UNION ALL SELECT site_id, created_at FROM work_orders WHERE work_order_id IS NOT NULL
+    UNION ALL SELECT site_id, created_at FROM inbound_transfers
+        WHERE transfer_status = 'completed' AND inbound_stock_transfer_id IS NOT NULL
+    UNION ALL SELECT site_id, created_at FROM outbound_transfers WHERE status = 1 AND outbound_stock_transfer_id IS NOT NULL),
+opened AS (
+    SELECT site_id, date_trunc('month', created_at)::DATE AS cohort_month FROM sites
+    WHERE created_at >= DATE '2020-01-01' AND created_at < DATE '2026-12-01'),
+months AS (
+    SELECT unnest(generate_series(DATE '2020-01-01', DATE '2026-11-01', INTERVAL 1 MONTH))::DATE AS month_start),
+active AS (SELECT DISTINCT site_id, date_trunc('month', created_at)::DATE AS month_start FROM facts)
+SELECT cohort_month, datediff('month', cohort_month, month_start)::INT AS months_since, count(*) AS sites,
+    count(active.site_id) AS active_sites, count(active.site_id) / count(*) AS retention
+FROM opened JOIN months ON month_start >= cohort_month LEFT JOIN active USING (site_id, month_start)
+GROUP BY cohort_month, month_start
+"""
