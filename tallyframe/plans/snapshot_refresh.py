@@ -57,10 +57,13 @@ def refresh_deal_snapshots(spark: SparkSession, data_dir: str, log: VersionedLog
     at_newest = latest_version(stored.where(F.col("snapshot_date") == date_lit(newest)), KEYS, "run_date")
     settled = min(newest, log.last_run_before(run).date())
     changed = seen.where((F.col("createddate") >= ts_lit(settled + dt.timedelta(days=1)))
-                         & F.col("field").isin([f.log_field for f in TRACKED_FIELDS])).select("opportunity_id")
-    added = (src.opportunity.where(F.col("created_date") <= date_lit(dates.last)).select("opportunity_id")
-             .join(at_newest, "opportunity_id", "left_anti"))
-    touched = stage_result(changed.union(added).distinct(), "touched-deals")
+                         & F.col("field").isin([f.log_field for f in TRACKED_FIELDS]))
+    changed = changed.select("opportunity_id").distinct().withColumn("changed", F.lit(True))
+    deals = stage_result(
+        src.opportunity.where(F.col("created_date") <= date_lit(dates.last)).select("opportunity_id")
+        .join(at_newest, "opportunity_id", "left").join(changed, "opportunity_id", "left"), "newest-states")
+    anew = F.coalesce("changed", F.col("snapshot_date").isNull())
+    touched = deals.where(anew).select("opportunity_id")
 
     states = field_states_asof(seen.join(touched, "opportunity_id", "left_semi"),
                                src.opportunity.join(touched, "opportunity_id", "left_semi"), dates)
@@ -71,8 +74,7 @@ def refresh_deal_snapshots(spark: SparkSession, data_dir: str, log: VersionedLog
     restated = states.alias("now").join(known, unchanged, "left_anti")
 
     later = F.explode(F.sequence(date_lit(newest), date_lit(max(newest, dates.last)))).alias("day")
-    kept = (at_newest.join(touched, "opportunity_id", "left_anti")
-            .join(src.opportunity.select("opportunity_id"), "opportunity_id", "left_semi").select("*", later))
+    kept = deals.where(~anew).select("*", later)
     carried = snapshot_days(kept, "day", dates.weekday, dates.month_days).where(F.col("day") > F.col("snapshot_date"))
     carried = carried.withColumn("snapshot_date", F.col("day")).select(*states.columns)
     return log.append(restated.unionByName(carried).select("*", stamp), run)
