@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import key_filter, possibly_in
+from tallyframe.llm.tables import key_filter, possibly_in, with_group
 from tallyframe.sources.tables import table_path
 
 PREFIX_CHARS = 256
@@ -47,7 +47,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        *(carry or {}))
     groups = (rows.where(~F.col("content_key").startswith("#")).groupBy("content_key")
               .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
-    found = rows.join(groups, "content_key", "left")
+    found = with_group(rows, groups, "content_key", "left")
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return found.select(F.col("id").alias(id_col), keep.alias("keep_id"),
                         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),

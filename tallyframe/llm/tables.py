@@ -45,6 +45,16 @@ def with_row(docs: DataFrame, **keys: Column | str) -> DataFrame:
                                                      for n, c in keys.items()])
 
 
+def with_group(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", parts: int = 16) -> DataFrame:
+    """``rows``, which have an ``id``, joined to the one row of ``groups`` with their key.
+
+    The rows of a group are dealt over several tasks by id, so that a very large group weighs on none of them.
+    """
+    dealt = rows.withColumn("dealt_to", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+    copies = groups.withColumn("dealt_to", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, [key, "dealt_to"], how).drop("dealt_to")
+
+
 def filter_bits(keys: int) -> int:
     """Size of a filter that lets few other keys through; at most 32 MB of flags, beyond which it lets more through."""
     return min(max(FILTER_BITS, 1 << (16 * keys).bit_length()), FILTER_BITS << 5)
