@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import connected, filter_bits, key_filter, partition_sum, possibly_in, stored, with_row
+from tallyframe.llm.tables import connected, filter_bits, key_filter, partition_sum, possibly_in, stored, with_group, with_row
 from tallyframe.llm.words import WordHashes, mix, shingles
 from tallyframe.sources.tables import table_path
 
@@ -149,8 +149,8 @@ def near_copies(docs: DataFrame, like: Similarity = Similarity(), id_col: str =
     signed = stored(signatures(docs, like, shingle_counts(docs, like.words, count_width)), "shingles")
     known = signed.where("id is not null and size > 0")
 
-    same = known.groupBy("shingle_set").agg(F.min("id").alias("low"))
-    equal = stored(known.select("id", "shingle_set").join(same, "shingle_set").where("id != low").select("id", "low"), "equal")
+    same = known.groupBy("shingle_set").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
+    equal = stored(with_group(known.select("id", "shingle_set"), same, "shingle_set").where("id != low").select("id", "low"), "equal")
     single = known.join(equal.select("id"), "id", "left_anti")
 
     tokens = single.select("id", "size", F.posexplode("first0").alias("place", "token"))
