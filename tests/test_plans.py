@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from comparisons import data_dir
 from tallyframe.plans import pipeline, refresh, shop_floor
 from tallyframe.sources import sinks
@@ -60,6 +62,14 @@ def test_approximate_pallet_counts_stay_close(spark):
     assert len(close) >= 0.95 * len(big)
 
 
+def test_small_groups_of_pallets_are_sketched_by_their_own_hashes(spark, tmp_tables):
+    """A sketch that keeps few hashes instead of all its registers is small, and exact."""
+    pallets = [dict(pallet_id=k, site_id=k % 3, created_at=dt.datetime(2024, 5, 1), synced_at=dt.datetime(2024, 5, 2)) for k in range(4500)]
+    made = [dict(production_id=p["pallet_id"], **{c: p[c] for c in ("pallet_id", "created_at", "synced_at")}) for p in pallets]
+    found = shop_floor.approx_pallets_produced(spark, tmp_tables({"pallets": pallets, "productions": made})).collect()
+    assert [r.pallets_produced for r in found] == [1500] * 3
+
+
 def test_snapshots_do_not_depend_on_partitioning_or_time_zone(spark):
     from comparisons import as_bag
 
