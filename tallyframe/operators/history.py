@@ -120,19 +120,16 @@ def next_in_order(df: DataFrame, group: list[str], ts: str, tiebreak: list[str])
     """Add ``_next_ts``: the ``ts`` of the following row when each group is ordered by
     ``(ts, *tiebreak)`` (rows unique in that order).
 
-    Windows run over the distinct timestamps of one day, and over the days of a
-    group, so a group shared by any number of rows never sorts them in one task.
+    Windows run over the rows of one day, and over the days of a group, so a
+    group shared by any number of rows never sorts them all in one task.
     """
-    order = F.struct(*tiebreak)
-    stamps = df.groupBy(*group, ts).agg(F.max(order).alias("_last_tb")).withColumn("_day", F.to_date(ts))
-    days = stamps.groupBy(*group, "_day").agg(F.min(ts).alias("_first"))
-    days = days.select(*group, "_day", F.lead("_first").over(Window.partitionBy(*group).orderBy("_day")).alias("_next_first"))
-    within = F.lead(ts).over(Window.partitionBy(*group, "_day").orderBy(ts))
-    stamps = stamps.withColumn("_within", within).join(days, [*group, "_day"]).select(
-        *group, ts, "_last_tb", F.coalesce("_within", "_next_first").alias("_next_distinct"))
-    return df.join(stamps, [*group, ts]).select(
-        *df.columns,
-        F.when(order == F.col("_last_tb"), F.col("_next_distinct")).otherwise(F.col(ts)).alias("_next_ts"))
+    dated = df.withColumn("_day", F.to_date(ts))
+    within = F.lead(ts).over(Window.partitionBy(*group, "_day").orderBy(ts, *tiebreak))
+    days = dated.groupBy(*group, "_day").agg(F.min(ts).alias("_first"))
+    next_day = F.lead("_first").over(Window.partitionBy(*group).orderBy("_day"))
+    days = days.select(*group, "_day", next_day.alias("_next_first"))
+    return dated.withColumn("_within", within).join(days, [*group, "_day"], "left").select(
+        *df.columns, F.coalesce("_within", "_next_first").alias("_next_ts"))
 
 
 # ----------------------------------------------------------------- basics
@@ -252,12 +249,14 @@ def tagged_change_log(history: DataFrame, opportunity: DataFrame) -> DataFrame:
     stamps = logged.groupBy(*KEYS, "createddate").agg(
         F.count(F.lit(1)).alias("_n"), F.min_by(change, F.struct("id")).alias("_first"),
         F.max_by(change, F.struct("id")).alias("_last"))
+    day_last = F.max("createddate").over(Window.partitionBy(*KEYS, "_day"))
     tied = ((F.col("_n") > 1) & (F.col("field") != "Owner") & F.col("opportunity_id").isNotNull()
-            & (F.col("createddate") == _day_last()))
-    untied = stamps.withColumn("_tied", F.coalesce(tied, F.lit(False))).where(~F.col("_tied"))
-    days = untied.groupBy(*KEYS, _day().alias("_day")).agg(
+            & (F.col("createddate") == day_last))
+    untied = stamps.withColumn("_day", _day()).withColumn("_tied", F.coalesce(tied, F.lit(False))).where(~F.col("_tied"))
+    # One row per deal, field and day is left; moved by deal, it stays in place for the window and the join.
+    days = untied.groupBy(*KEYS, "_day").agg(
         F.min_by("_first", F.struct("createddate")).alias("_first"),
-        F.max_by("_last", F.struct("createddate")).alias("_last"))
+        F.max_by("_last", F.struct("createddate")).alias("_last")).repartition("opportunity_id")
     place = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.col("_day").asc_nulls_first()))
     deals = opportunity.select("opportunity_id", "created_date", F.lit(True).alias("_known"))
     days = days.withColumn("_place", place).join(deals, "opportunity_id", "left")
@@ -433,20 +432,12 @@ def _value_spans(clean_log: DataFrame, opportunity: DataFrame, open_end: Column,
     """:func:`validity_intervals` with ``still_open``: whether the value has no change up to ``open_end``."""
     if "kind" not in clean_log.columns:
         clean_log = clean_log.withColumn("kind", F.lit(1))
-    usable = clean_log.where(F.col("new_value").isNotNull())
-    opp = opportunity.select("opportunity_id", "opportunity_name", "created_date")
-    changed = opp.join(usable, "opportunity_id", "inner")
+    usable = clean_log.where(F.col("new_value").isNotNull()).select(
+        "opportunity_id", "field", "createddate", "new_value", "old_value", "kind")
+    # Deals without a usable change keep one row, whose field is NULL.
+    changes = opportunity.select("opportunity_id", "opportunity_name", "created_date").join(usable, "opportunity_id", "left")
     tiebreak = [c for c in ("kind", "opportunity_id", "new_value", "old_value") if c != interval_key]
-    ordered = next_in_order(
-        changed.select("opportunity_id", "opportunity_name", "created_date", "field", "createddate",
-                       "new_value", "old_value", "kind"),
-        [interval_key, "field"], "createddate", tiebreak)
-    unchanged = opp.join(usable.select("opportunity_id"), "opportunity_id", "left_anti").select(
-        "opportunity_id", "opportunity_name", "created_date",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("field", "string"), ("createddate", "timestamp_ntz"),
-                                                    ("new_value", "string"), ("old_value", "string"))],
-        F.lit(None).cast("int").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("_next_ts"))
-    joined = ordered.unionByName(unchanged)
+    joined = next_in_order(changes, [interval_key, "field"], "createddate", tiebreak)
     still_open = F.col("_next_ts").isNull() | (F.col("_next_ts") > open_end)
     has_change = F.col("field").isNotNull()
     return joined.select(
@@ -480,6 +471,50 @@ SNAPSHOT_COLUMNS = ("scaffold_date",) + ATTRIBUTE_COLUMNS + (
     "owner", "close_date", "amount", "forecast_acv", "forecast_total_acv_backup", "main_stage")
 
 
+def _day_range(spans: DataFrame, dates: SnapshotDates, closed: bool) -> DataFrame:
+    """Spans with ``first_day`` and ``last_day``: the days of the calendar at whose midnight they hold."""
+    def day_of(time: Column, before: bool) -> Column:
+        """The day that begins at ``time``, or else the one before or after it."""
+        day = time.cast("date")
+        at_midnight = time == _midnight(day)
+        return F.when(at_midnight, F.date_sub(day, 1)).otherwise(day) if before else F.when(at_midnight, day).otherwise(F.date_add(day, 1))
+
+    last = F.col("valid_to").cast("date") if closed else day_of(F.col("valid_to"), before=True)
+    return spans.withColumns({
+        "first_day": F.greatest(day_of(F.col("valid_from"), before=False), date_lit(dates.first)),
+        "last_day": F.least(last, date_lit(dates.last))}).where("first_day <= last_day")
+
+
+def _deal_periods(spans: DataFrame, dates: SnapshotDates, closed: bool) -> DataFrame:
+    """The days ``first_day`` to ``last_day`` on which the same logged values of a deal hold, for days with any.
+
+    Spans of one deal and field only meet where one ends and the next begins; on that day the greater value holds.
+    So a span can change the deal's state on its first day, the next one, its last one and the day after it. Only
+    these days become rows, and one window per deal carries the values on to the days between.
+    """
+    first, last = F.col("first_day"), F.col("last_day")
+
+    def step(day: Column, opened: int, value: Column) -> Column:
+        return F.struct(day.alias("day"), F.lit(opened).alias("opened"), value.alias("value"))
+
+    held = [step(first, 1, F.col("value"))]
+    if closed:
+        held += [step(F.least(F.date_add(first, 1), last), 0, F.col("value")), step(last, 0, F.col("value"))]
+    steps = F.inline(F.array(*held, step(F.date_add(last, 1), -1, F.lit(None).cast("string"))))
+    by_deal = _day_range(spans, dates, closed)
+    # A struct tells a value that ended or does not convert (NULL inside) from a day on which nothing happened.
+    days = by_deal.select("opportunity_id", "field", steps).groupBy("opportunity_id", "day").agg(
+        F.sum("opened").alias("opened"),
+        *[F.max(F.when(F.col("field") == f.log_field, F.struct(f.typed(F.col("value")).alias("value")))).alias(f.name)
+          for f in TRACKED_FIELDS])
+    w = Window.partitionBy("opportunity_id").orderBy("day")
+    return days.select(
+        "opportunity_id", F.col("day").alias("first_day"), F.date_sub(F.lead("day").over(w), 1).alias("last_day"),
+        F.sum("opened").over(w).alias("open_spans"),
+        *[F.last(f.name, ignorenulls=True).over(w)["value"].alias(f.name) for f in TRACKED_FIELDS],
+    ).where("open_spans > 0").drop("open_spans")
+
+
 def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDates,
                    interval_key: str = "opportunity_name", bounds: str = "closed") -> DataFrame:
     """State of every deal on every snapshot date.
@@ -489,42 +524,35 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
     joined to snapshot dates with both ends inclusive (``bounds="closed"``:
     on a change date the greater value wins, as MAX does) or ending just
     before the next change (``"half_open"``; the last span is unbounded).
-    Values are typed before MAX, so amounts compare as numbers and dates as
+    Values are typed before they are compared, so amounts compare as numbers and dates as
     dates. A date with no active deal yields one row that is NULL but the date.
 
-    The cleaned log is stored once, since spans and flags read it several times.
-    It holds a row for every deal and field with history.
+    The cleaned log is stored once, since spans and flags read it several times,
+    and so are the periods in which a deal's state stays the same. Periods become dates last, so that
+    rows per date are never shuffled or sorted.
     """
     open_end = open_end_of(dates.as_of)
     clean = stage_result(tagged_change_log(history, opportunity), "clean-log")
     spans = _value_spans(clean, opportunity, open_end, interval_key).where("opportunity_id IS NOT NULL")
     if bounds == "half_open":
         spans = spans.withColumn("valid_to", F.when(~F.col("still_open"), F.col("valid_to")))
-    flags = missing_history_flags(clean, opportunity)
-    opp = opportunity.select("opportunity_id", *[F.col(f.current).alias(f"_cur_{f.name}") for f in TRACKED_FIELDS])
-    # Flags and current values are one row per deal; combine them first so the
-    # (much larger) span rows are joined once.
-    rich = spans.join(flags.join(opp, "opportunity_id"), "opportunity_id")
-    cols = [F.col("opportunity_id"), F.col("valid_from"), F.col("valid_to")]
-    for f in TRACKED_FIELDS:
-        cols.append(
-            F.when(F.col(f"no_{f.name}"), F.col(f"_cur_{f.name}"))
-            .when(F.col("field") == f.log_field, f.typed(F.col("value")))
-            .alias(f.name))
-    closed = bounds != "half_open"
-    dated = _explode_to_calendar(rich.select(*cols), dates, "valid_from", "valid_to", hi_inclusive=closed)
-    picked = dated.groupBy(F.col("snapshot_date").alias("scaffold_date"), "opportunity_id").agg(
-        F.max("owner").alias("owner"), F.max("close_date").alias("close_date"), F.max("amount").alias("amount"),
-        F.max("forecast_acv").alias("forecast_acv"),
-        F.max("forecast_total_acv_backup").alias("forecast_total_acv_backup"),
-        F.max("stage").alias("main_stage"))
-    with_attrs = picked.join(opportunity_attributes(opportunity), "opportunity_id")
-    covered = _explode_to_calendar(spans.select("valid_from", "valid_to").distinct(), dates, "valid_from", "valid_to",
-                                   hi_inclusive=closed)
-    active = covered.select(F.col("snapshot_date").alias("scaffold_date")).distinct()
+    # Moved by deal once, spans stay in place for all that follows.
+    spans = spans.select("opportunity_id", "field", "value", "valid_from", "valid_to").repartition("opportunity_id")
+    current = opportunity.select("opportunity_id", *[F.col(f.current).alias(f"_cur_{f.name}") for f in TRACKED_FIELDS])
+    deals = opportunity_attributes(opportunity).join(
+        missing_history_flags(clean, opportunity).join(current, "opportunity_id"), "opportunity_id")
+    values = {f.name: F.when(F.col(f"no_{f.name}"), F.col(f"_cur_{f.name}")).otherwise(F.col(f.name)) for f in TRACKED_FIELDS}
+    periods = stage_result(
+        _deal_periods(spans, dates, closed=bounds != "half_open").join(deals, "opportunity_id").withColumns(values)
+        .withColumnRenamed("stage", "main_stage").select("first_day", "last_day", *SNAPSHOT_COLUMNS[1:]), "deal-periods")
+
+    def on_dates(rows: DataFrame) -> DataFrame:
+        return _explode_to_calendar(rows, dates, "first_day", "last_day", hi_inclusive=True, date_col="scaffold_date")
+
+    active = on_dates(periods.select("first_day", "last_day").distinct()).select("scaffold_date").distinct()
     empty_dates = dates.frame(history.sparkSession).select(F.col("snapshot_date").alias("scaffold_date")).join(
         active, "scaffold_date", "left_anti")
-    return with_attrs.select(*SNAPSHOT_COLUMNS).unionByName(empty_dates, allowMissingColumns=True)
+    return on_dates(periods).select(*SNAPSHOT_COLUMNS).unionByName(empty_dates, allowMissingColumns=True)
 
 
 def sort_snapshots(snapshots: DataFrame) -> DataFrame:

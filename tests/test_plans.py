@@ -70,6 +70,11 @@ def test_small_groups_of_pallets_are_sketched_by_their_own_hashes(spark, tmp_tab
     assert [r.pallets_produced for r in found] == [1500] * 3
 
 
+def test_snapshots_by_name_are_not_sorted_by_date(spark):
+    """Periods of equal state become dates last, so no aggregate sees a row per deal, date and field."""
+    assert "SortAggregate" not in _plan(pipeline.deal_snapshots(spark, data_dir("sf0.001")))
+
+
 def test_snapshots_do_not_depend_on_partitioning_or_time_zone(spark):
     from comparisons import as_bag
 
