@@ -437,7 +437,11 @@ def _value_spans(clean_log: DataFrame, opportunity: DataFrame, open_end: Column,
     # Deals without a usable change keep one row, whose field is NULL.
     changes = opportunity.select("opportunity_id", "opportunity_name", "created_date").join(usable, "opportunity_id", "left")
     tiebreak = [c for c in ("kind", "opportunity_id", "new_value", "old_value") if c != interval_key]
-    joined = next_in_order(changes, [interval_key, "field"], "createddate", tiebreak)
+    if interval_key == "opportunity_id":  # a deal has a few rows a day at most
+        ordered = Window.partitionBy("opportunity_id", "field").orderBy("createddate", *tiebreak)
+        joined = changes.withColumn("_next_ts", F.lead("createddate").over(ordered))
+    else:
+        joined = next_in_order(changes, [interval_key, "field"], "createddate", tiebreak)
     still_open = F.col("_next_ts").isNull() | (F.col("_next_ts") > open_end)
     has_change = F.col("field").isNotNull()
     return joined.select(
@@ -536,8 +540,9 @@ def deal_snapshots(history: DataFrame, opportunity: DataFrame, dates: SnapshotDa
     spans = _value_spans(clean, opportunity, open_end, interval_key).where("opportunity_id IS NOT NULL")
     if bounds == "half_open":
         spans = spans.withColumn("valid_to", F.when(~F.col("still_open"), F.col("valid_to")))
-    # Moved by deal once, spans stay in place for all that follows.
-    spans = spans.select("opportunity_id", "field", "value", "valid_from", "valid_to").repartition("opportunity_id")
+    spans = spans.select("opportunity_id", "field", "value", "valid_from", "valid_to")
+    if interval_key != "opportunity_id":  # moved by deal once, spans stay in place for all that follows
+        spans = spans.repartition("opportunity_id")
     current = opportunity.select("opportunity_id", *[F.col(f.current).alias(f"_cur_{f.name}") for f in TRACKED_FIELDS])
     deals = opportunity_attributes(opportunity).join(
         missing_history_flags(clean, opportunity).join(current, "opportunity_id"), "opportunity_id")

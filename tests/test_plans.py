@@ -75,6 +75,13 @@ def test_snapshots_by_name_are_not_sorted_by_date(spark):
     assert "SortAggregate" not in _plan(pipeline.deal_snapshots(spark, data_dir("sf0.001")))
 
 
+def test_spans_by_deal_need_one_window_over_the_changes_of_a_field(spark):
+    """Only names shared by many deals need their days and their rows ordered apart."""
+    folder = data_dir("sf0.001")
+    spans = pipeline.validity_intervals(spark, folder, interval_key="opportunity_id")
+    assert sum(line.startswith("(") and "Window" in line for line in _plan(spans).splitlines()) == 1
+
+
 def test_snapshots_do_not_depend_on_partitioning_or_time_zone(spark):
     from comparisons import as_bag
 
