@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -88,3 +90,21 @@ def test_any_column_name_passes_the_pipeline(spark, docs, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert found.columns == [*table.columns, "shard"] and {r.doc_id for r in found.collect()} <= set(range(20))
     assert found.where("leaked_id != 2 * doc_id or id != 2 * doc_id").count() == 0
+
+
+def test_the_latent_space_is_fitted_on_every_text(spark):
+    """Pairs of made-up words, each in hundreds of texts: the space holds as much of them all as any of its size can."""
+    words = ["alpha", "bravo", "carol", "delta", "eagle"]
+    pairs = list(itertools.combinations(range(5), 2))
+    texts = [pair for n, pair in enumerate(pairs) for _ in range(200 + 80 * n)]
+    docs = spark.createDataFrame([(" ".join(words[i] for i in t),) for t in texts], "text string")
+    index = decontaminate.fit_index(docs, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"), dimensions=2)
+    weights = np.sqrt(index.squares[:5].astype(float))
+
+    def product(places):
+        row = np.where(np.isin(np.arange(5), places), weights, 0)
+        return np.outer(row, row) / (row @ row)
+
+    whole = sum(product(t) for t in texts) + 0.05 * len(texts) * product(range(5))
+    basis = index.spaces[0].places / weights[:, None]
+    assert np.trace(basis.T @ whole @ basis) == pytest.approx(np.linalg.eigvalsh(whole)[-2:].sum(), rel=1e-5)
