@@ -11,10 +11,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.relational import FILTER_BITS, key_filter, possibly_in
 from tallyframe.sources.sinks import fresh_folder
 
-FILTER_BITS = 1 << 23
-
 
 def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
@@ -60,24 +59,6 @@ def filter_bits(keys: int) -> int:
     return min(max(FILTER_BITS, 1 << (16 * keys).bit_length()), FILTER_BITS << 5)
 
 
-def key_filter(keys: DataFrame, *cols: str, bits: int = FILTER_BITS) -> DataFrame:
-    """A hashed bit set of the keys: at most ``bits / 64`` rows of 64 flags, whatever the number of keys."""
-    position = F.pmod(F.xxhash64(*cols), F.lit(bits))
-    return (keys.select(F.floor(position / 64).alias("word"), (position % 64).cast("int").alias("bit"))
-            .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("flags")))
-
-
-def possibly_in(df: DataFrame, key_set: DataFrame, *cols: str | Column, bits: int = FILTER_BITS) -> DataFrame:
-    """Rows of ``df`` whose key may be in the filter: all that are, and a few that are not.
-
-    The filter has a fixed size, so it is broadcast and ``df`` is not shuffled.
-    """
-    position = F.pmod(F.xxhash64(*cols), F.lit(bits))
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
-    return df.join(F.broadcast(key_set),
-                   (F.floor(position / 64) == key_set["word"]) & (key_set["flags"].bitwiseAND(flag) != 0), "left_semi")
-
-
 def connected(edges: DataFrame, label: str = "connected") -> DataFrame:
     """Smallest reachable node of every node in ``edges`` (columns a, b), as (node, root) with node != root.
 

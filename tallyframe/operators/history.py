@@ -381,7 +381,12 @@ def field_states_asof(history: DataFrame, opportunity: DataFrame, dates: Snapsho
     One row per date and deal created on or before it. Each span becomes its
     run of snapshot dates, so the output is produced without a final shuffle.
     """
-    dated = _explode_to_calendar(field_spans(history, opportunity), dates, "first_day", "last_day", hi_inclusive=True)
+    return states_on_dates(field_spans(history, opportunity), dates)
+
+
+def states_on_dates(spans: DataFrame, dates: SnapshotDates) -> DataFrame:
+    """The tracked fields on each calendar date from ``first_day`` to ``last_day`` of the spans (NULL: no end)."""
+    dated = _explode_to_calendar(spans, dates, "first_day", "last_day", hi_inclusive=True)
     return dated.select("snapshot_date", "opportunity_id", *[f.name for f in TRACKED_FIELDS])
 
 

@@ -133,11 +133,28 @@ class VersionedLog:
             return _empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{r}" for r in runs])
 
-    def append(self, rows: DataFrame, run_ts: DateLike) -> int:
+    def new_attempt(self, run_ts: DateLike) -> str:
+        """A folder name for an attempt at a run."""
+        return f"run-{run_stamp(run_ts)}.{uuid.uuid4().hex[:8]}"
+
+    def write_beside(self, label: str, rows: DataFrame, attempt: str) -> DataFrame:
+        """Store a further table of a run and read it back. It counts once :meth:`append` commits the same attempt."""
+        folder = f"{self.root}/{label}/{attempt}"
+        rows.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def read_beside(self, label: str, schema: T.StructType, before: DateLike) -> DataFrame:
+        """The further tables of the committed runs before a time."""
+        runs = [r for r in self.runs() if r.split(".")[0] < f"run-{run_stamp(before)}"]
+        if not runs:
+            return _empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{label}/{r}" for r in runs])
+
+    def append(self, rows: DataFrame, run_ts: DateLike, attempt: str | None = None) -> int:
         """Write one run's rows; returns how many were written (0 if the run is stored)."""
         if self.has_run(run_ts):
             return 0
-        folder = f"{self.root}/run-{run_stamp(run_ts)}.{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/{attempt or self.new_attempt(run_ts)}"
         n = write_counted(rows, folder)
         self._rows[folder] = n
         return n
