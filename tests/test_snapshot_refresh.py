@@ -49,3 +49,14 @@ def test_a_first_change_restates_earlier_dates_and_stopped_runs_are_redone(spark
     rows = log.read(snapshot_refresh.STATE_SCHEMA).where("run_date = '2024-01-14'").collect()
     assert {(r.snapshot_date.day, r.opportunity_id, r.stage) for r in rows} == {
         (1, "a", "Open"), (8, "a", "Open"), (15, "a", "Closed Won"), (15, "b", "Closed Won")}
+
+
+def test_a_later_run_works_out_spans_of_changed_deals_only(spark, tmp_tables, tmp_path):
+    deals = [dict(opportunity_id=k, created_date=dt.date(2024, 1, 1), stage="Open") for k in "abc"]
+    change = dict(id="1", opportunity_id="b", field="StageName", createddate=dt.datetime(2024, 1, 10), old_value="New", new_value="Open")
+    folder, log = tmp_tables({"opportunity": deals, "field_history": [change]}), VersionedLog(spark, str(tmp_path / "log"))
+    for run in ("2024-01-07", "2024-01-14"):
+        snapshot_refresh.refresh_deal_snapshots(spark, folder, log, run)
+    spans = log.read_beside("spans", snapshot_refresh.SPAN_SCHEMA, before="2024-01-15")
+    assert sorted((r.run_date.day, r.opportunity_id, r.first_day.day) for r in spans.collect()) == [
+        (7, "a", 1), (7, "b", 1), (7, "c", 1), (14, "b", 1), (14, "b", 10)]
