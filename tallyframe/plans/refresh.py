@@ -35,11 +35,9 @@ from tallyframe.operators.relational import stage_result
 from tallyframe.sources.sinks import (
     VersionedLog,
     VersionedTable,
-    assert_unique_keys,
     current_and_unseen,
     fresh_folder,
     run_stamp,
-    upsert,
 )
 from tallyframe.sources.tables import Sources
 
@@ -188,16 +186,14 @@ def period_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
 
 def rolling_from_period_log(period_log: DataFrame, run_ts: DateLike, lag: int = 11) -> DataFrame:
     """Rolling metrics over the newest period-log version of each closed month."""
-    closed = per.months_before(period_log, run_ts)
+    closed = per.months_before(period_log, run_ts).repartition("crm_account_id")  # serves the versions and the totals
     latest = per.latest_version(closed, ACCOUNT_KEYS).drop("updated_at")
     return per.account_rolling_metrics(latest, lag=lag)
 
 
 def merge_rolling(table: VersionedTable, source: DataFrame, run_ts: DateLike) -> None:
-    """Upsert ``source`` into the rolling table. It is stored first, so its rows are computed once."""
-    source = stage_result(source, "rolling-source")
-    assert_unique_keys(source, ACCOUNT_KEYS)
-    table.write(upsert(table.read(_schema_of(source)), source, ACCOUNT_KEYS), run_ts)
+    """Upsert ``source`` into the rolling table."""
+    table.merge(source, ACCOUNT_KEYS, run_ts)
 
 
 def refresh_rolling_metrics(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike,

@@ -195,21 +195,46 @@ class VersionedTable:
         newest = self.version(run_ts)
         return newest is not None and newest.split(".")[0] == f"run-{run_stamp(run_ts)}"
 
+    def _folders(self, version: str) -> list[str]:
+        """Where a version's rows are: its own folder, and for a merge also that of the rows merged in."""
+        fs, merged = _fs(self.spark, f"{self.root}/merged/{version}")
+        return [f"{self.root}/{version}"] + ([f"{self.root}/merged/{version}"] if fs.exists(merged) else [])
+
     def read(self, schema: T.StructType, through: DateLike | None = None) -> DataFrame:
         version = self.version(through)
         if version is None:
             return _empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{version}")
+        return self.spark.read.schema(schema).parquet(*self._folders(version))
 
     def write(self, df: DataFrame, run_ts: DateLike) -> str:
         folder = f"{self.root}/run-{run_stamp(run_ts)}.{uuid.uuid4().hex[:8]}"
         self._rows[folder] = write_counted(df, folder)
         return folder
 
+    def merge(self, source: DataFrame, keys: list[str], run_ts: DateLike) -> None:
+        """Write the next version: ``source`` upserted by ``keys`` into the newest one, NULL keys matching.
+
+        The source is written once, as part of the version, and only keys are compared. The version counts once the
+        rows that no source row replaces are written too. Repeated keys in the source are rejected.
+        """
+        attempt = f"run-{run_stamp(run_ts)}.{uuid.uuid4().hex[:8]}"
+        merged = f"{self.root}/merged/{attempt}"
+        self._rows[merged] = write_counted(source, merged)
+        source = self.spark.read.schema(source.schema).parquet(merged)
+        target = self.read(source.schema)
+        new = F.col("new")
+        sides = source.select(*keys, F.lit(1).alias("new")).unionByName(target.select(*keys, F.lit(0).alias("new")))
+        repeated, kept = sides.groupBy(*keys).agg(F.sum(new).alias("new")).agg(F.count_if(new > 1), F.count_if(new == 0)).first()
+        if repeated:
+            raise ValueError(f"source has repeated keys on {keys}")
+        rest = not_replaced(target, source, keys) if kept else _empty(self.spark, target.schema)
+        folder = f"{self.root}/{attempt}"
+        self._rows[folder] = write_counted(rest, folder)
+
     def count(self, through: DateLike | None = None) -> int:
         """Rows of the newest committed version, or of the newest up to ``through``."""
         version = self.version(through)
-        return _folder_rows(self.spark, f"{self.root}/{version}", self._rows) if version else 0
+        return sum(_folder_rows(self.spark, f, self._rows) for f in self._folders(version)) if version else 0
 
 
 def current_and_unseen(df: DataFrame, existing: DataFrame, keys: list[str], period: str,
@@ -245,5 +270,9 @@ def assert_unique_keys(df: DataFrame, keys: list[str]) -> None:
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Replace matched rows and insert new ones, NULL keys matching; nothing is deleted."""
-    kept = target.join(_renamed_keys(source, keys), _null_safe_match(keys), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return not_replaced(target, source, keys).unionByName(source.select(*target.columns))
+
+
+def not_replaced(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``target`` whose key does not occur in ``source``, NULL keys matching."""
+    return target.join(_renamed_keys(source, keys), _null_safe_match(keys), "left_anti")

@@ -112,6 +112,22 @@ def test_upsert_replaces_inserts_and_keeps(spark, tmp_path):
     assert table.read(target.schema).count() == 4
 
 
+def test_merge_stores_the_source_once_and_keeps_rows_that_it_lacks(spark, tmp_path):
+    schema = "k string, v long"
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.write(spark.createDataFrame([("1", 1), ("2", 2), (None, 9)], schema), T(2024, 1, 1))
+    source = spark.createDataFrame([("2", 20), ("3", 30), (None, 90)], schema)
+    table.merge(source, ["k"], T(2024, 2, 1))
+    merged = [("1", 1), ("2", 20), ("3", 30), (None, 90)]
+    assert_same_rows(table.read(source.schema), merged)
+    own = spark.read.parquet(os.path.join(table.root, table.version()))
+    assert_same_rows(own, [("1", 1)])
+    with pytest.raises(ValueError):
+        table.merge(source.union(source), ["k"], T(2024, 3, 1))
+    assert_same_rows(table.read(source.schema), merged)
+    assert table.count() == VersionedTable(spark, table.root).count() == 4
+
+
 def test_sample_replay_matches_its_parts(spark):
     folder = data_dir("sf0.01")
     latest = refresh.latest_site_metrics_version(spark, folder)
