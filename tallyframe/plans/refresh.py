@@ -23,6 +23,7 @@ under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,6 +140,7 @@ def restate_site_metrics(spark: SparkSession, data_dir: str, log: VersionedLog,
     return log.append(_with_updated_at(rows.where(differs).select(*act.SITE_METRICS_COLUMNS), run_ts), run_ts)
 
 
+@cache
 def site_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
     """Columns of the site metrics log (all nullable)."""
     return _schema_of(site_metrics_rows(Sources(spark, data_dir), "2020-01-01"))
@@ -146,7 +148,8 @@ def site_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
 
 def period_metrics_from_site_log(site_log: DataFrame, pairs: DataFrame) -> DataFrame:
     """Account period metrics over the newest site-log version of each (site, month)."""
-    latest = per.latest_version(site_log, ["site_id", "month_start"]).drop("updated_at")
+    by_site = site_log.repartition("site_id")  # serves the versions, the lags and the join with accounts
+    latest = per.latest_version(by_site, ["site_id", "month_start"]).drop("updated_at")
     return per.account_period_metrics(latest, pairs)
 
 
@@ -176,6 +179,7 @@ def refresh_period_metrics(spark: SparkSession, data_dir: str, targets: Targets,
     return targets.period_log.append(_with_updated_at(rows, run_ts), run_ts)
 
 
+@cache
 def period_log_schema(spark: SparkSession, data_dir: str) -> T.StructType:
     """Columns of the period metrics log (all nullable)."""
     src = Sources(spark, data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import Row
@@ -128,6 +129,18 @@ def test_merge_stores_the_source_once_and_keeps_rows_that_it_lacks(spark, tmp_pa
     assert table.count() == VersionedTable(spark, table.root).count() == 4
 
 
+def test_versions_and_comparisons_share_one_shuffle(spark, capsys):
+    src = Sources(spark, data_dir("sf0.001"))
+    refresh.period_metrics_from_site_log(
+        refresh.site_metrics_rows(src, T(2026, 1, 1)), refresh.per.site_account_pairs(src.sites, src.site_account_map)).explain()
+    assert not re.search(r"hashpartitioning\(site_id#\d+L, month_start#\d+, \d+\), ENSURE_REQUIREMENTS.*\n.*WindowGroupLimit", capsys.readouterr().out)
+    days = [dict(crm_account_id="a", month_start=dt.date(2025, m, 1), updated_at=T(2025, 12, 1)) for m in (1, 2)]
+    log = spark.createDataFrame([tuple(d.get(f.name) for f in refresh.period_log_schema(spark, src.base)) for d in days],
+                                refresh.period_log_schema(spark, src.base))
+    refresh.rolling_from_period_log(log, T(2026, 1, 1)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_sample_replay_matches_its_parts(spark):
     folder = data_dir("sf0.01")
     latest = refresh.latest_site_metrics_version(spark, folder)
