@@ -40,7 +40,7 @@ from tallyframe.sources.sinks import (
     fresh_folder,
     run_stamp,
 )
-from tallyframe.sources.tables import Sources
+from tallyframe.sources.tables import SortedFacts, Sources
 
 SITE_KEYS = ["month_start", "site_id"]
 ACCOUNT_KEYS = ["crm_account_id", "month_start"]
@@ -88,15 +88,16 @@ def site_metrics_rows(src: Sources, run_ts: DateLike, start: DateLike = act.METR
     return _with_updated_at(act.site_monthly_metrics(src.as_of(run_ts), run_ts, start, sites), run_ts)
 
 
-def refresh_site_metrics(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike) -> int:
+def refresh_site_metrics(spark: SparkSession, data_dir: str, targets: Targets, run_ts: DateLike,
+                         src: Sources | None = None) -> int:
     """Append this run's site metrics to the site log; returns the rows written.
 
     Every site in the log has all months up to the newest, so only later months
-    and R's month are missing for it.
+    and R's month are missing for it. ``src`` gives the tables of ``data_dir`` in a layout of its own.
     """
     if targets.site_log.has_run(run_ts):
         return 0
-    src = Sources(spark, data_dir)
+    src = src or Sources(spark, data_dir)
     existing = targets.site_log.read(site_log_schema(spark, data_dir), before=run_ts)
     newest = existing.agg(F.max("month_start")).first()[0]
     if newest is None:
@@ -235,6 +236,15 @@ def refresh_all(spark: SparkSession, data_dir: str, targets: Targets, run_ts: Da
 
 # ----------------------------------------------------------------- replays
 
+def _facts_for_runs(src: Sources, run_times: list[DateLike]) -> Sources:
+    """The tables for site refreshes at ``run_times``: all but the first count only facts of the newest months."""
+    runs = sorted({to_datetime(r) for r in run_times})
+    if len(runs) < 3:
+        return src
+    since = min(month_of(runs[1]), add_months(month_of(runs[0]), 2))
+    return SortedFacts.store(src, {"created_at": since}, fresh_folder(src.spark, "facts"))
+
+
 def replay(spark: SparkSession, data_dir: str, run_times: list[DateLike] | None = None,
            steps: str = "site", root: str | None = None) -> tuple[Targets, list[tuple]]:
     """Run the refreshes over ``run_times`` into fresh (or given) targets.
@@ -246,12 +256,14 @@ def replay(spark: SparkSession, data_dir: str, run_times: list[DateLike] | None
     would; a run time repeated in the sequence writes 0 rows to the logs.
     """
     targets = Targets(spark, root or fresh_folder(spark, "refresh"))
+    run_times = run_times or default_run_times()
+    src = _facts_for_runs(Sources(spark, data_dir), [r for r in run_times if not targets.site_log.has_run(r)])
     report, seen = [], set()
-    for r in run_times or default_run_times():
+    for r in run_times:
         ts = to_datetime(r)
         first = ts not in seen
         seen.add(ts)
-        refresh_site_metrics(spark, data_dir, targets, ts)
+        refresh_site_metrics(spark, data_dir, targets, ts, src)
         report.append((ts, SITE_LOG, targets.site_log.rows_of(ts) if first else 0, targets.site_log.count(ts)))
         if steps in ("period", "all"):
             refresh_period_metrics(spark, data_dir, targets, ts)
