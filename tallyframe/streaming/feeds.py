@@ -16,17 +16,22 @@ from pyspark.sql import types as T
 from tallyframe.sources.sinks import VersionedLog
 from tallyframe.sources.tables import SCHEMAS
 
+TRIGGER_BYTES = 1 << 30
+
 
 def land(df: DataFrame, landing: str, table: str, delivery: str) -> None:
     """Write one delivery of a table into its landing folder."""
     df.write.mode("errorifexists").parquet(f"{landing}/{table}/{delivery}")
 
 
-def stream_of(spark: SparkSession, landing: str, table: str, max_files: int = 4) -> DataFrame:
-    """A streaming read of everything delivered to a table's landing folder."""
+def stream_of(spark: SparkSession, landing: str, table: str, max_bytes: int = TRIGGER_BYTES) -> DataFrame:
+    """A streaming read of everything delivered to a table's landing folder, at most ``max_bytes`` a trigger.
+
+    Every trigger stores the state of each partition anew, so many files must not mean many triggers.
+    """
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", max_bytes)
         .parquet(f"{landing}/{table}/*")
     )
 
