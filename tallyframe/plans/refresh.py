@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tallyframe.functions.expressions import DateLike, add_months, date_lit, month_of, to_datetime, ts_lit
 from tallyframe.operators import activity as act
 from tallyframe.operators import periods as per
-from tallyframe.operators.relational import stage_result
+from tallyframe.operators.relational import key_filter, possibly_in, stage_result
 from tallyframe.sources.sinks import (
     VersionedLog,
     VersionedTable,
@@ -49,6 +49,9 @@ SITE_LOG = "site_metrics_log"
 PERIOD_LOG = "period_metrics_log"
 ROLLING_TABLE = "rolling_metrics"
 
+# Runs that restate still older months read the whole fact tables.
+LATE_MONTHS = 18
+
 
 def default_run_times() -> list[dt.datetime]:
     """The 15th of each month at 12:00 from 2025-01 through 2026-12, then 2026-12-15 once more."""
@@ -113,30 +116,36 @@ def refresh_site_metrics(spark: SparkSession, data_dir: str, targets: Targets, r
     return targets.site_log.append(rows, run_ts)
 
 
-def restate_site_metrics(spark: SparkSession, data_dir: str, log: VersionedLog, run_ts: DateLike) -> int:
+def restate_site_metrics(spark: SparkSession, data_dir: str, log: VersionedLog, run_ts: DateLike,
+                         src: Sources | None = None) -> int:
     """Append a new version of just the site-months that rows synced since the last run changed; returns the rows written.
 
     Closed months are restated too, so late rows are never lost; months and sites that the log lacks are added. Only
     these site-months are counted anew, from facts of their months. A stored run is not done again, and a run that was
-    stopped is redone as if it had never begun, since it depends on earlier committed runs alone.
+    stopped is redone as if it had never begun, since it depends on earlier committed runs alone. ``src`` gives the
+    tables of ``data_dir`` in a layout of its own.
     """
     if log.has_run(run_ts):
         return 0
-    src = Sources(spark, data_dir, run_ts)
-    before = per.latest_version(log.read(site_log_schema(spark, data_dir), before=run_ts), SITE_KEYS)
-    grid = act.period_grid(act.flatten_site_hierarchy(src.sites, src.accounts), run_ts)
-    last = log.last_run_before(run_ts)
-    changed = (act.changed_site_months(src, last) if last else grid.select("site_id", "month_start").limit(0))
-    stored = before.select(*SITE_KEYS, F.struct(*act.MEASURES).alias("stored"))
-    wanted = stage_result(
-        grid.join(changed.withColumn("changed", F.lit(True)), SITE_KEYS, "left").join(stored, SITE_KEYS, "left")
-        .where(F.col("changed") | F.col("stored").isNull()).drop("changed"), "site-months")
+    src, last = (src or Sources(spark, data_dir)).as_of(run_ts), log.last_run_before(run_ts)
+    if last is None:
+        return log.append(site_metrics_rows(src, run_ts), run_ts)
+    existing = log.read(site_log_schema(spark, data_dir), before=run_ts)
+    unseen = act.period_grid(src.sites.select("site_id"), run_ts).join(existing.select(*SITE_KEYS), SITE_KEYS, "left_anti")
+    changed = act.changed_site_months(src, last).where(
+        F.col("month_start").between(date_lit(act.METRICS_START), date_lit(add_months(month_of(run_ts), 1))))
+    wanted = stage_result(unseen.select(*SITE_KEYS).union(changed.select(*SITE_KEYS)).distinct(), "site-months")
     first, newest = wanted.agg(F.min("month_start"), F.max("month_start")).first()
     if first is None:
-        return log.append(_with_updated_at(before.select(*act.SITE_METRICS_COLUMNS).limit(0), run_ts), run_ts)
-    facts = act.stacked_activity(src, first, add_months(newest, 1)).join(wanted.select(*SITE_KEYS), SITE_KEYS, "left_semi")
-    counts = facts.groupBy(*SITE_KEYS).agg(*[F.sum(m).alias(m) for m in act.MEASURES])
-    rows = act.densify(wanted, counts, SITE_KEYS, act.MEASURES)
+        return log.append(existing.limit(0), run_ts)
+
+    # The filter keeps stored versions of all other site-months from being moved.
+    touched = key_filter(wanted, *SITE_KEYS)
+    stored = per.latest_version(possibly_in(existing, touched, *SITE_KEYS), SITE_KEYS).select(
+        *SITE_KEYS, F.struct(*act.MEASURES).alias("stored"))
+    counts = act.site_month_counts(src, first, add_months(newest, 1))
+    sites = act.flatten_site_hierarchy(src.sites, src.accounts)
+    rows = act.densify(wanted.join(sites, "site_id").join(stored, SITE_KEYS, "left"), counts, SITE_KEYS, act.MEASURES)
     differs = F.col("stored").isNull() | (F.col("stored") != F.struct(*act.MEASURES))
     return log.append(_with_updated_at(rows.where(differs).select(*act.SITE_METRICS_COLUMNS), run_ts), run_ts)
 
@@ -291,8 +300,13 @@ def replayed_site_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_site_log(spark: SparkSession, data_dir: str, run_times: list[DateLike] | None = None) -> DataFrame:
     """The log that :func:`restate_site_metrics` leaves after the given runs: one row per stored version."""
     log = VersionedLog(spark, fresh_folder(spark, "restated"))
-    for run_ts in run_times or default_run_times():
-        restate_site_metrics(spark, data_dir, log, run_ts)
+    run_times, src = run_times or default_run_times(), Sources(spark, data_dir)
+    runs = sorted({to_datetime(r) for r in run_times})
+    if len(runs) > 2:  # later runs need the rows synced since the first, and facts of the months that these touch
+        since = {"synced_at": runs[0], "created_at": add_months(month_of(runs[1]), -LATE_MONTHS)}
+        src = SortedFacts.store(src, since, fresh_folder(spark, "facts"))
+    for run_ts in run_times:
+        restate_site_metrics(spark, data_dir, log, run_ts, src)
     return log.read(site_log_schema(spark, data_dir))
 
 

@@ -48,3 +48,15 @@ def test_late_rows_restate_their_month_and_stopped_runs_are_redone(spark, tmp_ta
     rows = log.read(refresh.site_log_schema(spark, folder)).where("updated_at = '2024-02-10'").collect()
     assert {(r.site_id, r.month_start, r.finished_good_pallets_produced, r.shipments_shipped) for r in rows} == {
         (1, dt.date(2023, 5, 1), 1, 0), (1, dt.date(2024, 3, 1), 0, 0), (2, dt.date(2024, 3, 1), 0, 1)}
+
+
+def test_later_runs_read_new_rows_from_sorted_facts(spark, monkeypatch):
+    read, changed = [], refresh.act.changed_site_months
+
+    def watched(src, since):
+        read.append(src.rows_between("shipments", "synced_at", since, None).inputFiles())
+        return changed(src, since)
+
+    monkeypatch.setattr(refresh.act, "changed_site_months", watched)
+    refresh.restated_site_log(spark, data_dir("sf0.001"), RUNS[:3]).count()
+    assert len(read) == 2 and all("/facts-" in f for files in read for f in files)
