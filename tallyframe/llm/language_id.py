@@ -21,7 +21,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyframe.llm.tables import Shared, stored
 from tallyframe.sources.tables import table_path
@@ -255,21 +254,21 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     Texts that are null or have no letter get ``und`` and 0, as does every text
     where no language was learned. Whole texts are read; words met before are
     looked up, up to ``cached_words`` at a time. The column ``row_col`` is
-    carried along unchanged.
+    carried along unchanged. Only texts are sent to Python, since whole rows
+    would take several times the memory.
     """
     carried = [row_col] if row_col else []
     shared = Shared(docs.sparkSession, model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value()
         table = WordTable(model, cached_words) if model.languages else None
-        for batch in batches:
-            totals = np.full((batch.num_rows, max(1, len(model.languages))), np.nan)
+        for texts in columns:
+            totals = np.full((len(texts), max(1, len(model.languages))), np.nan)
             waiting: list[tuple[int, list[bytes]]] = []
             size = 0
-            texts = batch.column("text")
-            for row in range(batch.num_rows + 1):
-                text = texts[row].as_py() if row < batch.num_rows else None
+            for row, text in enumerate(texts):
+                text = text.as_py()
                 if text and table and LETTER.search(text):
                     totals[row] = 0
                     words = words_of(text)
@@ -284,15 +283,13 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             best = np.where(sure, odds.argmax(axis=1), 0)
             scores = np.where(sure, 1 / odds.sum(axis=1), 0.0)
             langs = [model.languages[b] if s else UNKNOWN for b, s in zip(best, sure)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(langs, pa.string()), pa.array(scores), *map(batch.column, carried)],
-                names=["id", "lang_pred", "score", *carried])
-
-    schema = T.StructType().add("id", "long").add("lang_pred", "string").add("score", "double")
-    for name in carried:
-        schema = schema.add(docs.schema[name])
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *carried)
-            .mapInArrow(predict, schema).withColumnRenamed("id", id_col))
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                             names=["lang_pred", "score"])
+
+    # Spark would run a deterministic function once more for a filter on its result.
+    language = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    return (docs.select(F.col(id_col).cast("long").alias("id"), language(text_col).alias("found"), *carried)
+            .select(F.col("id").alias(id_col), "found.lang_pred", "found.score", *carried))
 
 
 def held_out() -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.tables import connected, filter_bits, key_filter, partition_sum, possibly_in, stored, with_group, with_row
-from tallyframe.llm.words import WordHashes, mix, shingles
+from tallyframe.llm.words import WordHashes, grouped, mix, shingles
 from tallyframe.sources.tables import table_path
 
 ORDERS = 2
@@ -42,8 +42,9 @@ class Similarity(NamedTuple):
         return shared > 0 and 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
 
-def _texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
-    return batch.column(name).cast(pa.binary()).to_pylist()
+def _texts(batch: pa.RecordBatch, name: str = "text") -> Iterator[bytes | None]:
+    """One text at a time, so that a batch is not held twice."""
+    return (text.as_py() for text in batch.column(name).cast(pa.binary()))
 
 
 def shingle_counts(docs: DataFrame, words: int, width: int) -> np.ndarray:
@@ -57,12 +58,7 @@ def shingle_counts(docs: DataFrame, words: int, width: int) -> np.ndarray:
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         cells = np.zeros((ORDERS, width), np.int64)
-        found = [shingles(t, words, hashes) for t in _texts(batch)]
-        while found:
-            size, some = 0, []
-            while found and size < 1_000_000:
-                some.append(found.pop())
-                size += len(some[-1])
+        for some in grouped((shingles(t, words, hashes) for t in _texts(batch)), 1_000_000):
             every = np.concatenate(some)
             for k in range(ORDERS):
                 cells[k] += np.bincount(_cell(every, k, width), minlength=width)

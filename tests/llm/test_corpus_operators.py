@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import ahocorasick
@@ -155,6 +156,17 @@ def test_long_words_are_learned_from_whole():
     assert {p: round(n, 6) for p, n in found.items()} == {b" ": 2, "語".encode(): 100, "é".encode(): 200}
 
 
+def test_language_identification_sends_only_texts_to_python(docs, capsys):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog", None), (4, "12", "en")]
+    kept = language_id.keep_identified(docs(rows))
+    capsys.readouterr()
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" not in plan
+    assert re.sub(r"#\d+", "", " ".join(re.findall(r"EvalPython \[(.*?)\]", plan))) == "predict(text)"
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, "en"), (2, "de"), (3, "en")}
+
+
 def test_texts_stay_where_no_language_is_known(docs):
     rows = [(1, "some words"), (2, "été"), (3, "日本語"), (4, "12 34!"), *ODD[:3]]
     kept = language_id.keep_identified(docs(rows))
