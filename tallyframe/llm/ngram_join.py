@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import connected, filter_bits, key_filter, partition_sum, possibly_in, stored, with_group, with_row
+from tallyframe.llm.tables import (connected, filter_bits, key_filter, partition_sum, possibly_in, small_batches, stored,
+                                   with_group, with_row)
 from tallyframe.llm.words import WordHashes, grouped, mix, shingles
 from tallyframe.sources.tables import table_path
 
@@ -58,7 +59,7 @@ def shingle_counts(docs: DataFrame, words: int, width: int) -> np.ndarray:
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         cells = np.zeros((ORDERS, width), np.int64)
-        for some in grouped((shingles(t, words, hashes) for t in _texts(batch)), 1_000_000):
+        for some in grouped((shingles(t, words, hashes) for t in _texts(batch)), 250_000):
             every = np.concatenate(some)
             for k in range(ORDERS):
                 cells[k] += np.bincount(_cell(every, k, width), minlength=width)
@@ -142,7 +143,8 @@ def near_copies(docs: DataFrame, like: Similarity = Similarity(), id_col: str =
     remaining pairs are listed; it changes the work, not the result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = stored(signatures(docs, like, shingle_counts(docs, like.words, count_width)), "shingles")
+    with small_batches(docs.sparkSession):
+        signed = stored(signatures(docs, like, shingle_counts(docs, like.words, count_width)), "shingles")
     known = signed.where("id is not null and size > 0")
 
     same = known.groupBy("shingle_set").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
@@ -172,7 +174,8 @@ def near_copies(docs: DataFrame, like: Similarity = Similarity(), id_col: str =
                                      & (F.col("x.root") != F.col("y.root")) & F.expr(enough))
                  .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
         found = _verified(stored(pairs, "pairs"), signed, docs, like)
-        roots = connected(found.union(roots.select("node", "root")))
+        with small_batches(docs.sparkSession):
+            roots = connected(found.union(roots.select("node", "root")))
     return (signed.join(roots.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.coalesce("root", "id").alias("component_id")))

@@ -83,6 +83,21 @@ def test_near_copies_equal_all_pairs(docs, like):
     assert ngram_join.one_of_each_group(docs(rows), like).count() == len(set(root.values()))
 
 
+def test_texts_are_compared_in_small_batches(spark, docs, monkeypatch):
+    setting, seen, store = "spark.sql.execution.arrow.maxRecordsPerBatch", {}, tables.stored
+
+    def noted(df, label):
+        seen[label] = int(spark.conf.get(setting))
+        return store(df, label)
+
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    monkeypatch.setattr(tables, "stored", noted)
+    before = spark.conf.get(setting)
+    ngram_join.near_copies(docs([(k, text) for k, text in enumerate(invented(17, 4))]))
+    assert seen["shingles"] <= 1000 and seen["connected"] <= 1000
+    assert spark.conf.get(setting) == before
+
+
 def test_one_row_of_a_repeated_id_stays(docs):
     one, two = invented(16, 2)
     rows = [(1, one), (1, one), (2, one), (3, two), (3, two), (4, ""), (4, ""), (None, one), (None, one)]
@@ -229,6 +244,12 @@ def test_mix_meets_targets(docs):
     assert mixture.mix_sources(docs(ODD[:2])).count() == 2
 
 
+def test_mix_starts_no_python_for_its_list_of_sources(docs, capsys):
+    mixture.mix_sources(docs([(k, text, None, "a") for k, text in enumerate(invented(18, 4))])).explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_small_sources_give_their_due_words(docs):
     sizes = {f"s{k:02}": (5, 10, 20, 50, 300)[k % 5] for k in range(40)} | {"t": 4000}
     rows = [(k, text, None, name) for k, (name, n) in enumerate(sizes.items()) for text in invented(k, 1, n)]
